@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.orders import month_label, purchase_date, purchase_month_start
 from tillhouse.operators.keys import greatest_per_key, join_summary
+from tillhouse.operators.tables import ShopTables
 from tillhouse.sources.schemas import ORDERS, REVIEWS
 
+_ORDER_ID = ("shop_orders", "order_id")
+
 # Among versions of one review, the greatest in these columns wins.
 REVIEW_PRECEDENCE = (
     "review_answer_timestamp",
@@ -29,16 +32,25 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return greatest_per_key(changes, ["order_id"], ["change_id"])
 
 
-def merge_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
+def merge_changes(tables: ShopTables, changes: DataFrame) -> DataFrame:
     """The orders after the feed: an order's last change replaces or deletes all its stored rows.
 
     Merging a feed again changes nothing, and neither do redelivered changes.
     """
-    changed_ids = changes.select("order_id").distinct()
-    untouched = join_summary(orders.select(*ORDERS.columns), changed_ids, ["order_id"], "left_anti")
+    orders = tables.by(*_ORDER_ID).select(*ORDERS.columns)
+    untouched = tables.join(_ORDER_ID, orders, changes.select("order_id").distinct(), "left_anti")
     return untouched.unionByName(latest_changes(changes).where(~is_delete()).select(*ORDERS.columns))
 
 
+def with_changes_merged(tables: ShopTables) -> ShopTables:
+    """The same tables with their `order_changes` merged into the orders."""
+    merged = tables.replacing(shop_orders=merge_changes(tables, tables.frames["order_changes"]))
+    even_keys = tables.even_keys
+    if ("order_changes", "customer_id") not in even_keys:
+        even_keys -= {("shop_orders", "customer_id")}
+    return ShopTables(merged.frames, tables.with_repeats - {"shop_orders"}, even_keys)
+
+
 def latest_reviews(reviews: DataFrame) -> DataFrame:
     """One row per review: its latest answer. The outcome does not depend on how loads were cut."""
     return greatest_per_key(reviews, REVIEWS.key, REVIEW_PRECEDENCE)
@@ -74,7 +86,7 @@ def partition_progress(orders: DataFrame, recorded: DataFrame) -> DataFrame:
     )
 
 
-def stale_partitions(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def stale_partitions(tables: ShopTables, changes: DataFrame) -> DataFrame:
     """Per purchase month, how many distinct stored orders the feed outdates and how many it adds.
 
     Only an order's last change can differ from what is stored, so one join on the order id does
@@ -84,7 +96,8 @@ def stale_partitions(stored: DataFrame, changes: DataFrame) -> DataFrame:
     latest = latest_changes(changes).select(
         "order_id", "change_id", F.when(~is_delete(), order).alias("fed")
     )
-    pairs = join_summary(stored.select("order_id", order.alias("kept")), latest, ["order_id"])
+    stored = tables.by(*_ORDER_ID).select("order_id", order.alias("kept"))
+    pairs = tables.join(_ORDER_ID, stored, latest)
     changed = F.col("change_id").isNotNull()
     restated = changed & F.col("kept").eqNullSafe(F.col("fed"))
     before = (

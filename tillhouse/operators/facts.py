@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +10,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.orders import delivery_days, on_time_flag, purchase_date
 from tillhouse.operators.columns import TRANSFORMED_AT
-from tillhouse.operators.keys import join_summary
+from tillhouse.operators.tables import ShopTables
 from tillhouse.sources.schemas import CUSTOMERS, MONEY, ORDER_FACT, ORDERS
 
-FACT_SOURCES = ("shop_orders", "customers", "order_items", "payments", "reviews")
+ORDER_CHILDREN = ("order_items", "payments", "reviews")
+FACT_SOURCES = ("shop_orders", "customers", *ORDER_CHILDREN)
 FACT_PARTITIONS = ("purchase_year", "purchase_month")
 FACT_AMOUNTS = ("item_revenue", "freight_value", "payment_value")
 _ITEM_COUNTS = ("item_count", "distinct_products", "seller_count")
@@ -37,13 +37,16 @@ COMPACT_FACT_COLUMNS = (
 
 def item_rollup(items: DataFrame) -> DataFrame:
     """Per order: what its lines cost, and how many lines, products and sellers it has."""
-    return items.groupBy("order_id").agg(
+    orders = items.groupBy("order_id")
+    totals = orders.agg(
         F.sum("price").alias("item_revenue"),
         F.sum("freight_value").alias("freight_value"),
         F.count("*").alias("item_count"),
         F.count_distinct("product_id").alias("distinct_products"),
-        F.count_distinct("seller_id").alias("seller_count"),
     )
+    # For two distinct counts in one aggregate, Spark would triple the rows and shuffle them again.
+    sellers = orders.agg(F.count_distinct("seller_id").alias("seller_count"))
+    return totals.join(sellers, "order_id", "left")
 
 
 def payment_rollup(payments: DataFrame) -> DataFrame:
@@ -60,19 +63,20 @@ def review_rollup(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("order_id").agg(F.avg("review_score").alias("review_score"))
 
 
-def _enriched_orders(tables: Mapping[str, DataFrame]) -> DataFrame:
+def _enriched_orders(tables: ShopTables) -> DataFrame:
     """Children are rolled up to one row per order first, so that they cannot multiply each other.
 
     It also lets Spark skip a child table altogether for a query that uses none of its figures.
     """
-    orders = tables["shop_orders"].select(*ORDERS.columns)
-    enriched = orders.join(tables["customers"].select(*CUSTOMERS.columns), "customer_id", "left")
+    orders = tables.by("shop_orders", "customer_id").select(*ORDERS.columns)
+    customers = tables.by("customers", "customer_id").select(*CUSTOMERS.columns)
+    enriched = tables.join(("shop_orders", "customer_id"), orders, customers)
     for rollup in (
-        item_rollup(tables["order_items"]),
-        payment_rollup(tables["payments"]),
-        review_rollup(tables["reviews"]),
+        item_rollup(tables.by("order_items", "order_id")),
+        payment_rollup(tables.by("payments", "order_id")),
+        review_rollup(tables.by("reviews", "order_id")),
     ):
-        enriched = join_summary(enriched, rollup, ["order_id"])
+        enriched = tables.join(("shop_orders", "order_id"), enriched, rollup)
     return enriched.withColumns(
         {
             "purchase_year": F.year(purchase_date()),
@@ -84,7 +88,7 @@ def _enriched_orders(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def order_fact(tables: Mapping[str, DataFrame]) -> DataFrame:
+def order_fact(tables: ShopTables) -> DataFrame:
     """One row per order of any status, from the deduplicated `FACT_SOURCES`.
 
     Conflicting versions of an order or customer are not resolved here. They give several rows,
@@ -94,7 +98,7 @@ def order_fact(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _enriched_orders(tables).withColumns(counts).select(*ORDER_FACT.columns)
 
 
-def compact_order_fact(tables: Mapping[str, DataFrame]) -> DataFrame:
+def compact_order_fact(tables: ShopTables) -> DataFrame:
     """The narrower fact of the compact build. Its counts are null for an order without items."""
     return _enriched_orders(tables).select(*COMPACT_FACT_COLUMNS)
 

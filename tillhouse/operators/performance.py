@@ -18,28 +18,32 @@ from tillhouse.functions.orders import (
 )
 from tillhouse.operators.facts import review_rollup
 from tillhouse.operators.keys import join_summary
+from tillhouse.operators.tables import ShopTables
 from tillhouse.sources.workspace import materialize
 
 UNKNOWN_CATEGORY = "unknown"
 
 
-def with_category(items: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
-    """Add each item's `category`, in English where a translation exists.
+def with_categories(tables: ShopTables) -> ShopTables:
+    """Give each item its `category`, in English where a translation exists.
 
     A product that is listed under several categories takes the first in code-point order.
     """
     local, english = "product_category_name", "product_category_name_english"
     categories = (
-        products.groupBy("product_id")
+        tables.frames["products"]
+        .groupBy("product_id")
         .agg(F.min(local).alias(local))
-        .join(translation, local, "left")
+        .join(tables["category_translation"], local, "left")
         .select("product_id", F.coalesce(english, local).alias("category"))
     )
-    return join_summary(items, categories, ["product_id"]).fillna({"category": UNKNOWN_CATEGORY})
+    items = join_summary(tables.frames["order_items"], categories, ["product_id"])
+    return tables.replacing(order_items=items.fillna({"category": UNKNOWN_CATEGORY}))
 
 
-def _delivered_sales(items: DataFrame, orders: DataFrame, by: list[str]) -> DataFrame:
+def _delivered_sales(tables: ShopTables, by: list[str]) -> DataFrame:
     """Per group, order and purchase month: revenue and delivery counts of the delivered orders."""
+    items, orders = tables.by("order_items", "order_id"), tables.by("shop_orders", "order_id")
     lines = items.groupBy(*by, "order_id").agg(or_zero(F.sum("price")).alias("price"))
     delivered = (
         orders.where(is_delivered() & F.col("order_purchase_timestamp").isNotNull())
@@ -50,19 +54,18 @@ def _delivered_sales(items: DataFrame, orders: DataFrame, by: list[str]) -> Data
             F.count_if(on_time_flag() == 0).alias("late_deliveries"),
         )
     )
-    sales = lines.join(delivered, "order_id")
+    sales = tables.join_lines(lines, delivered)
     return sales.withColumn("revenue", F.col("price") * F.col("order_rows"))
 
 
-def monthly_performance(
-    items: DataFrame, orders: DataFrame, reviews: DataFrame, by: str
-) -> DataFrame:
+def monthly_performance(tables: ShopTables, by: str) -> DataFrame:
     """Revenue growth, lateness and poor reviews per purchase month and value of an item column.
 
     An order counts once for each group that it has items of. Growth is measured against the
     previous calendar month, and is null if the group sold nothing then.
     """
-    sales = join_summary(_delivered_sales(items, orders, [by]), review_rollup(reviews), ["order_id"])
+    scores = review_rollup(tables.by("reviews", "order_id"))
+    sales = tables.join(("order_items", "order_id"), _delivered_sales(tables, [by]), scores)
     order_rows = F.col("order_rows")
     scored_rows = F.sum(F.when(F.col("review_score").isNotNull(), order_rows))
     monthly = sales.groupBy(by, "month_start").agg(
@@ -86,16 +89,16 @@ def monthly_performance(
 
 
 def top_growing_sellers(
-    items: DataFrame, orders: DataFrame, base_year: int, current_year: int, count: int = 5
+    tables: ShopTables, base_year: int, current_year: int, count: int = 5
 ) -> DataFrame:
-    """The `count` sellers per `category` whose revenue rose most between two purchase years."""
+    """The `count` sellers per category whose revenue rose most between two purchase years."""
 
     def revenue_in(year: int) -> Column:
         return or_zero(F.sum(F.when(F.year("month_start") == year, F.col("revenue"))))
 
-    compared = orders.where(F.year("order_purchase_timestamp").isin(base_year, current_year))
     changes = materialize(
-        _delivered_sales(items.dropna(subset="seller_id"), compared, ["category", "seller_id"])
+        _delivered_sales(with_categories(tables), ["category", "seller_id"])
+        .where(F.isnotnull("seller_id") & F.year("month_start").isin(base_year, current_year))
         .groupBy("category", "seller_id")
         .agg(
             revenue_in(base_year).alias("base_revenue"),

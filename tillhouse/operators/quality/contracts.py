@@ -6,13 +6,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import names_where, pass_or_fail
 from tillhouse.functions.numbers import or_zero, ratio
 from tillhouse.operators.columns import INGESTED_AT, drop_repeats, quoted, union_all
 from tillhouse.operators.keys import join_summary
+from tillhouse.operators.tables import ShopTables, TableKey
 from tillhouse.sources.schemas import MONEY, ORDER_STATUSES, SOURCES, TableSpec
 
 
@@ -46,14 +47,19 @@ def column_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def leading_key(table: str) -> TableKey:
+    """The id column of a table's declared key. Key checks are cheaper where it is measured even."""
+    return table, SOURCES[table].key[0]
+
+
 def key_number(spec: TableSpec) -> Column:
     """The line number of a two-column key; null for a table that is keyed by its id alone."""
     return (F.col(spec.key[1]) if len(spec.key) > 1 else F.lit(None)).cast("int")
 
 
-def _key_counts(table: str, rows: DataFrame) -> DataFrame:
+def _key_counts(tables: ShopTables, table: str) -> DataFrame:
     """Per declared key: its raw rows, and how many different rows those are."""
-    key = SOURCES[table].key
+    key, rows = SOURCES[table].key, tables.raw_by(*leading_key(table))
     copies = rows.groupBy(*map(quoted, rows.drop(INGESTED_AT).columns)).agg(
         F.count("*").alias("_copies")
     )
@@ -70,18 +76,18 @@ def _key_counts(table: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def primary_key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+def primary_key_report(tables: ShopTables) -> DataFrame:
     """Per table: whether its key is unique and filled once exact repeats are dropped."""
     null_key, versions = F.col("null_key"), F.col("versions")
     counts = union_all(
-        _key_counts(table, rows).agg(
+        _key_counts(tables, table).agg(
             F.lit(table).alias("table_name"),
             or_zero(F.sum(versions)).alias("distinct_rows"),
             or_zero(F.sum(F.col("row_count") - versions)).alias("exact_repeats"),
             or_zero(F.sum(F.when(null_key, versions))).alias("null_key_rows"),
             F.count_if(~null_key & (versions > 1)).alias("duplicate_keys"),
         )
-        for table, rows in tables.items()
+        for table in tables.frames
     )
     return counts.withColumns(
         {
@@ -91,10 +97,10 @@ def primary_key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+def duplicate_keys(tables: ShopTables) -> DataFrame:
     """Every key with several rows. It is `conflicting` if they are not all the same."""
     return (
-        union_all(_key_counts(table, rows) for table, rows in tables.items())
+        union_all(_key_counts(tables, table) for table in tables.frames)
         .where(~F.col("null_key") & (F.col("row_count") > 1))
         .drop("null_key")
         .withColumn("conflicting", F.col("versions") > 1)
@@ -138,22 +144,25 @@ def orphan_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def with_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
+def with_violations(tables: ShopTables, table: str) -> DataFrame:
     """Add the `reasons` for which a deduplicated row breaks its contract; empty if there are none.
 
     When several rows share a key, all of them are marked, since nothing says which one is right.
     """
-    shared_keys = (
-        rows.groupBy(*spec.key).agg(F.count("*").alias("_versions")).where(F.col("_versions") > 1)
-    )
+    spec, rows = SOURCES[table], tables.by(*leading_key(table))
+    if leading_key(table) in tables.even_keys:
+        versions = F.count("*").over(Window.partitionBy(*spec.key))
+        counted = rows.withColumn("_versions", versions)
+    else:
+        keys = rows.groupBy(*spec.key).agg(F.count("*").alias("_versions"))
+        counted = join_summary(rows, keys.where(F.col("_versions") > 1), spec.key)
     statuses = [F.col(name) for name in spec.columns if name == "order_status"]
     reasons = names_where(
         {
             "missing_value": _any(map(F.isnull, spec.required)),
-            "duplicate_key": F.col("_versions").isNotNull(),
+            "duplicate_key": (F.col("_versions") > 1) & ~_any(map(F.isnull, spec.key)),
             "bad_status": _any(~status.isin(*ORDER_STATUSES) for status in statuses),
             "negative_amount": _any(F.col(name) < 0 for name in spec.columns_of_type(MONEY)),
         }
     )
-    marked = join_summary(rows, shared_keys, spec.key)
-    return marked.select(*map(quoted, rows.columns), reasons.alias("reasons"))
+    return counted.select(*map(quoted, rows.columns), reasons.alias("reasons"))

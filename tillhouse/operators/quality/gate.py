@@ -17,6 +17,7 @@ from tillhouse.operators.quality.checks import (
     rate_at_most,
     run_checks,
 )
+from tillhouse.operators.tables import ShopTables
 from tillhouse.sources.workspace import materialize
 
 # The largest share of fact rows that the gate tolerates for each defect.
@@ -36,7 +37,7 @@ def lacks_customer() -> Column:
     return F.col("customer_unique_id").isNull()
 
 
-def _tallies(orders: DataFrame, fact: DataFrame, *by: Column) -> DataFrame:
+def _tallies(tables: ShopTables, fact: DataFrame, *by: Column) -> DataFrame:
     """Counts that only need adding up: order rows, fact rows, and the numerator of each rate.
 
     An order id with several fact rows is one duplicate, however many rows it has.
@@ -47,6 +48,8 @@ def _tallies(orders: DataFrame, fact: DataFrame, *by: Column) -> DataFrame:
         F.count_if(has_negative_amount()).alias("negative_amount_rate"),
         F.count_if(lacks_customer()).alias("missing_customer_rate"),
     )
+    # Asked for as the fact asks for them, the orders are shuffled only once for both.
+    orders = tables.by("shop_orders", "customer_id")
     return union_all([per_order, orders.groupBy(*by).agg(F.count("*").alias("order_rows"))])
 
 
@@ -63,15 +66,15 @@ def _gate_checks() -> list[Column]:
     ]
 
 
-def evaluate_gate(orders: DataFrame, fact: DataFrame) -> DataFrame:
+def evaluate_gate(tables: ShopTables, fact: DataFrame) -> DataFrame:
     """One row with the gate's `status` and its five `checks`, from one pass over each input."""
-    return run_checks(_tallies(orders, fact), _gate_checks())
+    return run_checks(_tallies(tables, fact), _gate_checks())
 
 
-def partition_health(orders: DataFrame, fact: DataFrame) -> DataFrame:
+def partition_health(tables: ShopTables, fact: DataFrame) -> DataFrame:
     """The gate applied to each purchase month on its own, with unrounded rates."""
     return (
-        _tallies(orders, fact, purchase_month_start().alias("month"))
+        _tallies(tables, fact, purchase_month_start().alias("month"))
         .groupBy("month")
         .agg(
             month_label("month").alias("partition_label"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.orders import is_delivered, month_label, purchase_month_start
 from tillhouse.operators.columns import INGESTED_AT, quoted, union_all
-from tillhouse.operators.keys import join_summary
+from tillhouse.operators.tables import ShopTables
 
 # For each source table, the fact's measures and the source column that feeds them.
 _SOURCE_AMOUNTS = {
@@ -41,23 +41,22 @@ def _weighted_totals(rows: DataFrame, measures: list[str], **weights: Column) ->
     return rows.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
 
 
-def revenue_reconciliation(
-    raw: Mapping[str, DataFrame], fact: DataFrame, seller_mart: DataFrame
-) -> DataFrame:
+def revenue_reconciliation(tables: ShopTables, fact: DataFrame, seller_mart: DataFrame) -> DataFrame:
     """Each money measure as raw, deduplicated, without an order, in the fact and in the seller mart.
 
     `fan_out` is what conflicting order or customer versions add to the fact. It should be 0.
     """
-    known = raw["shop_orders"].select("order_id", F.lit(True).alias("known")).distinct()
+    known = tables.frames["shop_orders"].select("order_id", F.lit(True).alias("known")).distinct()
     whole, measures, ledger = F.lit(1), [], []
     for table, amounts in _SOURCE_AMOUNTS.items():
-        rows = raw[table].drop(INGESTED_AT)
+        rows = tables.raw_by(table, "order_id").drop(INGESTED_AT)
         distinct = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("copies"))
         renamed = [F.col(column).alias(measure) for measure, column in amounts.items()]
+        lines = distinct.select("order_id", "copies", *renamed)
         measures += amounts
         ledger.append(
             _weighted_totals(
-                join_summary(distinct.select("order_id", "copies", *renamed), known, ["order_id"]),
+                tables.join((table, "order_id"), lines, known),
                 list(amounts),
                 raw_total=F.col("copies"),
                 silver_total=whole,

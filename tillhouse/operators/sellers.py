@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import correlation, ratio, rounded_mean
 from tillhouse.functions.orders import delivery_days, on_time_flag
 from tillhouse.operators.facts import review_rollup
-from tillhouse.operators.keys import join_summary
+from tillhouse.operators.tables import ShopTables
 from tillhouse.sources.schemas import SELLERS
 
 
@@ -23,13 +23,15 @@ def seller_order_rollup(items: DataFrame) -> DataFrame:
     )
 
 
-def seller_performance(items: DataFrame, sellers: DataFrame, reviews: DataFrame) -> DataFrame:
+def seller_performance(tables: ShopTables) -> DataFrame:
     """Orders, revenue, freight and mean order score per seller with sales, of any order status.
 
     Places are looked up after aggregating, when even the largest seller is a single row. A seller
     that is listed with two places shows its full figures under both.
     """
-    scored = join_summary(seller_order_rollup(items), review_rollup(reviews), ["order_id"])
+    sales = seller_order_rollup(tables.by("order_items", "order_id"))
+    scores = review_rollup(tables.by("reviews", "order_id"))
+    scored = tables.join(("order_items", "order_id"), sales, scores)
     figures = {
         "orders": F.count("order_id"),
         "item_revenue": F.sum("item_revenue"),
@@ -37,7 +39,7 @@ def seller_performance(items: DataFrame, sellers: DataFrame, reviews: DataFrame)
         "average_review_score": rounded_mean(F.col("review_score"), 2),
     }
     totals = scored.groupBy("seller_id").agg(*[agg.alias(name) for name, agg in figures.items()])
-    placed = totals.join(sellers.select(*SELLERS.columns), "seller_id", "left")
+    placed = totals.join(tables["sellers"].select(*SELLERS.columns), "seller_id", "left")
     return placed.select(*SELLERS.columns, *figures)
 
 
@@ -72,20 +74,21 @@ def seller_state_summary(mart: DataFrame) -> DataFrame:
     )
 
 
-def seller_fulfillment(items: DataFrame, orders: DataFrame) -> DataFrame:
+def seller_fulfillment(tables: ShopTables) -> DataFrame:
     """Per seller: missed handover deadlines, kept delivery promises and the median delivery time.
 
     A shipment is a seller's part of an order, due at the earliest deadline of its lines. The median
     is exact and comes from counts per whole day, so a large seller takes no more memory than others.
     """
     deadlines = (
-        items.dropna(subset="seller_id")
+        tables.raw_by("order_items", "order_id")
+        .dropna(subset="seller_id")
         .groupBy("seller_id", "order_id")
         .agg(F.min("shipping_limit_date").alias("deadline"))
     )
     late_handover = F.col("order_delivered_carrier_date") > F.col("deadline")
     by_duration = (
-        deadlines.join(orders, "order_id")
+        tables.join_lines(deadlines, tables.by("shop_orders", "order_id"))
         .groupBy("seller_id", delivery_days().alias("days"))
         .agg(
             F.count("*").alias("weight"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.experiments.assignment import as_exposures, order_assignments
@@ -34,7 +35,12 @@ def run_order_experiment(
     Writes the assignments (Parquet), the test's metrics (CSV) and, last, the nested result (JSON),
     which is returned as read back.
     """
-    fact = configure(spark).read.parquet(fact_dir)
+    try:
+        fact = configure(spark).read.parquet(fact_dir)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise EmptyArmError(f"{fact_dir} holds no orders") from error
+        raise
     assignments = replace_table(
         order_assignments(fact, design), filesystem.join(output_dir, ASSIGNMENTS)
     )

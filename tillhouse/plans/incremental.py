@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.orders import purchase_date, purchase_month_start
 from tillhouse.operators.changes import latest_reviews, merge_changes, touched_dates
 from tillhouse.operators.columns import TRANSFORMED_AT, stamp
-from tillhouse.operators.facts import FACT_PARTITIONS, order_fact
+from tillhouse.operators.facts import FACT_PARTITIONS, ORDER_CHILDREN, order_fact
 from tillhouse.operators.keys import flag_listed
 from tillhouse.operators.sales import daily_sales_kpis
+from tillhouse.operators.tables import ShopTables
 from tillhouse.plans.lake import DAILY_MART, FACT, GOLD, Lake
 from tillhouse.sources.parquet import empty_partitions, rebalanced, replace_partitions
 from tillhouse.sources.run_state import record_success
@@ -22,7 +21,7 @@ from tillhouse.sources.workspace import materialize
 
 def merge_order_feed(orders: VersionedTable, changes: DataFrame) -> DataFrame:
     """Commit the stored orders with the feed applied as a new version, and return that version."""
-    return orders.write(merge_changes(orders.read(), changes))
+    return orders.write(merge_changes(ShopTables({"shop_orders": orders.read()}), changes))
 
 
 def upsert_reviews(reviews: VersionedTable, load: DataFrame) -> DataFrame:
@@ -32,28 +31,25 @@ def upsert_reviews(reviews: VersionedTable, load: DataFrame) -> DataFrame:
 
 
 def _current_orders_among(
-    silver: Mapping[str, DataFrame], changes: DataFrame, period: Column, periods: DataFrame
+    silver: ShopTables, changes: DataFrame, period: Column, periods: DataFrame
 ) -> DataFrame:
-    current = flag_listed(merge_changes(silver["shop_orders"], changes), "due", period, periods)
+    current = flag_listed(merge_changes(silver, changes), "due", period, periods)
     return materialize(current.where("due").drop("due"), "due-orders")
 
 
-def _fact_of(orders: DataFrame, silver: Mapping[str, DataFrame]) -> DataFrame:
+def _fact_of(orders: DataFrame, silver: ShopTables) -> DataFrame:
     """The fact rows of some stored orders. Other orders' children are dropped before any rollup."""
     related = {
-        table: silver[table].join(orders, key, "left_semi")
-        for table, key in (
-            ("customers", "customer_id"),
-            ("order_items", "order_id"),
-            ("payments", "order_id"),
-            ("reviews", "order_id"),
-        )
+        table: silver.frames[table].join(orders, key, "left_semi")
+        for table, key in silver.order_keys(("customers", *ORDER_CHILDREN))
     }
-    return order_fact({**related, "shop_orders": orders})
+    frames, with_repeats = {**related, "shop_orders": orders}, silver.with_repeats - {"shop_orders"}
+    tables = ShopTables(frames, with_repeats, silver.even_keys)
+    return order_fact(tables.measured(tables.order_keys(["shop_orders"])))
 
 
 def restate_daily_kpis(
-    lake: Lake, silver: Mapping[str, DataFrame], changes: DataFrame, published: DataFrame
+    lake: Lake, silver: ShopTables, changes: DataFrame, published: DataFrame
 ) -> DataFrame:
     """Recompute the days of the gold daily mart that the feed touches. Returns their `order_date`.
 
@@ -71,7 +67,7 @@ def restate_daily_kpis(
 
 
 def refresh_fact_partitions(
-    lake: Lake, silver: Mapping[str, DataFrame], changes: DataFrame
+    lake: Lake, silver: ShopTables, changes: DataFrame
 ) -> DataFrame:
     """Rewrite the months of the gold fact that the feed touches, and leave all other files alone.
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.columns import INGESTED_AT, drop_repeats, stamp
+from tillhouse.operators.columns import INGESTED_AT, stamp
 from tillhouse.operators.landing import ACCEPTED, QUARANTINED, check_headers, parse_files
 from tillhouse.operators.quality.contracts import with_violations
+from tillhouse.operators.tables import ShopTables
 from tillhouse.sources.parquet import replace_table
 from tillhouse.sources.schemas import TableSpec
 
@@ -27,8 +28,7 @@ def quarantine_files(files: DataFrame, path: str) -> DataFrame:
     return _store_by_verdict(check_headers(files), path)
 
 
-def quarantine_rows(rows: DataFrame, spec: TableSpec, path: str) -> DataFrame:
+def quarantine_rows(tables: ShopTables, table: str, path: str) -> DataFrame:
     """Store the distinct rows that break the contract apart from the others, whole, with reasons."""
     verdict = F.when(F.col("reasons") == "", ACCEPTED).otherwise(QUARANTINED)
-    marked = with_violations(drop_repeats(rows), spec)
-    return _store_by_verdict(marked.withColumn("verdict", verdict), path)
+    return _store_by_verdict(with_violations(tables, table).withColumn("verdict", verdict), path)

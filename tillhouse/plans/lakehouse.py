@@ -17,6 +17,7 @@ from tillhouse.operators.facts import FACT_SOURCES, compact_order_fact
 from tillhouse.operators.sales import compact_daily_kpis, daily_sales_kpis
 from tillhouse.operators.segments import customer_rfm
 from tillhouse.operators.sellers import seller_performance
+from tillhouse.operators.tables import ShopTables
 from tillhouse.plans.lake import (
     BRONZE,
     CUSTOMER_MART,
@@ -69,11 +70,11 @@ def rebuild_gold(spark: SparkSession, lake_dir: str, report_path: str | None = N
 def _build_gold(
     lake: Lake, silver: Mapping[str, DataFrame], report_path: str | None, run_time: datetime
 ) -> None:
-    fact = write_gated_fact(lake, silver, report_path, run_time)
-    items, sellers, reviews = silver["order_items"], silver["sellers"], silver["reviews"]
+    tables = ShopTables(silver).measured()
+    fact = write_gated_fact(lake, tables, report_path, run_time)
     marts = {
         DAILY_MART: lambda: daily_sales_kpis(fact),
-        SELLER_MART: lambda: seller_performance(items, sellers, reviews),
+        SELLER_MART: lambda: seller_performance(tables),
         CUSTOMER_MART: lambda: customer_rfm(fact),
     }
     run_concurrently(lake.spark, lambda mart: lake.replace(GOLD, mart, marts[mart]()), marts)
@@ -91,6 +92,7 @@ def build_compact(
     lake, run_time = Lake(spark, output_dir), datetime.now(UTC)
     exports = CsvDelivery.of(source).load(spark, FACT_SOURCES)
     stamped = {table: stamp(rows, INGESTED_AT, run_time) for table, rows in exports.items()}
-    fact = lake.replace_fact(compact_order_fact(lake.replace_all(SILVER, stamped)), run_time)
+    silver = ShopTables(lake.replace_all(SILVER, stamped)).measured()
+    fact = lake.replace_fact(compact_order_fact(silver), run_time)
     daily = lake.replace(GOLD, DAILY_MART, compact_daily_kpis(fact))
     return register_gold(lake, database, {FACT: fact, DAILY_MART: daily})

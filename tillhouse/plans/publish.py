@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from tillhouse.functions.labels import PASS
 from tillhouse.operators.facts import order_fact
 from tillhouse.operators.quality.checks import CHECK_TYPE
 from tillhouse.operators.quality.gate import evaluate_gate
+from tillhouse.operators.tables import ShopTables
 from tillhouse.plans.lake import Lake
 from tillhouse.session import cached
 from tillhouse.sources.documents import read_documents, write_document
@@ -44,7 +45,7 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 
 def write_gated_fact(
     lake: Lake,
-    silver: Mapping[str, DataFrame],
+    silver: ShopTables,
     report_path: str | None = None,
     run_time: datetime | None = None,
 ) -> DataFrame:
@@ -53,7 +54,7 @@ def write_gated_fact(
     Raises `QualityGateError` otherwise, with gold exactly as it was. Returns the fact as stored.
     """
     with cached(order_fact(silver)) as candidate:
-        outcome = evaluate_gate(silver["shop_orders"], candidate)
+        outcome = evaluate_gate(silver, candidate)
         failed_checks = save_report(outcome, report_path or lake.report_path)
         if failed_checks:
             raise QualityGateError(failed_checks)
@@ -61,7 +62,7 @@ def write_gated_fact(
 
 
 def publish_fact(
-    lake: Lake, silver: Mapping[str, DataFrame], report_path: str | None = None
+    lake: Lake, silver: ShopTables, report_path: str | None = None
 ) -> DataFrame:
     """Publish the fact alone, without the marts, and record the run."""
     fact = write_gated_fact(lake, silver, report_path)

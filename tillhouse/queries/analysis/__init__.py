@@ -13,44 +13,34 @@ from tillhouse.queries import inputs
 
 EARLIER_SCORING = datetime(2024, 7, 1, tzinfo=UTC)
 
-
-def _categorized_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    lookups = inputs.raw(spark, data_dir, ("products", "category_translation"))
-    items = inputs.distinct(spark, data_dir, "order_items")
-    return performance.with_category(items, lookups["products"], lookups["category_translation"])
-
-
-def _monthly_performance(spark: SparkSession, data_dir: str, items: DataFrame, by: str) -> DataFrame:
-    orders = inputs.distinct(spark, data_dir, "shop_orders")
-    reviews = inputs.distinct(spark, data_dir, "reviews")
-    return money_as_double(performance.monthly_performance(items, orders, reviews, by))
+_SALES = ("order_items", "shop_orders")
+_CATEGORIES = ("products", "category_translation")
 
 
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product category's monthly revenue growth, late deliveries and poor reviews."""
-    return _monthly_performance(spark, data_dir, _categorized_items(spark, data_dir), "category")
+    tables = inputs.silver(spark, data_dir, (*_SALES, *_CATEGORIES, "reviews"))
+    categorized = performance.with_categories(tables)
+    return money_as_double(performance.monthly_performance(categorized, "category"))
 
 
 def seller_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's monthly revenue growth, late deliveries and poor reviews."""
-    items = inputs.distinct(spark, data_dir, "order_items")
-    return _monthly_performance(spark, data_dir, items, "seller_id")
+    tables = inputs.silver(spark, data_dir, (*_SALES, "reviews"))
+    return money_as_double(performance.monthly_performance(tables, "seller_id"))
 
 
 def top_growing_sellers(
     spark: SparkSession, data_dir: str, base_year: int = 2023, current_year: int = 2024
 ) -> DataFrame:
     """The five sellers that add most to each category's growth from one year to another."""
-    items = _categorized_items(spark, data_dir)
-    orders = inputs.distinct(spark, data_dir, "shop_orders")
-    return money_as_double(performance.top_growing_sellers(items, orders, base_year, current_year))
+    tables = inputs.silver(spark, data_dir, (*_SALES, *_CATEGORIES))
+    return money_as_double(performance.top_growing_sellers(tables, base_year, current_year))
 
 
 def seller_fulfillment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How reliably each seller hands parcels over, and how fast they reach the customer."""
-    # Repeated lines cannot change an order's earliest deadline, so the items are taken as they are.
-    items = inputs.raw(spark, data_dir, ["order_items"])["order_items"]
-    return sellers.seller_fulfillment(items, inputs.distinct(spark, data_dir, "shop_orders"))
+    return sellers.seller_fulfillment(inputs.silver(spark, data_dir, _SALES))
 
 
 def seller_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,17 +50,17 @@ def seller_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lateness_review_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How review scores fall with each day that a delivery slips past its promise."""
-    return sales.lateness_review_impact(inputs.fact(spark, data_dir))
+    return sales.lateness_review_impact(inputs.fact(spark, data_dir, using=["reviews"]))
 
 
 def customer_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities of each state ranked by revenue, with their buyers and delivery quality."""
-    return money_as_double(measures.customer_geography(inputs.fact(spark, data_dir)))
+    return money_as_double(measures.customer_geography(inputs.fact(spark, data_dir, using=["payments"])))
 
 
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers each segment has, and what they are worth."""
-    rfm = segments.customer_rfm(inputs.fact(spark, data_dir))
+    rfm = segments.customer_rfm(inputs.fact(spark, data_dir, using=["payments"]))
     return money_as_double(segments.segment_distribution(rfm))
 
 
@@ -78,24 +68,24 @@ def segment_migration(
     spark: SparkSession, data_dir: str, earlier_cutoff: datetime = EARLIER_SCORING
 ) -> DataFrame:
     """How customers have moved between segments since an earlier scoring."""
-    return money_as_double(segments.segment_migration(inputs.fact(spark, data_dir), earlier_cutoff))
+    return money_as_double(segments.segment_migration(inputs.fact(spark, data_dir, using=["payments"]), earlier_cutoff))
 
 
 def approx_customer_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a customer sketch per month and state, and estimate every grain from those alone."""
-    cells = sketches.customer_sketches(inputs.fact(spark, data_dir))
+    cells = sketches.customer_sketches(inputs.fact(spark, data_dir, using=[]))
     stored = inputs.output_lake(spark, output_dir).replace(GOLD, "customer_sketches", cells)
     return sketches.estimate_customers(stored)
 
 
 def approx_order_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tails of order value, freight and delivery time in each customer state."""
-    return sketches.order_percentiles(inputs.fact(spark, data_dir))
+    return sketches.order_percentiles(inputs.fact(spark, data_dir, using=["order_items", "payments"]))
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer scores from approximate cut points, so that equal values score equally."""
-    metrics = segments.customer_metrics(inputs.fact(spark, data_dir))
+    metrics = segments.customer_metrics(inputs.fact(spark, data_dir, using=["payments"]))
     return money_as_double(segments.approximate_rfm_scores(metrics))

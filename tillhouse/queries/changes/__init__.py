@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.orders import month_label
 from tillhouse.operators import changes, history
-from tillhouse.operators.columns import money_as_double, union_all
+from tillhouse.operators.columns import drop_repeats, money_as_double, union_all
 from tillhouse.operators.facts import order_fact
 from tillhouse.operators.keys import flag_listed
 from tillhouse.operators.quality.reconciliation import partition_totals
@@ -38,7 +38,7 @@ def orders_change_merge(
     """Store the exported orders, and commit a new version with the feed merged in by order id."""
     orders = _keyed_table(spark, output_dir, ORDERS.name)
     if not orders.versions():
-        orders.write(inputs.distinct(spark, data_dir, ORDERS.name))
+        orders.write(drop_repeats(read_table(spark, data_dir, ORDERS)))
     return incremental.merge_order_feed(orders, inputs.change_feed(spark, data_dir))
 
 
@@ -77,7 +77,7 @@ def daily_kpis_incremental(
     lake, silver = inputs.output_lake(spark, output_dir), inputs.silver(spark, data_dir)
     lake.replace(GOLD, DAILY_MART, daily_sales_kpis(order_fact(silver)))
     feed = inputs.change_feed(spark, data_dir)
-    days = incremental.restate_daily_kpis(lake, silver, feed, published=silver["shop_orders"])
+    days = incremental.restate_daily_kpis(lake, silver, feed, silver.frames[ORDERS.name])
     mart = lake.read(GOLD, DAILY_MART)
     return money_as_double(flag_listed(mart, "restated", F.col("order_date"), days))
 
@@ -88,14 +88,14 @@ def pending_partitions(
     """Record the exported months as processed, and compare that state with the current orders."""
     state_path = inputs.output_lake(spark, output_dir).state_path
     record_success(read_table(spark, data_dir, ORDERS), state_path)
-    stored = inputs.distinct(spark, data_dir, ORDERS.name)
+    stored = inputs.silver(spark, data_dir, [ORDERS.name])
     current = changes.merge_changes(stored, inputs.change_feed(spark, data_dir))
     return changes.partition_progress(current, recorded_partitions(spark, state_path))
 
 
 def stale_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months whose exported orders no longer match the source."""
-    stored = inputs.distinct(spark, data_dir, ORDERS.name)
+    stored = inputs.silver(spark, data_dir, [ORDERS.name])
     return changes.stale_partitions(stored, inputs.change_feed(spark, data_dir))
 
 

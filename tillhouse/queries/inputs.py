@@ -7,11 +7,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.changes import merge_changes
-from tillhouse.operators.columns import drop_repeats
+from tillhouse.operators.changes import with_changes_merged
 from tillhouse.operators.experiments.exposures import clean_exposures
-from tillhouse.operators.facts import FACT_SOURCES, order_fact
+from tillhouse.operators.facts import FACT_SOURCES, ORDER_CHILDREN, order_fact
 from tillhouse.operators.sellers import seller_performance
+from tillhouse.operators.tables import ShopTables
 from tillhouse.plans.lake import Lake
 from tillhouse.sources.parquet import read_table
 from tillhouse.sources.schemas import EXPOSURES, LANDED_FILES, ORDER_CHANGES, SOURCES
@@ -22,34 +22,34 @@ def raw(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> dict[str,
     return {table: read_table(spark, data_dir, SOURCES[table]) for table in tables}
 
 
-def distinct(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return drop_repeats(read_table(spark, data_dir, SOURCES[table]))
+def distinct(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> ShopTables:
+    """The tables without exact repeats."""
+    return ShopTables.deduplicated(raw(spark, data_dir, tables))
 
 
-def silver(
-    spark: SparkSession, data_dir: str, tables: Iterable[str] = FACT_SOURCES
-) -> dict[str, DataFrame]:
-    return {table: distinct(spark, data_dir, table) for table in tables}
+def silver(spark: SparkSession, data_dir: str, tables: Iterable[str] = FACT_SOURCES) -> ShopTables:
+    """The tables without exact repeats, measured for joining them to the orders."""
+    return distinct(spark, data_dir, tables).measured()
 
 
 def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, ORDER_CHANGES)
 
 
-def current(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def current(spark: SparkSession, data_dir: str) -> ShopTables:
     """The fact's sources, with the change feed merged into the orders."""
-    tables = silver(spark, data_dir)
-    orders = merge_changes(tables["shop_orders"], change_feed(spark, data_dir))
-    return {**tables, "shop_orders": orders}
+    tables = distinct(spark, data_dir, FACT_SOURCES)
+    return with_changes_merged(tables.replacing(order_changes=change_feed(spark, data_dir)).measured())
 
 
-def fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_fact(silver(spark, data_dir))
+def fact(spark: SparkSession, data_dir: str, using: Iterable[str] = ORDER_CHILDREN) -> DataFrame:
+    """The order fact. A query that names the child tables it is `using` never scans the others."""
+    tables = distinct(spark, data_dir, FACT_SOURCES)
+    return order_fact(tables.measured(tables.order_keys(["shop_orders", "customers", *using])))
 
 
 def seller_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = silver(spark, data_dir, ("order_items", "sellers", "reviews"))
-    return seller_performance(tables["order_items"], tables["sellers"], tables["reviews"])
+    return seller_performance(silver(spark, data_dir, ("order_items", "sellers", "reviews")))
 
 
 def exposure_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import facts, sales, segments
 from tillhouse.operators.columns import TRANSFORMED_AT, money_as_double
+from tillhouse.operators.tables import ShopTables
 from tillhouse.plans.lake import CUSTOMER_MART, DAILY_MART, GOLD, SELLER_MART
 from tillhouse.queries import inputs
 
@@ -20,8 +21,8 @@ def fact_orders_compact(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the compact build's narrow fact, in which repeated source rows count every time."""
-    fact = facts.compact_order_fact(inputs.raw(spark, data_dir, facts.FACT_SOURCES))
-    stored = inputs.output_lake(spark, output_dir).replace_fact(fact)
+    tables = ShopTables(inputs.raw(spark, data_dir, facts.FACT_SOURCES)).measured()
+    stored = inputs.output_lake(spark, output_dir).replace_fact(facts.compact_order_fact(tables))
     return money_as_double(stored.drop(TRANSFORMED_AT))
 
 
@@ -41,11 +42,11 @@ def seller_performance(
 
 def customer_rfm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the customer mart: recency, frequency and spend quintiles, and a segment."""
-    mart = segments.customer_rfm(inputs.fact(spark, data_dir))
+    mart = segments.customer_rfm(inputs.fact(spark, data_dir, using=["payments"]))
     return money_as_double(inputs.output_lake(spark, output_dir).replace(GOLD, CUSTOMER_MART, mart))
 
 
 def customer_rfm_recent_high(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer mart with the textbook recency score, in which recent buyers get 5."""
-    fact = inputs.fact(spark, data_dir)
+    fact = inputs.fact(spark, data_dir, using=["payments"])
     return money_as_double(segments.customer_rfm(fact, recent_scores_high=True))

@@ -18,12 +18,12 @@ _ITEM_TABLES = ("order_items", "products", "sellers")
 def delay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's delivery time with the effect of its destinations removed, and the reverse."""
     items = inputs.raw(spark, data_dir, ["order_items"])["order_items"]
-    return delays.delay_attribution(inputs.fact(spark, data_dir), items)
+    return delays.delay_attribution(inputs.fact(spark, data_dir, using=[]), items)
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five customer groups learned from recency, frequency and spend."""
-    metrics = customer_metrics(inputs.fact(spark, data_dir))
+    metrics = customer_metrics(inputs.fact(spark, data_dir, using=["payments"]))
     return money_as_double(clusters.customer_clusters(metrics))
 
 
@@ -37,7 +37,7 @@ def late_delivery_model(
 ) -> DataFrame:
     """For orders from the cutoff on, the chance at purchase time of missing the promised day."""
     tables = inputs.raw(spark, data_dir, _ITEM_TABLES)
-    return order_risk.late_delivery_risk(inputs.fact(spark, data_dir), tables, cutoff)
+    return order_risk.late_delivery_risk(inputs.fact(spark, data_dir, using=["order_items", "payments"]), tables, cutoff)
 
 
 def poor_review_model(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import FAIL
 from tillhouse.operators.columns import money_as_double, union_all
-from tillhouse.operators.facts import order_fact
+from tillhouse.operators.facts import FACT_SOURCES, order_fact
 from tillhouse.operators.landing import QUARANTINED
 from tillhouse.operators.quality import contracts, gate, reconciliation
+from tillhouse.operators.sellers import seller_performance
+from tillhouse.operators.tables import ShopTables
 from tillhouse.plans import ingest, publish
 from tillhouse.plans.lake import FACT, GOLD, Lake
 from tillhouse.queries import inputs
@@ -23,11 +25,15 @@ from tillhouse.sources.schemas import CONTRACTED_SOURCES, SOURCES
 _TRANSACTION_TABLES = ("shop_orders", "order_items", "payments")
 
 
+def _keyed_tables(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> ShopTables:
+    return inputs.distinct(spark, data_dir, tables).measured(map(contracts.leading_key, tables))
+
+
 def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the five checks of the publication gate and save them as a JSON report, pass or fail."""
     silver = inputs.silver(spark, data_dir)
     path = inputs.output_lake(spark, output_dir).report_path
-    publish.save_report(gate.evaluate_gate(silver["shop_orders"], order_fact(silver)), path)
+    publish.save_report(gate.evaluate_gate(silver, order_fact(silver)), path)
     return publish.read_report(spark, path)
 
 
@@ -38,7 +44,7 @@ def gated_publish(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return union_all([_offer(lake, run, tables) for run, tables in enumerate(offers, start=1)])
 
 
-def _offer(lake: Lake, run: int, silver: Mapping[str, DataFrame]) -> DataFrame:
+def _offer(lake: Lake, run: int, silver: ShopTables) -> DataFrame:
     report_path = lake.path("reports", f"quality-{run}.json")
     with suppress(publish.QualityGateError):
         publish.publish_fact(lake, silver, report_path)
@@ -65,14 +71,14 @@ def gate_offending_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which purchase months of the current orders would pass the gate on their own."""
     tables = inputs.current(spark, data_dir)
-    return gate.partition_health(tables["shop_orders"], order_fact(tables))
+    return gate.partition_health(tables, order_fact(tables))
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where money is dropped or doubled between the raw tables, the fact and the seller mart."""
-    raw = inputs.raw(spark, data_dir, _TRANSACTION_TABLES)
-    fact, seller_mart = inputs.fact(spark, data_dir), inputs.seller_mart(spark, data_dir)
-    return money_as_double(reconciliation.revenue_reconciliation(raw, fact, seller_mart))
+    tables = inputs.silver(spark, data_dir, (*FACT_SOURCES, "sellers"))
+    fact, seller_mart = order_fact(tables), seller_performance(tables)
+    return money_as_double(reconciliation.revenue_reconciliation(tables, fact, seller_mart))
 
 
 def contract_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,18 +92,18 @@ def contract_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contract_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each table's key is unique and filled, apart from exact repeats."""
-    return contracts.primary_key_report(inputs.raw(spark, data_dir, CONTRACTED_SOURCES))
+    return contracts.primary_key_report(_keyed_tables(spark, data_dir, CONTRACTED_SOURCES))
 
 
 def contract_allowed_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order statuses that occur, and which of them are not allowed."""
-    return contracts.status_report(inputs.distinct(spark, data_dir, "shop_orders"))
+    return contracts.status_report(inputs.distinct(spark, data_dir, ["shop_orders"])["shop_orders"])
 
 
 def duplicate_key_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every repeated key, as a harmless redelivery or as conflicting versions."""
     keyed = [table for table, spec in SOURCES.items() if spec.key]
-    return contracts.duplicate_keys(inputs.raw(spark, data_dir, keyed))
+    return contracts.duplicate_keys(_keyed_tables(spark, data_dir, keyed))
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,16 +114,15 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store orders, items and payments as accepted or quarantined, and list the quarantined."""
     lake = inputs.output_lake(spark, output_dir)
-    raw = inputs.raw(spark, data_dir, _TRANSACTION_TABLES)
+    tables = _keyed_tables(spark, data_dir, _TRANSACTION_TABLES)
 
     def screen(table: str) -> DataFrame:
-        spec = SOURCES[table]
-        stored = ingest.quarantine_rows(raw[table], spec, lake.path("screened", table))
+        stored = ingest.quarantine_rows(tables, table, lake.path("screened", table))
         return stored.where(F.col("verdict") == QUARANTINED).select(
             F.lit(table).alias("table_name"),
             "order_id",
-            contracts.key_number(spec).alias("line_number"),
+            contracts.key_number(SOURCES[table]).alias("line_number"),
             "reasons",
         )
 
-    return union_all(run_concurrently(spark, screen, raw))
+    return union_all(run_concurrently(spark, screen, _TRANSACTION_TABLES))

@@ -66,14 +66,15 @@ def adhoc_sql_over_views(
     """Run an analyst's SQL file over the silver and gold tables, each a view of its own name."""
     silver = inputs.silver(spark, data_dir, SOURCES)
     fact = materialize(facts.order_fact(silver), "fact")
-    gold = {
+    views = {
+        **{table: silver[table] for table in SOURCES},
         FACT: fact,
         DAILY_MART: sales.daily_sales_kpis(fact),
-        SELLER_MART: inputs.seller_mart(spark, data_dir),
+        SELLER_MART: sellers.seller_performance(silver),
         CUSTOMER_MART: segments.customer_rfm(fact),
     }
     statement = Path(sql_file).read_text(encoding="utf-8")
-    return money_as_double(serving.run_sql(spark, {**silver, **gold}, statement))
+    return money_as_double(serving.run_sql(spark, views, statement))
 
 
 def kpi_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,13 +88,13 @@ def period_kpis(
     spark: SparkSession, data_dir: str, periods: Mapping[str, sales.DateRange] = DASHBOARD_PERIODS
 ) -> DataFrame:
     """The dashboard's cards (orders, revenue, order value, on-time rate) for each date range."""
-    daily = sales.daily_sales_kpis(inputs.fact(spark, data_dir))
+    daily = sales.daily_sales_kpis(inputs.fact(spark, data_dir, using=["payments"]))
     return money_as_double(sales.period_kpis(daily, periods))
 
 
 def calendar_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """All and delivered orders for every day of the calendar, so that charts show the empty ones."""
-    fact = inputs.fact(spark, data_dir)
+    fact = inputs.fact(spark, data_dir, using=["payments", "reviews"])
     return money_as_double(sales.calendar_daily_trend(fact))
 
 
@@ -122,4 +123,4 @@ def sliced_measures(
 def revenue_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue and its growth, overall and for each customer state."""
     grains = {"total": (), "state": ("customer_state",)}
-    return money_as_double(measures.revenue_month_over_month(inputs.fact(spark, data_dir), grains))
+    return money_as_double(measures.revenue_month_over_month(inputs.fact(spark, data_dir, using=["payments"]), grains))
