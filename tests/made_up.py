@@ -69,6 +69,17 @@ def write_tables(folder: Path, rows: Mapping[str, Iterable[Mapping]]) -> str:
     return str(folder)
 
 
+def write_exports(folder: Path, rows: Mapping[str, Iterable[Mapping]]) -> str:
+    """A folder with a CSV file for each given source."""
+    folder.mkdir(parents=True)
+    for name, records in rows.items():
+        with open(folder / f"{name}.csv", "w", encoding="utf-8", newline="") as file:
+            writer = csv.DictWriter(file, SOURCES[name].columns)
+            writer.writeheader()
+            writer.writerows(records)
+    return str(folder)
+
+
 def order(order_id: str, bought: str | None = "2024-01-10 09:00", **columns) -> dict:
     """A delivered order of its own customer record."""
     return {

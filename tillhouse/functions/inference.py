@@ -14,6 +14,12 @@ from tillhouse.functions.numbers import or_zero, ratio
 # Smaller p-values are reported as 0.
 SMALLEST_P_VALUE = 1e-12
 
+PROPORTION_TEST_TYPE = """struct<
+    control_rate: double, treatment_rate: double, absolute_lift: double, relative_lift: double,
+    standard_error: double, z_score: double, p_value: double, ci_low: double, ci_high: double,
+    significant: boolean>"""
+SAMPLE_RATIO_TEST_TYPE = "struct<chi_square: double, p_value: double, srm_detected: boolean>"
+
 _ERFC_TERMS = 60
 _ERFC_SERIES_LIMIT = 2.5
 
@@ -103,11 +109,12 @@ def proportion_test(
             (p_value < alpha).alias("significant"),
         )
 
-    possible = control_conversions.between(0, control_users) & treatment_conversions.between(
-        0, treatment_users
-    )
-    return F.when(~possible, F.raise_error("Conversions must lie between 0 and the arm's size")).when(
-        lift.isNotNull(), _bind(two_sided_p_value(z_score), result)
+    impossible = ~control_conversions.between(0, control_users)
+    impossible |= ~treatment_conversions.between(0, treatment_users)
+    return (
+        F.when(impossible, F.raise_error("Conversions must lie between 0 and the arm's size"))
+        .when(lift.isNotNull(), _bind(two_sided_p_value(z_score), result))
+        .cast(PROPORTION_TEST_TYPE)
     )
 
 

@@ -11,20 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from tillhouse.errors import DataError, MissingColumnsError
 from tillhouse.sources.schemas import TableSpec
 
 INGESTED_AT = "_ingested_at"
 TRANSFORMED_AT = "_transformed_at"
 
 
-class MissingColumnsError(ValueError):
-    """A table lacks columns that a job cannot do without."""
-
-    def __init__(self, table: str, columns: Iterable[str]):
-        self.columns = sorted(columns)
-        super().__init__(f"{table} lacks required columns: {', '.join(self.columns)}")
-
-
 def quoted(name: str) -> str:
     """An identifier that Spark takes literally, even with dots or spaces in it."""
     return "`" + name.replace("`", "``") + "`"
@@ -41,7 +34,7 @@ def normalize_names(rows: DataFrame) -> DataFrame:
     names = [name.strip().lower() for name in rows.columns]
     clashes = sorted(name for name, uses in Counter(names).items() if uses > 1)
     if clashes:
-        raise ValueError(f"Column names clash once normalised: {', '.join(clashes)}")
+        raise DataError(f"Column names clash once normalised: {', '.join(clashes)}")
     return rows.toDF(*names)
 
 

@@ -7,7 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.inference import proportion_test, sample_ratio_test, upper_p_value
+from tillhouse.functions.inference import (
+    PROPORTION_TEST_TYPE,
+    SAMPLE_RATIO_TEST_TYPE,
+    proportion_test,
+    sample_ratio_test,
+    upper_p_value,
+)
 from tillhouse.functions.numbers import or_zero, ratio, sample_variance
 from tillhouse.operators.experiments.design import (
     ARMS,
@@ -25,14 +31,11 @@ BY_EXPERIMENT = ("experiment_name",)
 # For each guardrail, the sign of a change for the worse.
 GUARDRAIL_HARM = {"payment_value": -1, "delivery_days": 1}
 
-RESULT_SCHEMA = """
+RESULT_SCHEMA = f"""
     experiment_name string,
     alpha double,
-    primary_metric struct<
-        control_rate: double, treatment_rate: double, absolute_lift: double, relative_lift: double,
-        standard_error: double, z_score: double, p_value: double, ci_low: double, ci_high: double,
-        significant: boolean>,
-    sample_ratio_mismatch struct<chi_square: double, p_value: double, srm_detected: boolean>,
+    primary_metric {PROPORTION_TEST_TYPE},
+    sample_ratio_mismatch {SAMPLE_RATIO_TEST_TYPE},
     guardrails struct<
         control_average_order_value: double, treatment_average_order_value: double,
         absolute_aov_change: double,

@@ -20,7 +20,7 @@ from tillhouse.operators.keys import join_summary
 ALLOWED_DELAYS = (60, 3_600, 86_400, 604_800)
 
 
-def status_history(changes: DataFrame, block_rows: int = 100_000) -> DataFrame:
+def status_history(changes: DataFrame, block_rows: int = 2_000) -> DataFrame:
     """The periods during which each order kept one status (a type 2 slowly changing dimension).
 
     Changes count in log order. A period ends at the next change of status or at a delete.
@@ -58,13 +58,17 @@ def status_history(changes: DataFrame, block_rows: int = 100_000) -> DataFrame:
 
 
 def _with_blocks(feed: DataFrame, block_rows: int) -> DataFrame:
-    """Cut the log span of orders with many changes into equal blocks. Other orders get block -1."""
+    """Cut the log span of orders with many changes into equal blocks. Others get block -1.
+
+    Blocks grow with the root of an order's changes, so that their number does too.
+    """
     position, size = F.col("change_id").cast("double"), F.count("*")
+    blocks = size / F.greatest(F.sqrt(size), F.lit(block_rows))
     long_histories = (
         feed.groupBy("order_id")
         .agg(
             F.min(position).alias("origin"),
-            ((F.max(position) - F.min(position) + 1) * block_rows / size).alias("width"),
+            ((F.max(position) - F.min(position) + 1) / blocks).alias("width"),
             size.alias("size"),
         )
         .where(F.col("size") > block_rows)

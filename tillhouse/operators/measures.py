@@ -12,10 +12,15 @@ from tillhouse.functions.orders import positive_review_flag, purchase_month_star
 from tillhouse.operators.calendar import fill_calendar
 
 
-def fact_measures() -> dict[str, Column]:
-    """Each measure as an aggregate. Distinct counts and means skip nulls; x/0 is null."""
+def fact_measures(count_unknown_customer: bool = False) -> dict[str, Column]:
+    """Each measure as an aggregate. Distinct counts and means skip nulls; x/0 is null.
+
+    `count_unknown_customer` counts the orders without a customer as one more, as some BI tools do.
+    """
     revenue, freight = F.sum("payment_value"), F.sum("freight_value")
     orders, customers = F.count_distinct("order_id"), F.count_distinct("customer_unique_id")
+    if count_unknown_customer:
+        customers += or_zero(F.max(F.isnull("customer_unique_id").cast("int")))
     return {
         "revenue": revenue,
         "orders": orders,
@@ -29,19 +34,15 @@ def fact_measures() -> dict[str, Column]:
     }
 
 
-def _chosen(names: Sequence[str] | None) -> list[Column]:
-    measures = fact_measures()
-    unknown = sorted(set(names or ()).difference(measures))
-    if unknown:
-        raise ValueError(f"Unknown measures: {', '.join(unknown)}")
-    return [measures[name].alias(name) for name in names or measures]
+def _named(measures: Mapping[str, Column] | None) -> list[Column]:
+    return [measure.alias(name) for name, measure in (measures or fact_measures()).items()]
 
 
 def evaluate_measures(
-    fact: DataFrame, by: Sequence[Column | str] = (), names: Sequence[str] | None = None
+    fact: DataFrame, by: Sequence[Column | str] = (), measures: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """The named measures, or all of them, for each group. Filter `fact` first to slice them."""
-    return fact.groupBy(*by).agg(*_chosen(names))
+    """The given measures, or all `fact_measures`, per group. Filter `fact` first to slice them."""
+    return fact.groupBy(*by).agg(*_named(measures))
 
 
 def aggregate_grains(
@@ -66,10 +67,12 @@ def aggregate_grains(
 
 
 def measures_with_subtotals(
-    fact: DataFrame, grains: Mapping[str, Sequence[str]], names: Sequence[str] | None = None
+    fact: DataFrame,
+    grains: Mapping[str, Sequence[str]],
+    measures: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """The measures at each named grain. Every row is computed from its own fact rows."""
-    return aggregate_grains(fact, grains, _chosen(names))
+    return aggregate_grains(fact, grains, _named(measures))
 
 
 def revenue_month_over_month(fact: DataFrame, grains: Mapping[str, Sequence[str]]) -> DataFrame:

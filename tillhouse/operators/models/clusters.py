@@ -40,7 +40,8 @@ def customer_clusters(metrics: DataFrame, clusters: int = 5, seed: int = 1) -> D
     arranged = points.repartition(tasks, "customer_unique_id").sortWithinPartitions(
         "customer_unique_id"
     )
-    model = KMeans(k=clusters, seed=seed, tol=0.01, maxIter=100).fit(arranged)
+    # The default solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, tol=0.01, maxIter=100, solver="row").fit(arranged)
 
     assigned = model.transform(points)
     spend = assigned.groupBy("prediction").agg(F.avg("monetary_value").alias("mean")).collect()

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import names_where, pass_or_fail
 from tillhouse.functions.numbers import or_zero, ratio
+from tillhouse.functions.orders import is_delivered
 from tillhouse.operators.columns import INGESTED_AT, drop_repeats, quoted, union_all
 from tillhouse.operators.keys import join_summary
+from tillhouse.operators.quality.checks import rate_at_most, run_checks
 from tillhouse.operators.tables import ShopTables, TableKey
-from tillhouse.sources.schemas import MONEY, ORDER_STATUSES, SOURCES, TableSpec
+from tillhouse.sources.schemas import MONEY, ORDER_STATUSES, ORDERS, SOURCES, TableSpec
 
 
 def _any(conditions: Iterable[Column]) -> Column:
@@ -166,3 +168,25 @@ def with_violations(tables: ShopTables, table: str) -> DataFrame:
         }
     )
     return counted.select(*map(quoted, rows.columns), reasons.alias("reasons"))
+
+
+def timeline_checks(orders: DataFrame, maximum_rate: float = 0.001) -> DataFrame:
+    """One check for each way in which an order's times can contradict each other or its status.
+
+    Such orders pass the gate, but they distort delivery days and the on-time rate.
+    """
+    bought, approved, shipped, arrived, promised = map(F.col, ORDERS.columns_of_type("timestamp"))
+    defects = {
+        "approved_before_purchase": approved < bought,
+        "handed_over_before_purchase": shipped < bought,
+        "delivered_before_purchase": arrived < bought,
+        "delivered_before_handover": arrived < shipped,
+        "promised_before_purchase": F.to_date(promised) < F.to_date(bought),
+        "delivered_without_time": is_delivered() & arrived.isNull(),
+        "canceled_with_delivery": (F.col("order_status") == "canceled") & arrived.isNotNull(),
+    }
+    checks = [
+        rate_at_most(name, F.count_if(defect), F.count("*"), maximum_rate)
+        for name, defect in defects.items()
+    ]
+    return run_checks(orders, checks).select(F.inline("checks"))

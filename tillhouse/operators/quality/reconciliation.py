@@ -110,3 +110,25 @@ def partition_totals(fact: DataFrame) -> DataFrame:
         .select(month_label("month").alias("partition_label"), "*")
         .drop("month")
     )
+
+
+def payment_gaps(fact: DataFrame) -> DataFrame:
+    """Per purchase month, the orders by how their payments compare with items plus freight.
+
+    Sales dashboards sum payments and seller dashboards sum prices; `gap` is where the two part.
+    """
+    billed, paid = F.col("item_revenue") + F.col("freight_value"), F.col("payment_value")
+    settlement = (
+        F.when(paid == billed, "settled")
+        .when(F.col("item_count") == 0, "no_items")
+        .when(paid == 0, "unpaid")
+        .when(paid < billed, "underpaid")
+        .otherwise("overpaid")
+    )
+    groups = [purchase_month_start().alias("month_start"), settlement.alias("settlement")]
+    return fact.groupBy(*groups).agg(
+        F.count("*").alias("orders"),
+        F.sum(billed).alias("billed"),
+        F.sum(paid).alias("paid"),
+        F.sum(paid - billed).alias("gap"),
+    )

@@ -53,9 +53,25 @@ def compact_daily_kpis(fact: DataFrame) -> DataFrame:
     return daily_sales_kpis(fact).drop("freight_revenue", "freight_share")
 
 
+def in_date_order(daily: DataFrame) -> DataFrame:
+    """Sort a table with one row per day, null first. It fits one task, and so makes one file."""
+    return daily.repartition(1).sortWithinPartitions("order_date")
+
+
 def kpi_extract(daily: DataFrame) -> DataFrame:
-    """The columns of the BI extract in date order, null first, as one file's worth of days."""
-    return daily.drop("freight_revenue").repartition(1).sortWithinPartitions("order_date")
+    """The daily mart as the portable BI extract has it."""
+    return in_date_order(daily.drop("freight_revenue"))
+
+
+def _within(period: DateRange) -> Column:
+    day, (start, end) = F.col("order_date"), period
+    return day.between(start or day, end or day)
+
+
+def daily_trend(daily: DataFrame, period: DateRange = (None, None)) -> DataFrame:
+    """The series behind the dashboard's revenue and customer experience charts, in date order."""
+    series = ["order_date", "revenue", "average_review_score", "average_delivery_days"]
+    return in_date_order(daily.where(_within(period)).select(*series))
 
 
 def period_kpis(daily: DataFrame, periods: Mapping[str, DateRange]) -> DataFrame:
@@ -68,7 +84,7 @@ def period_kpis(daily: DataFrame, periods: Mapping[str, DateRange]) -> DataFrame
     on_time_orders = F.col("on_time_delivery_rate").cast("decimal(5,4)") * F.col("orders")
 
     def card(name: str, start: date | None, end: date | None) -> Column:
-        within = day.between(start or day, end or day)
+        within = _within((start, end))
         orders = or_zero(F.sum(F.when(within, F.col("orders"))))
         revenue = or_zero(F.sum(F.when(within, F.col("revenue"))))
         return F.struct(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero, ratio
-from tillhouse.functions.orders import is_delivered, purchase_date
+from tillhouse.functions.orders import is_delivered, purchase_date, purchase_month_start
 from tillhouse.operators.tiles import with_tiles
 from tillhouse.session import run_concurrently
 from tillhouse.sources.workspace import materialize
@@ -142,3 +142,24 @@ def segment_migration(fact: DataFrame, earlier_cutoff: datetime) -> DataFrame:
             F.sum(F.col("monetary_value") - or_zero("earlier_value")).alias("added_value"),
         )
     )
+
+
+def cohort_retention(fact: DataFrame) -> DataFrame:
+    """Of the customers whose first delivered order was in a month, how many bought n months on.
+
+    Orders are totalled per customer and month first, so a reseller is no more rows than anyone else.
+    """
+    active = (
+        fact.where(is_delivered())
+        .dropna(subset=["customer_unique_id", "order_purchase_timestamp"])
+        .groupBy("customer_unique_id", purchase_month_start().alias("month_start"))
+        .agg(F.sum("payment_value").alias("revenue"))
+        .withColumn("cohort", F.min("month_start").over(Window.partitionBy("customer_unique_id")))
+    )
+    age = F.months_between("month_start", "cohort").cast("int")
+    cohort_size = F.max("customers").over(Window.partitionBy("cohort"))
+    return (
+        active.groupBy("cohort", age.alias("months_later"))
+        .agg(F.count("*").alias("customers"), F.sum("revenue").alias("revenue"))
+        .withColumn("retention", ratio("customers", cohort_size))
+    )

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.errors import EmptyArmError
 from tillhouse.operators.experiments.assignment import as_exposures, order_assignments
 from tillhouse.operators.experiments.design import DEFAULT_DESIGN, ExperimentDesign
 from tillhouse.operators.experiments.monitoring import weekly_results
 from tillhouse.operators.experiments.readout import RESULT_SCHEMA, experiment_results
-from tillhouse.session import cached, configure
+from tillhouse.session import configure
 from tillhouse.sources import filesystem
 from tillhouse.sources.csv_files import write_csv
 from tillhouse.sources.documents import read_documents, write_document
 from tillhouse.sources.parquet import replace_table
+from tillhouse.sources.workspace import materialize
 
 ASSIGNMENTS = "assignments"
 METRICS = "metrics"
@@ -23,10 +25,6 @@ RESULTS = "results"
 SYNTHETIC_NOTE = "Conversions are synthetic: they were drawn for real orders, with a known lift."
 
 
-class EmptyArmError(ValueError):
-    """An arm got no orders, so there is nothing to compare."""
-
-
 def run_order_experiment(
     spark: SparkSession, fact_dir: str, output_dir: str, design: ExperimentDesign = DEFAULT_DESIGN
 ) -> DataFrame:
@@ -41,14 +39,14 @@ def run_order_experiment(
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             raise EmptyArmError(f"{fact_dir} holds no orders") from error
         raise
-    assignments = replace_table(
-        order_assignments(fact, design), filesystem.join(output_dir, ASSIGNMENTS)
-    )
-    with cached(experiment_results(as_exposures(assignments, design), design)) as results:
-        result = results.first()
-        if result is None or result.primary_metric is None:
-            raise EmptyArmError(f"{design.name} needs orders in both arms")
-        write_csv(results.select("primary_metric.*").coalesce(1), filesystem.join(output_dir, METRICS))
+    assignments = order_assignments(fact, design)
+    # Deciding comes first, so that a failure leaves the files of the previous run as they were.
+    results = materialize(experiment_results(as_exposures(assignments, design), design), "result")
+    result = results.first()
+    if result is None or result.primary_metric is None:
+        raise EmptyArmError(f"{design.name} needs orders in both arms")
+    replace_table(assignments, filesystem.join(output_dir, ASSIGNMENTS))
+    write_csv(results.select("primary_metric.*"), filesystem.join(output_dir, METRICS))
     document = {**result.asDict(recursive=True), "data_note": SYNTHETIC_NOTE}
     write_document(spark, filesystem.join(output_dir, RESULT), document)
     return read_result(spark, output_dir)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.orders import purchase_date, purchase_month_start
 from tillhouse.operators.changes import latest_reviews, merge_changes, touched_dates
 from tillhouse.operators.columns import TRANSFORMED_AT, stamp
-from tillhouse.operators.facts import FACT_PARTITIONS, ORDER_CHILDREN, order_fact
+from tillhouse.operators.facts import FACT_PARTITIONS, FACT_SOURCES, ORDER_CHILDREN, order_fact
 from tillhouse.operators.keys import flag_listed
 from tillhouse.operators.sales import daily_sales_kpis
+from tillhouse.operators.segments import customer_rfm
 from tillhouse.operators.tables import ShopTables
-from tillhouse.plans.lake import DAILY_MART, FACT, GOLD, Lake
+from tillhouse.plans.lake import CUSTOMER_MART, DAILY_MART, FACT, GOLD, SILVER, Lake
 from tillhouse.sources.parquet import empty_partitions, rebalanced, replace_partitions
 from tillhouse.sources.run_state import record_success
 from tillhouse.sources.versions import VersionedTable
@@ -66,14 +67,33 @@ def restate_daily_kpis(
     return touched
 
 
-def refresh_fact_partitions(
-    lake: Lake, silver: ShopTables, changes: DataFrame
-) -> DataFrame:
+def refresh_fact_partitions(lake: Lake, silver: ShopTables, changes: DataFrame) -> DataFrame:
     """Rewrite the months of the gold fact that the feed touches, and leave all other files alone.
 
     `changes` is the feed since silver was loaded. Returns the `month_start` of the affected months,
     null for the undated partition. A stopped refresh is repaired by running it again.
     """
+    affected = _rewrite_months(lake, silver, changes)
+    record_success(lake.read_fact(), lake.state_path)
+    return affected
+
+
+def apply_change_feed(lake: Lake, changes: DataFrame) -> None:
+    """Bring all gold tables up to date with the feed since silver was loaded.
+
+    Quintiles depend on every customer, so that mart is rebuilt; the seller mart ignores orders.
+    The gate is not applied: `partition_health` tells which months are fit for reporting.
+    """
+    silver = ShopTables(lake.read_all(SILVER, FACT_SOURCES)).measured()
+    # The days go first, while the stored fact still shows where changed orders used to be.
+    restate_daily_kpis(lake, silver, changes, published=lake.read_fact())
+    _rewrite_months(lake, silver, changes)
+    fact = lake.read_fact()
+    lake.replace(GOLD, CUSTOMER_MART, customer_rfm(fact))
+    record_success(fact, lake.state_path)
+
+
+def _rewrite_months(lake: Lake, silver: ShopTables, changes: DataFrame) -> DataFrame:
     published, path = lake.read_fact(), lake.path(GOLD, FACT)
     months = touched_dates(published, changes).select(
         F.trunc("order_date", "month").alias("month_start")

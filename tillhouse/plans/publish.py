@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import QualityGateError
 from tillhouse.functions.labels import PASS
 from tillhouse.operators.facts import order_fact
 from tillhouse.operators.quality.checks import CHECK_TYPE
@@ -21,14 +21,6 @@ from tillhouse.sources.run_state import record_success
 REPORT_SCHEMA = f"generated_at_utc timestamp, status string, checks array<{CHECK_TYPE}>"
 
 
-class QualityGateError(RuntimeError):
-    """The offered fact failed checks, so nothing was published."""
-
-    def __init__(self, failed_checks: Sequence[str]):
-        self.failed_checks = sorted(failed_checks)
-        super().__init__(f"Not published; failed checks: {', '.join(self.failed_checks)}")
-
-
 def save_report(outcome: DataFrame, path: str) -> list[str]:
     """Write the one row of `run_checks` as a JSON report. Returns the names of failed checks."""
     report = outcome.first().asDict(recursive=True)

@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.errors import EmptyArmError, QualityGateError
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.columns import union_all
 from tillhouse.operators.experiments.design import DEFAULT_DESIGN, ExperimentDesign
 from tillhouse.operators.experiments.readout import flatten_results
-from tillhouse.plans.experiments import EmptyArmError, read_result, run_order_experiment
+from tillhouse.plans.experiments import read_result, run_order_experiment
 from tillhouse.plans.lake import CUSTOMER_MART, DAILY_MART, FACT, GOLD, SELLER_MART, Lake
 from tillhouse.plans.lakehouse import build_lakehouse
-from tillhouse.plans.publish import QualityGateError, read_report
+from tillhouse.plans.publish import read_report
 from tillhouse.sources import filesystem
 from tillhouse.sources.csv_files import CsvDelivery
 from tillhouse.sources.documents import write_document

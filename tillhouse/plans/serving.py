@@ -13,10 +13,10 @@ from tillhouse.operators.facts import FACT_PARTITIONS
 from tillhouse.operators.quality.reconciliation import control_totals
 from tillhouse.operators.sales import kpi_extract
 from tillhouse.plans.lake import BRONZE, FACT, GOLD, GOLD_TABLES, SILVER, Lake
+from tillhouse.sources import filesystem
 from tillhouse.sources.catalog import create_database, expose_views, register_table
-from tillhouse.sources.csv_files import write_csv
+from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.sources.run_state import recorded_partitions
-from tillhouse.sources import filesystem
 from tillhouse.sources.schemas import SOURCES
 
 
@@ -66,7 +66,9 @@ def run_sql(
 
 def export_kpis(daily: DataFrame, path: str) -> DataFrame:
     """Replace the BI extract: one CSV file in date order. Returns it as read back."""
-    return write_csv(kpi_extract(daily), path)
+    extract = kpi_extract(daily)
+    write_csv(extract, path)
+    return read_csv(daily.sparkSession, path, extract.schema)
 
 
 def stored_tables(lake: Lake, layer: str) -> dict[str, DataFrame]:

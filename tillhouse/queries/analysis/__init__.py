@@ -71,6 +71,12 @@ def segment_migration(
     return money_as_double(segments.segment_migration(inputs.fact(spark, data_dir, using=["payments"]), earlier_cutoff))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers come back in each later month."""
+    fact = inputs.fact(spark, data_dir, using=["payments"])
+    return money_as_double(segments.cohort_retention(fact))
+
+
 def approx_customer_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -5,7 +5,7 @@ WITH months AS (
     FROM (SELECT owner, month_start, order_row, order_id, delivered_on_time,
                  ifnull(sum(price), 0) AS price
           FROM lines GROUP BY ALL)
-    LEFT JOIN {{order_scores}} USING (order_id)
+    LEFT JOIN {{review_rollup}} USING (order_id)
     GROUP BY ALL
 )
 SELECT m.owner, m.month_start, m.orders, m.item_revenue,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import EmptyArmError
 from tillhouse.operators.columns import money_as_double, union_all
 from tillhouse.operators.experiments import (
     assignment,
@@ -44,7 +45,7 @@ def experiment_run(spark: SparkSession, data_dir: str, output_dir: str | None =
     lake.replace_fact(inputs.fact(spark, data_dir))
     try:
         result = experiments.run_order_experiment(spark, lake.path(GOLD, FACT), lake.experiment_dir)
-    except experiments.EmptyArmError:
+    except EmptyArmError:
         result = spark.createDataFrame([], readout.RESULT_SCHEMA)
     return readout.flatten_results(result)
 

@@ -1,16 +1,25 @@
-"""The gold tables, each built on its own from the raw tables."""
+"""The gold tables and the rollups behind them, each built on its own from the raw tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import facts, sales, segments
+from tillhouse.operators import facts, sales, segments, sellers
 from tillhouse.operators.columns import TRANSFORMED_AT, money_as_double
 from tillhouse.operators.tables import ShopTables
 from tillhouse.plans.lake import CUSTOMER_MART, DAILY_MART, GOLD, SELLER_MART
 from tillhouse.queries import inputs
 
 
+def _compact_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = ShopTables(inputs.raw(spark, data_dir, facts.FACT_SOURCES))
+    return facts.compact_order_fact(tables.measured())
+
+
+def _by_order(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return inputs.silver(spark, data_dir, [table]).by(table, "order_id")
+
+
 def fact_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the order fact by purchase month: every order with its totals, without double counting."""
     stored = inputs.output_lake(spark, output_dir).replace_fact(inputs.fact(spark, data_dir))
@@ -21,8 +30,7 @@ def fact_orders_compact(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the compact build's narrow fact, in which repeated source rows count every time."""
-    tables = ShopTables(inputs.raw(spark, data_dir, facts.FACT_SOURCES)).measured()
-    stored = inputs.output_lake(spark, output_dir).replace_fact(facts.compact_order_fact(tables))
+    stored = inputs.output_lake(spark, output_dir).replace_fact(_compact_fact(spark, data_dir))
     return money_as_double(stored.drop(TRANSFORMED_AT))
 
 
@@ -50,3 +58,34 @@ def customer_rfm_recent_high(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer mart with the textbook recency score, in which recent buyers get 5."""
     fact = inputs.fact(spark, data_dir, using=["payments"])
     return money_as_double(segments.customer_rfm(fact, recent_scores_high=True))
+
+
+def daily_kpis_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The compact build's daily figures, in which repeated source rows count every time."""
+    return money_as_double(sales.compact_daily_kpis(_compact_fact(spark, data_dir)))
+
+
+def item_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The basket of every order id that has items, also of those that the orders do not know."""
+    return money_as_double(facts.item_rollup(_by_order(spark, data_dir, "order_items")))
+
+
+def payment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much was paid for every order id, and by which means."""
+    return money_as_double(facts.payment_rollup(_by_order(spark, data_dir, "payments")))
+
+
+def review_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean review score of every order id."""
+    return facts.review_rollup(_by_order(spark, data_dir, "reviews"))
+
+
+def seller_order_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's part of each order, which links the seller mart to the fact."""
+    return money_as_double(sellers.seller_order_rollup(_by_order(spark, data_dir, "order_items")))
+
+
+def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's recency, frequency and spend, before any scoring."""
+    fact = inputs.fact(spark, data_dir, using=["payments"])
+    return money_as_double(segments.customer_metrics(fact))

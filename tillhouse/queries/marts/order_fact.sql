@@ -9,7 +9,7 @@ SELECT
     o.delivered_on_time, o.delivery_days
 FROM (SELECT DISTINCT * FROM {{timed_orders}}) o
 LEFT JOIN (SELECT DISTINCT * FROM customers) c USING (customer_id)
-LEFT JOIN {{order_scores}} scores USING (order_id),
+LEFT JOIN {{review_rollup}} scores USING (order_id),
 LATERAL (
     SELECT ifnull(sum(i.price), 0) AS item_revenue,
            ifnull(sum(i.freight_value), 0) AS freight_value,

@@ -6,7 +6,7 @@ sales AS (
 ),
 ratings AS (
     SELECT seller_id AS rated, round(avg(review_score)::DECIMAL(28, 10), 2)::DOUBLE AS score
-    FROM (SELECT DISTINCT seller_id, order_id FROM lines) JOIN {{order_scores}} USING (order_id)
+    FROM (SELECT DISTINCT seller_id, order_id FROM lines) JOIN {{review_rollup}} USING (order_id)
     GROUP BY ALL
 )
 SELECT seller_id, seller_city, seller_state, orders, item_revenue, freight_value,

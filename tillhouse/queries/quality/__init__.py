@@ -8,8 +8,9 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import QualityGateError
 from tillhouse.functions.labels import FAIL
-from tillhouse.operators.columns import money_as_double, union_all
+from tillhouse.operators.columns import drop_repeats, money_as_double, union_all
 from tillhouse.operators.facts import FACT_SOURCES, order_fact
 from tillhouse.operators.landing import QUARANTINED
 from tillhouse.operators.quality import contracts, gate, reconciliation
@@ -20,7 +21,7 @@ from tillhouse.plans.lake import FACT, GOLD, Lake
 from tillhouse.queries import inputs
 from tillhouse.session import run_concurrently
 from tillhouse.sources.parquet import read_table
-from tillhouse.sources.schemas import CONTRACTED_SOURCES, SOURCES
+from tillhouse.sources.schemas import CONTRACTED_SOURCES, ORDERS, SOURCES
 
 _TRANSACTION_TABLES = ("shop_orders", "order_items", "payments")
 
@@ -46,7 +47,7 @@ def gated_publish(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def _offer(lake: Lake, run: int, silver: ShopTables) -> DataFrame:
     report_path = lake.path("reports", f"quality-{run}.json")
-    with suppress(publish.QualityGateError):
+    with suppress(QualityGateError):
         publish.publish_fact(lake, silver, report_path)
     gold_rows, gold_revenue = 0, 0
     if lake.has(GOLD, FACT):
@@ -81,6 +82,12 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(reconciliation.revenue_reconciliation(tables, fact, seller_mart))
 
 
+def payment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how far payments are from the prices and freight of the same orders."""
+    fact = inputs.fact(spark, data_dir, using=["order_items", "payments"])
+    return money_as_double(reconciliation.payment_gaps(fact))
+
+
 def contract_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every required column is there and filled."""
     stored = {
@@ -97,7 +104,12 @@ def contract_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contract_allowed_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order statuses that occur, and which of them are not allowed."""
-    return contracts.status_report(inputs.distinct(spark, data_dir, ["shop_orders"])["shop_orders"])
+    return contracts.status_report(drop_repeats(read_table(spark, data_dir, ORDERS)))
+
+
+def order_timeline_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often an order's times contradict each other or its status."""
+    return contracts.timeline_checks(drop_repeats(read_table(spark, data_dir, ORDERS)))
 
 
 def duplicate_key_list(spark: SparkSession, data_dir: str) -> DataFrame:

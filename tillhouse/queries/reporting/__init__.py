@@ -92,12 +92,27 @@ def period_kpis(
     return money_as_double(sales.period_kpis(daily, periods))
 
 
+def daily_trend(
+    spark: SparkSession, data_dir: str, period: sales.DateRange = (None, None)
+) -> DataFrame:
+    """Revenue, review score and delivery time of the days with sales, in date order."""
+    daily = sales.daily_sales_kpis(inputs.fact(spark, data_dir, using=["payments", "reviews"]))
+    return money_as_double(sales.daily_trend(daily, period))
+
+
 def calendar_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """All and delivered orders for every day of the calendar, so that charts show the empty ones."""
     fact = inputs.fact(spark, data_dir, using=["payments", "reviews"])
     return money_as_double(sales.calendar_daily_trend(fact))
 
 
+def sellers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole seller mart, from the highest item revenue down."""
+    # A distributed sort reads its input twice: once to choose the ranges and once to fill them.
+    mart = materialize(inputs.seller_mart(spark, data_dir), "seller-mart")
+    return money_as_double(sellers.sellers_by_revenue(mart))
+
+
 def top_sellers(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """The sellers with the highest item revenue."""
     return money_as_double(sellers.top_sellers(inputs.seller_mart(spark, data_dir), count))

@@ -6,7 +6,10 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillhouse.errors import MissingSourcesError
 from tillhouse.operators.columns import conform, normalize_names
 from tillhouse.session import configure, run_concurrently
 from tillhouse.sources import filesystem
@@ -25,32 +28,25 @@ _DIALECT = {
 _UNUSED_NULL_MARKER = "\uFDD0\uFDEF"
 
 
-class MissingSourcesError(FileNotFoundError):
-    """A delivery lacks one or more of the exports that a job needs."""
-
-    def __init__(self, paths: Collection[str]):
-        self.paths = sorted(paths)
-        super().__init__(f"Source files not found: {', '.join(self.paths)}")
+def _has_multiline_values(spark: SparkSession, path: str) -> bool:
+    """Whether some line ends inside quotes. Lines can be scanned in parallel, whatever they hold."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes.bitwiseAND(1) == 1).isEmpty()
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: str | None = None,
-    *,
-    infer_types: bool = False,
-    multiline: bool = True,
+    spark: SparkSession, path: str, schema: StructType | None = None, *, infer_types: bool = False
 ) -> DataFrame:
     """Read CSV with a given schema, with inferred types, or else as text. No record is dropped.
 
-    A file whose header differs from the others fails the read instead of shifting columns.
-    Spark can split one large file over many tasks only if `multiline` is off.
+    A file whose header differs from the others fails the read instead of shifting columns. Large
+    files are split over many tasks, unless values span lines: Spark then needs one task per file.
     """
     return configure(spark).read.csv(
         path,
         schema=schema,
         inferSchema=infer_types,
-        multiLine=multiline,
+        multiLine=_has_multiline_values(spark, path),
         enforceSchema=False,
         mode="PERMISSIVE",
         nullValue=_UNUSED_NULL_MARKER,
@@ -58,23 +54,17 @@ def read_csv(
     )
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a CSV folder so that every value reads back unchanged. Returns it as stored."""
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Replace a CSV folder, in such a way that `read_csv` gives every value back unchanged."""
     rows.write.csv(path, mode="overwrite", timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", **_DIALECT)
-    return read_csv(rows.sparkSession, path, rows.schema.toDDL())
 
 
 @dataclass(frozen=True)
 class CsvDelivery:
-    """A folder of source exports, each named `<table>.csv` unless `file_names` says otherwise.
-
-    List a table in `splittable` if none of its values spans lines; a large file of it is then read
-    by many tasks. Other tables are read with one task per file.
-    """
+    """A folder of source exports, each named `<table>.csv` unless `file_names` says otherwise."""
 
     folder: str
     file_names: Mapping[str, str] = field(default_factory=dict)
-    splittable: Collection[str] = ()
 
     @classmethod
     def of(cls, source: CsvDelivery | str) -> CsvDelivery:
@@ -90,7 +80,6 @@ class CsvDelivery:
             raise MissingSourcesError(missing)
 
         def load_table(table: str) -> DataFrame:
-            text = read_csv(spark, self.path(table), multiline=table not in self.splittable)
-            return conform(normalize_names(text), SOURCES[table])
+            return conform(normalize_names(read_csv(spark, self.path(table))), SOURCES[table])
 
         return dict(zip(tables, run_concurrently(spark, load_table, tables)))

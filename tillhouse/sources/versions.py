@@ -1,7 +1,7 @@
-"""Parquet tables that change over time, kept as numbered folders that are never modified.
+"""Parquet tables that change over time, kept as numbered folders.
 
-A folder counts once Spark has put its `_SUCCESS` marker there. A write that stops halfway is thus
-invisible, and writing a number again does nothing, which makes a replayed stream batch harmless.
+A folder counts once Spark has put its `_SUCCESS` marker there, so a write that stops halfway is
+invisible. A replayed stream batch replaces its own folder. Old folders are never removed.
 """
 
 from __future__ import annotations
@@ -47,9 +47,8 @@ class VersionedTable:
         """Commit `rows` as the given or else the next version. Returns that version as stored."""
         if version is None:
             version = max(self.versions(), default=-1) + 1
-        if not self._is_committed(version):
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(self.folder(version), mode="overwrite")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(self.folder(version), mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(self.folder(version))
 
 

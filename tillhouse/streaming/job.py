@@ -85,11 +85,16 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.path("progress"))
             .trigger(**trigger)
-            .foreachBatch(self.apply_batch)
+            .foreachBatch(self._apply_adaptively)
         )
         with overridden(feed.sparkSession, _STATE_SETTINGS):
             return writer.start()
 
+    def _apply_adaptively(self, batch: DataFrame, batch_id: int) -> None:
+        # Spark turns adaptive execution off for a stream, but a batch's joins need it for hot keys.
+        with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            self.apply_batch(batch, batch_id)
+
     def catch_up(self, feed: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
         self.start(feed).awaitTermination()
