@@ -56,6 +56,10 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value.cast("double"), F.lit(float(low))), F.lit(float(high)))
 
 
+def logistic(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def varies(value: Column) -> Column:
     """Aggregate: whether the group holds two different values; null if it holds none."""
     return F.min(value) < F.max(value)

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None of them knows where a table is kept."""
+"""Transformations from DataFrames to DataFrames. None of them knows where a table is kept.
+
+Most are lazy. Those that read an intermediate result several times (exact tiles, calendars, models)
+compute it at once into the shared checkpoint folder.
+"""

@@ -48,11 +48,13 @@ def bootstrap_interval(
         *[users[arm].alias(f"{arm}_users") for arm in ARMS],
         (mean[TREATMENT] - mean[CONTROL]).alias("difference"),
     )
-    difference = F.sum(in_arm(TREATMENT, "part")) - F.sum(in_arm(CONTROL, "part"))
+    # Unlike doubles, decimals add up to the same digits in whichever order the shards arrive.
+    part = F.col("part").cast("decimal(27,12)")
+    difference = F.sum(in_arm(TREATMENT, part)) - F.sum(in_arm(CONTROL, part))
     intervals = (
         _resampled_parts(histogram, resamples, design.seed)
         .groupBy("experiment_name", "resample")
-        .agg(difference.alias("resampled"))
+        .agg(difference.cast("double").alias("resampled"))
         .groupBy("experiment_name")
         .agg(
             F.percentile("resampled", design.alpha / 2).alias("ci_low"),

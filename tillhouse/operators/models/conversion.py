@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.linear import solve
-from tillhouse.functions.numbers import varies
+from tillhouse.functions.numbers import logistic, varies
 from tillhouse.operators.experiments.design import TREATMENT
 from tillhouse.operators.models import NotConvergedError
 from tillhouse.sources.workspace import materialize
@@ -31,10 +31,6 @@ def _log_odds(overrides: Mapping[str, float] | None = None) -> Column:
     return sum(F.col("coefficients")[index] * value for index, value in enumerate(values))
 
 
-def _chance(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-log_odds))
-
-
 def _log_loss() -> Column:
     miss = F.col("log_odds") * (1 - 2 * F.col("converted"))
     return F.greatest(miss, F.lit(0.0)) + F.log1p(F.exp(-F.abs(miss)))
@@ -63,8 +59,8 @@ def conversion_model(exposures: DataFrame, penalty: float = 1.0) -> DataFrame:
         .agg(
             F.count("*").alias("users"),
             F.exp(F.max(treated_coefficient)).alias("treatment_odds_ratio"),
-            F.avg(_chance(_log_odds({"treated": 0.0}))).alias("adjusted_control_rate"),
-            F.avg(_chance(_log_odds({"treated": 1.0}))).alias("adjusted_treatment_rate"),
+            F.avg(logistic(_log_odds({"treated": 0.0}))).alias("adjusted_control_rate"),
+            F.avg(logistic(_log_odds({"treated": 1.0}))).alias("adjusted_treatment_rate"),
             F.avg(_log_loss()).alias("log_loss"),
         )
     )
@@ -87,7 +83,7 @@ def _fit(rows: DataFrame, penalty: float) -> DataFrame:
     fits = materialize(starts.where("both_arms"), "conversion-fit")
     sums, update = _newton_step(penalty)
     for _ in range(_MAX_STEPS):
-        predicted = _scored(rows, fits).withColumn("chance", _chance(F.col("log_odds")))
+        predicted = _scored(rows, fits).withColumn("chance", logistic(F.col("log_odds")))
         totals = predicted.groupBy("experiment_name").agg(*sums).join(fits, "experiment_name")
         fits = materialize(totals.select("experiment_name", *update), "conversion-fit")
         if fits.where(F.exists("step", lambda change: F.abs(change) > _SETTLED_STEP)).isEmpty():

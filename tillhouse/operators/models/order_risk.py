@@ -11,11 +11,11 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import clamp, or_zero
+from tillhouse.functions.numbers import clamp, logistic, or_zero
 from tillhouse.functions.orders import days_late, is_delivered, poor_review_flag
 from tillhouse.operators.keys import join_summary
 from tillhouse.sources.workspace import materialize
@@ -152,9 +152,11 @@ def _predict(orders: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     rows = orders.join(records, "order_id", "left").select(
         "order_id", "training", "label", inputs.alias("inputs")
     )
-    examples = materialize(rows, "features").withColumn("features", array_to_vector("inputs"))
-    model = LogisticRegression(regParam=1e-3, tol=1e-5).fit(examples.where("training"))
-    probability = vector_to_array("probability")[1]
-    return model.transform(examples.where(later)).select(
-        "order_id", "label", probability.alias("probability")
-    )
+    examples = materialize(rows, "features")
+    training = examples.where("training").withColumn("features", array_to_vector("inputs"))
+    model = LogisticRegression(regParam=1e-3, tol=1e-5).fit(training)
+    # Sums depend on task order in their last bits. Rounding keeps that noise out of the scores.
+    intercept, *weights = (round(float(value), 6) for value in (model.intercept, *model.coefficients))
+    log_odds = intercept + sum(F.col("inputs")[n] * weight for n, weight in enumerate(weights))
+    probability = F.round(logistic(log_odds), 8)
+    return examples.where(later).select("order_id", "label", probability.alias("probability"))

@@ -40,12 +40,14 @@ def _current_orders_among(
 
 def _fact_of(orders: DataFrame, silver: ShopTables) -> DataFrame:
     """The fact rows of some stored orders. Other orders' children are dropped before any rollup."""
-    related = {
-        table: silver.frames[table].join(orders, key, "left_semi")
-        for table, key in silver.order_keys(("customers", *ORDER_CHILDREN))
-    }
-    frames, with_repeats = {**related, "shop_orders": orders}, silver.with_repeats - {"shop_orders"}
-    tables = ShopTables(frames, with_repeats, silver.even_keys)
+
+    def related(table: str, key: str) -> DataFrame:
+        wanted = orders.select(key).distinct()
+        return silver.join((table, key), silver.frames[table], wanted, "left_semi")
+
+    children = silver.order_keys(("customers", *ORDER_CHILDREN))
+    frames = {"shop_orders": orders, **{table: related(table, key) for table, key in children}}
+    tables = ShopTables(frames, silver.with_repeats - {"shop_orders"}, silver.even_keys)
     return order_fact(tables.measured(tables.order_keys(["shop_orders"])))
 
 

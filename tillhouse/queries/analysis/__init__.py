@@ -55,7 +55,8 @@ def lateness_review_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities of each state ranked by revenue, with their buyers and delivery quality."""
-    return money_as_double(measures.customer_geography(inputs.fact(spark, data_dir, using=["payments"])))
+    fact = inputs.fact(spark, data_dir, using=["payments"])
+    return money_as_double(measures.customer_geography(fact))
 
 
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,8 @@ def segment_migration(
     spark: SparkSession, data_dir: str, earlier_cutoff: datetime = EARLIER_SCORING
 ) -> DataFrame:
     """How customers have moved between segments since an earlier scoring."""
-    return money_as_double(segments.segment_migration(inputs.fact(spark, data_dir, using=["payments"]), earlier_cutoff))
+    fact = inputs.fact(spark, data_dir, using=["payments"])
+    return money_as_double(segments.segment_migration(fact, earlier_cutoff))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +90,8 @@ def approx_customer_counts(
 
 def approx_order_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tails of order value, freight and delivery time in each customer state."""
-    return sketches.order_percentiles(inputs.fact(spark, data_dir, using=["order_items", "payments"]))
+    fact = inputs.fact(spark, data_dir, using=["order_items", "payments"])
+    return sketches.order_percentiles(fact)
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ def assign_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def experiment_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with its arm, its guardrail values and a synthetic outcome of known lift."""
-    return money_as_double(assignment.order_assignments(inputs.fact(spark, data_dir, using=["order_items", "payments"])))
+    fact = inputs.fact(spark, data_dir, using=["order_items", "payments"])
+    return money_as_double(assignment.order_assignments(fact))
 
 
 def experiment_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -143,7 +144,8 @@ def segment_lift_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cuped_adjusted_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's lift with the noise removed that its customers' earlier spend explains."""
-    cleaned, fact = inputs.exposures(spark, data_dir), inputs.fact(spark, data_dir, using=["payments"])
+    cleaned = inputs.exposures(spark, data_dir)
+    fact = inputs.fact(spark, data_dir, using=["payments"])
     return refinements.cuped_lift(refinements.with_prior_spend(cleaned, fact))
 
 

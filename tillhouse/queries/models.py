@@ -37,7 +37,8 @@ def late_delivery_model(
 ) -> DataFrame:
     """For orders from the cutoff on, the chance at purchase time of missing the promised day."""
     tables = inputs.raw(spark, data_dir, _ITEM_TABLES)
-    return order_risk.late_delivery_risk(inputs.fact(spark, data_dir, using=["order_items", "payments"]), tables, cutoff)
+    fact = inputs.fact(spark, data_dir, using=["order_items", "payments"])
+    return order_risk.late_delivery_risk(fact, tables, cutoff)
 
 
 def poor_review_model(

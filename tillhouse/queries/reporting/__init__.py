@@ -138,4 +138,5 @@ def sliced_measures(
 def revenue_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue and its growth, overall and for each customer state."""
     grains = {"total": (), "state": ("customer_state",)}
-    return money_as_double(measures.revenue_month_over_month(inputs.fact(spark, data_dir, using=["payments"]), grains))
+    fact = inputs.fact(spark, data_dir, using=["payments"])
+    return money_as_double(measures.revenue_month_over_month(fact, grains))

@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Every date in the library is a UTC date, and joins count on Spark splitting their hot keys.
 REQUIRED_SETTINGS = {
+    # Every date in the library is a UTC date.
     "spark.sql.session.timeZone": "UTC",
+    # Joins count on Spark splitting their hot keys, even where that takes another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The same must hold for the last join of a cached result.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 # Tuning for sessions that the library starts itself. Results do not depend on it.

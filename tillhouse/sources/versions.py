@@ -53,7 +53,7 @@ class VersionedTable:
 
 
 class BatchTable:
-    """A stream's output table, to which each batch adds only its own rows.
+    """A stream's output table, to which each batch (numbered from 0) adds only its own rows.
 
     Without `merge` the batches are simply appended. With it, the table is keyed: `merge` reduces
     rows to one per key (the newest, or the sum) and keeps their schema. It is applied on reading,
@@ -76,7 +76,8 @@ class BatchTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
         base = max(self._compacted.versions(before), default=-1)
-        folders = [self._batches.folder(n) for n in self._batches.versions(before) if n > base]
+        end = max(self._batches.versions(), default=-1) + 1 if before is None else before
+        folders = [self._batches.folder(batch_id) for batch_id in range(base + 1, end)]
         if base >= 0:
             folders.append(self._compacted.folder(base))
         if not folders:
