@@ -24,7 +24,6 @@ def spark(tmp_path_factory):
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             ),
             "spark.buffer.pageSize": "2m",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.artifact.isolation.enabled": "false",
         },
     )

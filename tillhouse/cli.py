@@ -113,7 +113,9 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made queries over a folder of raw Parquet tables."""
-    return QUERIES[args.query](spark, args.data)
+    query = QUERIES[args.query]
+    stores_tables = "output_dir" in inspect.signature(query).parameters
+    return query(spark, args.data, **({"output_dir": args.output} if stores_tables else {}))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -175,6 +177,7 @@ def _parser() -> ArgumentParser:
     query = command("query", _query, saved)
     query.add_argument("query", choices=QUERIES, metavar="query", help="one of: %(choices)s")
     query.add_argument("data", help="folder that holds TABLE.parquet for each table")
+    query.add_argument("--output", help="folder for the tables that the query stores, if any")
 
     jobs = command("stream", _stream).add_subparsers(dest="job", required=True)
     for name, (job_type, spec, static_table) in STREAMS.items():

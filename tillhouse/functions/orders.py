@@ -21,6 +21,11 @@ def purchase_month_start() -> Column:
     return F.trunc(purchase_date(), "month")
 
 
+def partition_month_start() -> Column:
+    """The same month from a fact's partition columns, which a stored fact knows without a scan."""
+    return F.make_date("purchase_year", "purchase_month", F.lit(1))
+
+
 def month_label(month_start: Column | str) -> Column:
     """The `YYYY-MM` name of a monthly partition; null for the partition of undated orders."""
     return F.date_format(month_start, "yyyy-MM")

@@ -72,7 +72,7 @@ def partition_progress(orders: DataFrame, recorded: DataFrame) -> DataFrame:
     current = (
         orders.groupBy(purchase_month_start().alias("month"))
         .agg(F.count("*").alias("current_rows"))
-        .dropna(subset="month")
+        .where(F.isnotnull("month"))
         .withColumn("partition_label", month_label("month"))
     )
     status = (

@@ -28,7 +28,7 @@ def assign_variants(
 ) -> DataFrame:
     """Add `assignment_u` and `variant` from the id alone, without a shuffle. Null ids get no row."""
     return (
-        units.dropna(subset=id_column)
+        units.where(F.isnotnull(id_column))
         .withColumn("assignment_u", unit_hash(F.col(id_column), design.seed))
         .withColumn("variant", arm_name(F.col("assignment_u") < design.treatment_share))
     )

@@ -21,6 +21,7 @@ from tillhouse.operators.experiments.design import (
 )
 from tillhouse.operators.experiments.readout import conversion_test, mean_difference, split_test
 from tillhouse.operators.keys import spread
+from tillhouse.sources.workspace import materialize
 
 
 def covariate_balance(
@@ -92,18 +93,19 @@ def sample_size_plan(
     Past control arms give each segment's baseline. Its traffic is averaged over all days on which
     any experiment ran.
     """
-    daily = exposures.groupBy(by, F.to_date("exposed_at").alias("day")).agg(
+    totals = exposures.groupBy(by, F.to_date("exposed_at").alias("day")).agg(
         F.count("*").alias("exposures"),
         F.count(in_arm(CONTROL, "converted")).alias("controls"),
         F.sum(in_arm(CONTROL, "converted")).alias("conversions"),
     )
+    daily = materialize(totals, "daily-traffic")
     segments = (
         daily.groupBy(by)
         .agg(
             ratio(F.sum("conversions"), F.sum("controls")).alias("baseline_rate"),
             F.sum("exposures").alias("exposures"),
         )
-        .dropna(subset="baseline_rate")
+        .where(F.isnotnull("baseline_rate"))
         .withColumn("days", daily.agg(F.count_distinct("day")).scalar())
     )
     baseline, exposed, days = F.col("baseline_rate"), F.col("exposures"), F.col("days")

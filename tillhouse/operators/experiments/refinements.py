@@ -138,5 +138,5 @@ def cuped_lift(exposures: DataFrame, covariate: str = "prior_spend") -> DataFram
             difference_error(y).alias("raw_error"),
             F.sqrt(sum(map(adjusted_mean_variance, ARMS))).alias("adjusted_error"),
         )
-        .dropna(subset="raw_error")
+        .where(F.isnotnull("raw_error"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
-from tillhouse.functions.orders import delivery_days, on_time_flag, purchase_date
+from tillhouse.functions.orders import delivery_days, on_time_flag, partition_month_start, purchase_date
 from tillhouse.operators.columns import TRANSFORMED_AT
 from tillhouse.operators.tables import ShopTables
 from tillhouse.sources.schemas import CUSTOMERS, MONEY, ORDER_FACT, ORDERS
@@ -116,5 +116,5 @@ def reporting_fact(fact: DataFrame) -> DataFrame:
 
 def purchased_between(start: date, end: date) -> Column:
     """Fact rows bought on these days, both included. A stored fact skips all other partitions."""
-    month = F.make_date("purchase_year", "purchase_month", F.lit(1))
-    return month.between(start.replace(day=1), end) & purchase_date().between(start, end)
+    in_those_months = partition_month_start().between(start.replace(day=1), end)
+    return in_those_months & purchase_date().between(start, end)

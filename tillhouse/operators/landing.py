@@ -55,7 +55,7 @@ def parse_files(files: DataFrame, spec: TableSpec) -> DataFrame:
     indexes = [F.array_position("header", name).cast("int") - 1 for name in spec.columns]
     split_files = _split_files(files.where(F.col("source_name") == spec.name))
     records = _explode_records(split_files.withColumn("indexes", F.array(*indexes)))
-    text = records.dropna(subset="record").select(
+    text = records.where(F.isnotnull("record")).select(
         "file_id",
         "landed_at",
         *[_field_at(F.col("indexes")[n]).alias(name) for n, name in enumerate(spec.columns)],

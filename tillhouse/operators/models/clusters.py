@@ -21,7 +21,7 @@ def _features() -> list[Column]:
 
 def customer_clusters(metrics: DataFrame, clusters: int = 5, seed: int = 1) -> DataFrame:
     """Add a `cluster` to the `customer_metrics` that have a recency, numbered by rising spend."""
-    customers, features = metrics.dropna(subset="recency_days"), _features()
+    customers, features = metrics.where(F.isnotnull("recency_days")), _features()
     summary = customers.agg(
         F.count("*").alias("customers"),
         F.array(*map(F.avg, features)).alias("means"),

@@ -52,7 +52,7 @@ def delay_attribution(fact: DataFrame, items: DataFrame, penalty: float = 10.0)
 
 def _seller_state_cells(fact: DataFrame, items: DataFrame) -> DataFrame:
     """Observations and their total days per seller and state. The struct lets a null state join."""
-    shipments = items.select("order_id", "seller_id").dropna().distinct()
+    shipments = items.where(F.isnotnull("seller_id")).select("order_id", "seller_id").distinct()
     return (
         fact.where(is_delivered() & F.col("delivery_days").isNotNull())
         .groupBy("order_id", "customer_state")

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import clamp, logistic, or_zero
 from tillhouse.functions.orders import days_late, is_delivered, poor_review_flag
 from tillhouse.operators.keys import join_summary
+from tillhouse.session import run_concurrently
 from tillhouse.sources.workspace import materialize
 
 _FACTORS = ("customer_state", "seller_id", "seller_state", "category")
 _FOLDS = 5
 
-# A track record is pulled toward the average as if it had this many average orders as well.
-_PRIOR_ORDERS = 10
+# A track record is pulled toward the average as if it had this many average order lines as well.
+_PRIOR_LINES = 10
 
 
 def _log_size(value: Column | str) -> Column:
@@ -48,7 +49,7 @@ def late_delivery_risk(
         inputs=[_log_size(promised), promised.isNull(), *_basket()],
         signals=[duration, F.when(promised.isNotNull(), duration - _log_size(promised))],
     )
-    scored = _predict(orders, tables).dropna(subset="label")
+    scored = _predict(orders, tables).where(F.isnotnull("label"))
     return scored.toDF("order_id", "late", "late_probability")
 
 
@@ -92,20 +93,18 @@ def _examples(
     return materialize(orders.where((F.col("fact_rows") == 1) & F.col("eligible")), "examples")
 
 
-def _levels(orders: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each order's distinct `level` of every `factor`."""
-    categories = tables["products"].groupBy("product_id").agg(
-        F.min("product_category_name").alias("category")
-    )
-    origins = tables["sellers"].groupBy("seller_id").agg(F.min("seller_state").alias("seller_state"))
-    lines = join_summary(tables["order_items"], categories, ["product_id"])
-    lines = join_summary(lines, origins, ["seller_id"])
-    of_lines = lines.unpivot("order_id", list(_FACTORS[1:]), "factor", "level").distinct()
-    return of_lines.union(orders.unpivot("order_id", _FACTORS[0], "factor", "level")).dropna()
+def _lines(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The distinct sellers and categories of each order, with the seller's state."""
+    products, sellers = tables["products"].groupBy("product_id"), tables["sellers"].groupBy("seller_id")
+    categories = products.agg(F.min("product_category_name").alias("category"))
+    origins = sellers.agg(F.min("seller_state").alias("seller_state"))
+    items = join_summary(tables["order_items"], categories, ["product_id"])
+    lines = items.select("order_id", "seller_id", "category").distinct()
+    return join_summary(lines, origins, ["seller_id"])
 
 
 def _track_records(orders: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per order, factor and signal: how far its levels' training orders were from the average.
+    """Per order, factor and signal: how far training orders of the same kind were from the average.
 
     A training order sees only the other folds. It would otherwise find its own outcome in the
     record, and the model would trust small sellers' records far too much.
@@ -114,29 +113,27 @@ def _track_records(orders: DataFrame, tables: Mapping[str, DataFrame]) -> DataFr
     means = orders.agg(*map(F.avg, signals)).first()
     fold = F.when(F.col("training"), F.pmod(F.hash("order_id"), F.lit(_FOLDS))).otherwise(_FOLDS)
     centred = [(F.col(name) - F.lit(mean)).alias(name) for name, mean in zip(signals, means)]
-    members = materialize(
-        _levels(orders, tables).join(
-            orders.select("order_id", "training", fold.alias("fold"), *centred), "order_id"
-        ),
-        "levels",
-    )
-    cell = ["factor", "level", "fold"]
-    other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(_FOLDS)), F.col("fold"))
-    records = (
-        members.where("training")
-        .groupBy(*cell)
-        .agg(F.count("*").alias("orders"), *[F.sum(name).alias(name) for name in signals])
-        .withColumn("fold", F.explode(other_folds))
-        .groupBy(*cell)
-        .agg(*[(F.sum(name) / (F.sum("orders") + _PRIOR_ORDERS)).alias(name) for name in signals])
-    )
-    averages = [
-        F.avg(F.when(F.col("factor") == factor, or_zero(name))).alias(f"{factor}_{name}")
-        for factor in _FACTORS
-        for name in signals
-    ]
-    recorded = join_summary(members.select("order_id", *cell), records, cell)
-    return recorded.groupBy("order_id").agg(*averages)
+    outcomes = orders.select("order_id", "customer_state", "training", fold.alias("fold"), *centred)
+    lines = materialize(outcomes.join(_lines(tables), "order_id"), "order-lines")
+
+    def record_of(factor: str) -> DataFrame:
+        other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(_FOLDS)), F.col("fold"))
+        weight = F.sum("lines") + _PRIOR_LINES
+        return materialize(
+            lines.where("training")
+            .groupBy(factor, "fold")
+            .agg(F.count("*").alias("lines"), *[F.sum(name).alias(name) for name in signals])
+            .withColumn("fold", F.explode(other_folds))
+            .groupBy(factor, "fold")
+            .agg(*[(F.sum(name) / weight).alias(f"{factor}_{name}") for name in signals]),
+            "track-record",
+        )
+
+    known = lines
+    for factor, record in zip(_FACTORS, run_concurrently(orders.sparkSession, record_of, _FACTORS)):
+        known = known.join(record, [factor, "fold"], "left")
+    added = known.drop(*lines.columns).columns
+    return known.groupBy("order_id").agg(*[F.avg(or_zero(name)).alias(name) for name in added])
 
 
 def _predict(orders: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -123,25 +123,31 @@ def status_report(orders: DataFrame, allowed: Sequence[str] = ORDER_STATUSES) ->
 def orphan_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Foreign key values that no parent row has, with the number of distinct rows that use them.
 
-    All relationships share one aggregation and one anti join, keyed by column name and value.
+    Children and parents of all relationships meet in one aggregation by column name and value, so a
+    hot value is reduced within each task and no join is needed.
     """
-    uses, parents = [], {}
+    uses, parents = {}, {}
     for table, rows in tables.items():
         links = {key: parent for key, parent in SOURCES[table].parents.items() if parent in tables}
         if links:
             child = drop_repeats(rows).withColumn("child_table", F.lit(table))
-            uses.append(child.unpivot("child_table", list(links), "column_name", "missing_value"))
+            uses[table] = child.unpivot("child_table", list(links), "column_name", "missing_value")
             parents.update(links)
-    known = union_all(
+    known = [
         tables[parent].select(F.lit(key).alias("column_name"), F.col(key).alias("missing_value"))
         for key, parent in parents.items()
+    ]
+    rows_per_child = F.map_from_arrays(
+        F.lit(list(uses)), F.array(*[F.count_if(F.col("child_table") == table) for table in uses])
     )
     return (
-        union_all(uses)
-        .dropna(subset="missing_value")
-        .groupBy("child_table", "column_name", "missing_value")
-        .agg(F.count("*").alias("child_rows"))
-        .join(known.distinct(), ["column_name", "missing_value"], "left_anti")
+        union_all([*uses.values(), *known])
+        .where(F.isnotnull("missing_value"))
+        .groupBy("column_name", "missing_value")
+        .agg(rows_per_child.alias("uses"), F.bool_or(F.isnull("child_table")).alias("has_parent"))
+        .where(~F.col("has_parent"))
+        .select("column_name", "missing_value", F.explode("uses").alias("child_table", "child_rows"))
+        .where(F.col("child_rows") > 0)
         .select("child_table", "column_name", "missing_value", "child_rows")
     )
 

@@ -54,7 +54,7 @@ def customer_metrics(fact: DataFrame) -> DataFrame:
         "buyers",
     )
     newest = buyers.agg(F.max("last_purchase")).first()[0]
-    return buyers.dropna(subset="customer_unique_id").select(
+    return buyers.where(F.isnotnull("customer_unique_id")).select(
         "customer_unique_id",
         F.datediff(F.lit(newest), "last_purchase").alias("recency_days"),
         "frequency",
@@ -151,7 +151,7 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
     """
     active = (
         fact.where(is_delivered())
-        .dropna(subset=["customer_unique_id", "order_purchase_timestamp"])
+        .where(F.isnotnull("customer_unique_id") & F.isnotnull("order_purchase_timestamp"))
         .groupBy("customer_unique_id", purchase_month_start().alias("month_start"))
         .agg(F.sum("payment_value").alias("revenue"))
         .withColumn("cohort", F.min("month_start").over(Window.partitionBy("customer_unique_id")))

@@ -82,7 +82,7 @@ def seller_fulfillment(tables: ShopTables) -> DataFrame:
     """
     deadlines = (
         tables.raw_by("order_items", "order_id")
-        .dropna(subset="seller_id")
+        .where(F.isnotnull("seller_id"))
         .groupBy("seller_id", "order_id")
         .agg(F.min("shipping_limit_date").alias("deadline"))
     )

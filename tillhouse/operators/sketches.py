@@ -29,7 +29,7 @@ def customer_sketches(fact: DataFrame, precision: int = 14) -> DataFrame:
     # The sketch would skip an empty text, so it is given a hash of the id.
     sketch = F.hll_sketch_agg(F.xxhash64("customer_unique_id"), precision)
     return (
-        fact.dropna(subset="customer_unique_id")
+        fact.where(F.isnotnull("customer_unique_id"))
         .groupBy(purchase_month_start().alias("month_start"), "customer_state")
         .agg(F.count("*").alias("fact_rows"), sketch.alias("sketch"))
     )
@@ -53,7 +53,7 @@ def order_percentiles(
     return (
         fact.where(is_delivered())
         .unpivot(list(by), measures, "measure", "value")
-        .dropna(subset="value")
+        .where(F.isnotnull("value"))
         .groupBy(*by, "measure")
         .agg(
             F.count("*").alias("value_count"),

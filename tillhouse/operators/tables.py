@@ -2,7 +2,7 @@
 
 There are two ways to deduplicate, roll up and join by a key. Pre-aggregating before every step is
 safe with any data, but shuffles a table up to four times. Partitioning by the key once and doing
-all steps in place takes less than half the work, but would hand a hot key to a single task. So the
+all steps in place takes about half the work, but would hand a hot key to a single task. So the
 first way is the default, and the second is used only for keys that were measured to be even.
 """
 

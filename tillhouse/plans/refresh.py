@@ -101,7 +101,7 @@ class WeeklyRefresh:
         figures = [report.select(F.col("report_status").alias("gate_status"))]
         if self.is_finished("build"):
             marts = lake.read_all(GOLD, (DAILY_MART, SELLER_MART, CUSTOMER_MART))
-            dated = marts[DAILY_MART].dropna(subset="order_date")
+            dated = marts[DAILY_MART].where(F.isnotnull("order_date"))
             figures += [
                 recorded_partitions(spark, lake.state_path).agg(F.count("*").alias("partitions")),
                 dated.agg(*[or_zero(F.sum(name)).alias(name) for name in ("orders", "revenue")]),

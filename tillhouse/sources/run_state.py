@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.orders import month_label, purchase_month_start
+from tillhouse.functions.orders import month_label, partition_month_start, purchase_month_start
 from tillhouse.sources import filesystem
 from tillhouse.sources.documents import read_documents, write_document
 
@@ -15,8 +15,9 @@ STATE_SCHEMA = "last_successful_run timestamp, processed_partitions array<string
 
 
 def record_success(orders: DataFrame, path: str) -> None:
-    """Replace the state with the purchase months of `orders`. Undated orders have no label."""
-    months = orders.select(purchase_month_start().alias("month")).distinct().dropna()
+    """Replace the state with the months of some orders or a fact. Undated rows have no label."""
+    month = partition_month_start() if "purchase_month" in orders.columns else purchase_month_start()
+    months = orders.select(month.alias("month")).distinct().dropna()
     labels = months.agg(F.sort_array(F.collect_list(month_label("month")))).first()[0]
     state = {"last_successful_run": datetime.now(UTC).isoformat(), "processed_partitions": labels}
     write_document(orders.sparkSession, path, state)

@@ -28,7 +28,7 @@ class QualityMonitor(StreamJob):
         super().__init__(spark, folder)
         self.horizon = horizon
         self.known_customers = (
-            customers.dropna(subset="customer_unique_id")
+            customers.where(F.isnotnull("customer_unique_id"))
             .select("customer_id", F.lit(True).alias("known_customer"))
             .distinct()
         )

@@ -147,7 +147,7 @@ class OverdueOrders(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         updates = self.updates.write(batch, batch_id)
         times = updates.select("clock")
-        still_open = updates.dropna(subset="open").select("order_id", "open.*")
+        still_open = updates.where(F.isnotnull("open")).select("order_id", "open.*")
         if batch_id:
             times = times.union(self.clock.read(before=batch_id))
             earlier = self.open_orders.read(before=batch_id).drop("days_overdue")
@@ -158,4 +158,4 @@ class OverdueOrders(StreamJob):
         self.open_orders.write(still_open.withColumn("days_overdue", days_overdue), batch_id)
 
     def result(self) -> DataFrame:
-        return self.open_orders.read().dropna(subset="days_overdue")
+        return self.open_orders.read().where(F.isnotnull("days_overdue"))
