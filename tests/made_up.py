@@ -168,7 +168,9 @@ def unruly_shop(seed: int = 0, orders: int = 150) -> dict[str, list[dict]]:
     def some_change(position: int) -> dict:
         kind = chance.choice(["insert", "update", "update", "update", "delete", "DELETE"])
         logged = {"change_id": 7 * position, "change_type": kind, "order_id": some_id("o", orders)}
-        return some_row(ORDER_CHANGES, **logged, **feed_times("changed_at", "arrived_at"))
+        on_its_way = {"order_status": "shipped", "order_delivered_customer_date": None}
+        fixed = logged | feed_times("changed_at", "arrived_at") | chance.choice([{}, {}, on_its_way])
+        return some_row(ORDER_CHANGES, **fixed)
 
     def some_exposure(position: int) -> dict:
         name = chance.choice(["big"] * 6 + ["", "one arm", "flat", "no sales"])

@@ -86,7 +86,8 @@ def test_normal_tails_agree_with_the_standard_library(spark):
     scores = [step / 50 for step in range(-350, 351)]
     tails = evaluate(spark, inference.upper_p_value, "z double", scores)
     assert tails == pytest.approx([math.erfc(z / math.sqrt(2)) / 2 for z in scores], rel=1e-10, abs=0)
-    assert evaluate(spark, inference.two_sided_p_value, "z double", [0.0, 7.2, 1e200, None]) == [1, 0, 0, None]
+    extremes = evaluate(spark, inference.two_sided_p_value, "z double", [0.0, 7.2, 1e200, None])
+    assert extremes == [1, 0, 0, None]
 
 
 def compare_rates(spark, *counts):

@@ -52,6 +52,10 @@ def document(path):
     return json.loads(Path(path).read_text())
 
 
+def stop(*arguments):
+    raise OSError("stopped")
+
+
 def assert_gold_is_built_from(lake, rows, folder):
     tables = write_tables(folder, rows)
     for name in GOLD_TABLES:
@@ -97,9 +101,6 @@ def test_a_failed_gate_keeps_gold_and_state(spark, exports, bad_exports, lake):
 
 
 def test_a_build_that_stopped_in_gold_restarts_from_silver(spark, exports, lake, tmp_path, monkeypatch):
-    def stop(fact):
-        raise OSError("stopped")
-
     with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
         patched.setattr(lakehouse, "customer_rfm", stop)
         lakehouse.build_lakehouse(spark, exports, lake.root)
@@ -136,6 +137,15 @@ def test_a_growing_feed_keeps_gold_equal_to_a_full_build(spark, exports, lake, t
     assert document(lake.state_path)["processed_partitions"] == ["2024-02", "2024-03", "2024-05"]
 
 
+def test_changes_that_were_only_partly_applied_are_not_recorded(spark, exports, lake, monkeypatch):
+    lakehouse.build_lakehouse(spark, exports, lake.root)
+    recorded = document(lake.state_path)
+    monkeypatch.setattr(incremental, "customer_rfm", stop)
+    with pytest.raises(OSError, match="stopped"):
+        incremental.apply_change_feed(lake, frame(spark, ORDER_CHANGES, [change(1, order("new"))]))
+    assert document(lake.state_path) == recorded
+
+
 def stored_fact(spark, lake, orders):
     rows = [{"order_id": f"order-{n}", "payment_value": 100, "purchase_year": 2024} for n in range(orders)]
     lake.replace_fact(frame(spark, ORDER_FACT, rows))

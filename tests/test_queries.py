@@ -1,5 +1,7 @@
 """Every query against the independent SQL statement that lies beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_same_records, records, sql_records
@@ -20,14 +22,28 @@ ESTIMATED = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dirs, request):
+    """The rows for each selected test, computed a few at a time since one alone leaves cores idle."""
+
+    def run(name, data):
+        return records(QUERIES[name](spark.newSession(), data_dirs[data]))
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("data", ["sf0.01", "unruly", "empty"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - ESTIMATED))
-def test_query_equals_its_statement(spark, data_dirs, name, data):
-    actual = records(QUERIES[name](spark, data_dirs[data]))
+def test_query_equals_its_statement(results, data_dirs, name, data):
+    actual = results[name, data].result()
     assert_same_records(actual, sql_records(data_dirs[data], load_sql(name)))
     assert actual or data == "empty"
 
 
+@pytest.mark.parametrize("data", ["empty"])
 @pytest.mark.parametrize("name", sorted(ESTIMATED))
-def test_nothing_is_estimated_from_empty_tables(spark, data_dirs, name):
-    assert records(QUERIES[name](spark, data_dirs["empty"])) == []
+def test_nothing_is_estimated_without_rows(results, name, data):
+    assert results[name, data].result() == []

@@ -11,8 +11,6 @@ from tillhouse.operators.keys import greatest_per_key, join_summary
 from tillhouse.operators.tables import ShopTables
 from tillhouse.sources.schemas import ORDERS, REVIEWS
 
-_ORDER_ID = ("shop_orders", "order_id")
-
 # Among versions of one review, the greatest in these columns wins.
 REVIEW_PRECEDENCE = (
     "review_answer_timestamp",
@@ -37,9 +35,11 @@ def merge_changes(tables: ShopTables, changes: DataFrame) -> DataFrame:
 
     Merging a feed again changes nothing, and neither do redelivered changes.
     """
-    orders = tables.by(*_ORDER_ID).select(*ORDERS.columns)
-    untouched = tables.join(_ORDER_ID, orders, changes.select("order_id").distinct(), "left_anti")
-    return untouched.unionByName(latest_changes(changes).where(~is_delete()).select(*ORDERS.columns))
+    orders = tables.by("shop_orders", "order_id").select(*ORDERS.columns)
+    changed_ids = changes.select("order_id").distinct()
+    untouched = tables.join(orders, changed_ids, "order_id", "left_anti", rows_from=["shop_orders"])
+    replacements = latest_changes(changes).where(~is_delete()).select(*ORDERS.columns)
+    return untouched.unionByName(replacements)
 
 
 def with_changes_merged(tables: ShopTables) -> ShopTables:
@@ -96,8 +96,8 @@ def stale_partitions(tables: ShopTables, changes: DataFrame) -> DataFrame:
     latest = latest_changes(changes).select(
         "order_id", "change_id", F.when(~is_delete(), order).alias("fed")
     )
-    stored = tables.by(*_ORDER_ID).select("order_id", order.alias("kept"))
-    pairs = tables.join(_ORDER_ID, stored, latest)
+    stored = tables.by("shop_orders", "order_id").select("order_id", order.alias("kept"))
+    pairs = tables.join(stored, latest, "order_id", "left", rows_from=["shop_orders"])
     changed = F.col("change_id").isNotNull()
     restated = changed & F.col("kept").eqNullSafe(F.col("fed"))
     before = (

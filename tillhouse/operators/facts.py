@@ -70,13 +70,13 @@ def _enriched_orders(tables: ShopTables) -> DataFrame:
     """
     orders = tables.by("shop_orders", "customer_id").select(*ORDERS.columns)
     customers = tables.by("customers", "customer_id").select(*CUSTOMERS.columns)
-    enriched = tables.join(("shop_orders", "customer_id"), orders, customers)
+    enriched = tables.join(orders, customers, "customer_id", "left", rows_from=["shop_orders"])
     for rollup in (
         item_rollup(tables.by("order_items", "order_id")),
         payment_rollup(tables.by("payments", "order_id")),
         review_rollup(tables.by("reviews", "order_id")),
     ):
-        enriched = tables.join(("shop_orders", "order_id"), enriched, rollup)
+        enriched = tables.join(enriched, rollup, "order_id", "left", rows_from=["shop_orders"])
     return enriched.withColumns(
         {
             "purchase_year": F.year(purchase_date()),

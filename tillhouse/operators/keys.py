@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_partitions
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
@@ -52,5 +54,5 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes tasks by bytes, and would leave most of the cluster idle.
     """
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)

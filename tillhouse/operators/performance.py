@@ -54,7 +54,7 @@ def _delivered_sales(tables: ShopTables, by: list[str]) -> DataFrame:
             F.count_if(on_time_flag() == 0).alias("late_deliveries"),
         )
     )
-    sales = tables.join_lines(lines, delivered)
+    sales = tables.join(lines, delivered, "order_id", "inner", rows_from=["order_items"])
     return sales.withColumn("revenue", F.col("price") * F.col("order_rows"))
 
 
@@ -65,10 +65,11 @@ def monthly_performance(tables: ShopTables, by: str) -> DataFrame:
     previous calendar month, and is null if the group sold nothing then.
     """
     scores = review_rollup(tables.by("reviews", "order_id"))
-    sales = tables.join(("order_items", "order_id"), _delivered_sales(tables, [by]), scores)
+    sales = _delivered_sales(tables, [by])
+    scored = tables.join(sales, scores, "order_id", "left", rows_from=["order_items"])
     order_rows = F.col("order_rows")
     scored_rows = F.sum(F.when(F.col("review_score").isNotNull(), order_rows))
-    monthly = sales.groupBy(by, "month_start").agg(
+    monthly = scored.groupBy(by, "month_start").agg(
         F.sum(order_rows).alias("orders"),
         F.sum("revenue").alias("item_revenue"),
         ratio(F.sum("late_deliveries"), F.sum("deliveries")).alias("late_rate"),

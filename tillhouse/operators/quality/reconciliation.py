@@ -56,7 +56,7 @@ def revenue_reconciliation(tables: ShopTables, fact: DataFrame, seller_mart: Dat
         measures += amounts
         ledger.append(
             _weighted_totals(
-                tables.join((table, "order_id"), lines, known),
+                tables.join(lines, known, "order_id", "left", rows_from=[table]),
                 list(amounts),
                 raw_total=F.col("copies"),
                 silver_total=whole,

@@ -31,7 +31,7 @@ def seller_performance(tables: ShopTables) -> DataFrame:
     """
     sales = seller_order_rollup(tables.by("order_items", "order_id"))
     scores = review_rollup(tables.by("reviews", "order_id"))
-    scored = tables.join(("order_items", "order_id"), sales, scores)
+    scored = tables.join(sales, scores, "order_id", "left", rows_from=["order_items"])
     figures = {
         "orders": F.count("order_id"),
         "item_revenue": F.sum("item_revenue"),
@@ -86,9 +86,10 @@ def seller_fulfillment(tables: ShopTables) -> DataFrame:
         .groupBy("seller_id", "order_id")
         .agg(F.min("shipping_limit_date").alias("deadline"))
     )
+    orders = tables.by("shop_orders", "order_id")
     late_handover = F.col("order_delivered_carrier_date") > F.col("deadline")
     by_duration = (
-        tables.join_lines(deadlines, tables.by("shop_orders", "order_id"))
+        tables.join(deadlines, orders, "order_id", "inner", rows_from=["order_items", "shop_orders"])
         .groupBy("seller_id", delivery_days().alias("days"))
         .agg(
             F.count("*").alias("weight"),

@@ -8,6 +8,7 @@ first way is the default, and the second is used only for keys that were measure
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 
@@ -16,16 +17,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import drop_repeats, union_all
 from tillhouse.operators.keys import join_summary
+from tillhouse.session import shuffle_partitions
 
 # A table's name and one of its columns.
 TableKey = tuple[str, str]
 
-ORDER_JOIN_COLUMNS = ("order_id", "customer_id")
-
 _BUCKETS = 256
-# A key is hot above one task's share of the rows, but at most 1/32 of them and at least 500.
+
+# A value is hot if it has more rows than one task's share. The share is reckoned for at least
+# `_FEWEST_TASKS`, and up to `_HARMLESS_ROWS` rows never count as hot.
 _FEWEST_TASKS = 32
-_FEWEST_HOT_ROWS = 500
+_HARMLESS_ROWS = 500
 
 
 @dataclass(frozen=True)
@@ -56,53 +58,51 @@ class ShopTables:
         return self._distinct(table, self.raw_by(table, key))
 
     def join(
-        self, origin: TableKey, rows: DataFrame, summary: DataFrame, how: str = "left"
+        self, left: DataFrame, right: DataFrame, key: str, how: str, *, rows_from: Iterable[str]
     ) -> DataFrame:
-        """Join `summary` to `rows`, on a key that those rows have from the table `origin` names."""
-        key = origin[1]
-        if origin in self.even_keys:
-            return rows.join(summary, key, how)
-        return join_summary(rows, summary, [key], how)
-
-    def join_lines(self, lines: DataFrame, orders: DataFrame) -> DataFrame:
-        """The inner join of rows from the items with rows from the orders; either may be hot."""
-        if {("order_items", "order_id"), ("shop_orders", "order_id")} <= self.even_keys:
-            return lines.join(orders, "order_id")
-        return join_summary(lines, orders, ["order_id"], "inner")
+        """Join in place if `key` is even in the tables that give it several rows, else splittably."""
+        if all((table, key) in self.even_keys for table in rows_from):
+            return left.join(right, key, how)
+        return join_summary(left, right, [key], how)
 
     def replacing(self, **frames: DataFrame) -> ShopTables:
-        """Swap tables for filtered or widened ones, whose keys are no hotter than before."""
+        """Add tables, or swap some for versions whose keys are no hotter than before."""
         return replace(self, frames={**self.frames, **frames})
 
-    def order_keys(self, tables: Iterable[str] | None = None) -> list[TableKey]:
-        """The columns through which the tables, or all of them, are joined to the orders."""
+    def join_keys(self, tables: Iterable[str] | None = None) -> list[TableKey]:
+        """The columns on which the given tables, or all of them, meet the orders and customers."""
+        columns = ("order_id", "customer_id") if "customers" in self.frames else ("order_id",)
         return [
             (table, column)
             for table in (self.frames if tables is None else tables)
-            for column in ORDER_JOIN_COLUMNS
+            for column in columns
             if column in self.frames[table].columns
         ]
 
     def measured(self, keys: Iterable[TableKey] | None = None) -> ShopTables:
-        """Find out which keys are even, by default among `order_keys`, in one scan of just those.
+        """Find out which keys are even, by default among `join_keys`, in one scan of just those.
 
         Rows are counted into a fixed number of hash buckets within each task, so next to nothing is
         shuffled. A hot value, null included, shows as a bucket that stands above the average.
         """
-        keys = self.order_keys() if keys is None else list(keys)
-
-        def bucket_sizes(index: int, table: str, key: str) -> DataFrame:
-            bucket = F.pmod(F.hash(key), F.lit(_BUCKETS))
-            return self.frames[table].select(F.lit(index).alias("key"), bucket.alias("bucket"))
-
-        buckets = union_all(bucket_sizes(index, *key) for index, key in enumerate(keys))
-        sizes = [[0] for _ in keys]
+        keys = self.join_keys() if keys is None else list(keys)
+
+        def buckets_of(table: str) -> DataFrame:
+            buckets = [
+                F.struct(F.lit(index).alias("key"), F.pmod(F.hash(column), _BUCKETS).alias("bucket"))
+                for index, (owner, column) in enumerate(keys)
+                if owner == table
+            ]
+            return self.frames[table].select(F.inline(F.array(*buckets)))
+
+        buckets = union_all(map(buckets_of, dict(keys)))
+        sizes = defaultdict(list)
         for index, _, rows in buckets.groupBy("key", "bucket").count().collect():
-            sizes[index].append(rows)
-        tasks = max(int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions")), _FEWEST_TASKS)
-        even = {
+            sizes[keys[index]].append(rows)
+        tasks = max(shuffle_partitions(buckets.sparkSession), _FEWEST_TASKS)
+        hot = {
             key
-            for key, counts in zip(keys, sizes)
-            if max(counts) - sum(counts) / _BUCKETS <= max(sum(counts) / tasks, _FEWEST_HOT_ROWS)
+            for key, counts in sizes.items()
+            if max(counts) - sum(counts) / _BUCKETS > max(sum(counts) / tasks, _HARMLESS_ROWS)
         }
-        return replace(self, even_keys=self.even_keys.difference(keys) | even)
+        return replace(self, even_keys=self.even_keys.union(keys) - hot)

@@ -43,12 +43,12 @@ def _fact_of(orders: DataFrame, silver: ShopTables) -> DataFrame:
 
     def related(table: str, key: str) -> DataFrame:
         wanted = orders.select(key).distinct()
-        return silver.join((table, key), silver.frames[table], wanted, "left_semi")
+        return silver.join(silver.frames[table], wanted, key, "left_semi", rows_from=[table])
 
-    children = silver.order_keys(("customers", *ORDER_CHILDREN))
+    children = silver.join_keys(("customers", *ORDER_CHILDREN))
     frames = {"shop_orders": orders, **{table: related(table, key) for table, key in children}}
     tables = ShopTables(frames, silver.with_repeats - {"shop_orders"}, silver.even_keys)
-    return order_fact(tables.measured(tables.order_keys(["shop_orders"])))
+    return order_fact(tables.measured(tables.join_keys(["shop_orders"])))
 
 
 def restate_daily_kpis(
@@ -107,5 +107,4 @@ def _rewrite_months(lake: Lake, silver: ShopTables, changes: DataFrame) -> DataF
     emptied = affected.subtract(orders.select(purchase_month_start()).distinct())
     values = emptied.select(F.year("month_start"), F.month("month_start")).collect()
     empty_partitions(lake.spark, path, FACT_PARTITIONS, values)
-    record_success(lake.read_fact(), lake.state_path)
     return affected

@@ -60,7 +60,7 @@ def fact_partition_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the fact, rewrite just the months that the feed touches, and total every partition."""
-    lake, silver = inputs.output_lake(spark, output_dir), inputs.silver(spark, data_dir)
+    lake, silver = inputs.output_lake(spark, output_dir), inputs.fact_sources(spark, data_dir)
     lake.replace_fact(order_fact(silver))
     months = incremental.refresh_fact_partitions(lake, silver, inputs.change_feed(spark, data_dir))
     totals = partition_totals(lake.read_fact())
@@ -74,7 +74,7 @@ def daily_kpis_incremental(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the daily mart, restate just the days that the feed touches, and return all days."""
-    lake, silver = inputs.output_lake(spark, output_dir), inputs.silver(spark, data_dir)
+    lake, silver = inputs.output_lake(spark, output_dir), inputs.fact_sources(spark, data_dir)
     lake.replace(GOLD, DAILY_MART, daily_sales_kpis(order_fact(silver)))
     feed = inputs.change_feed(spark, data_dir)
     days = incremental.restate_daily_kpis(lake, silver, feed, silver.frames[ORDERS.name])

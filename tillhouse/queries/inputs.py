@@ -27,7 +27,7 @@ def distinct(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> ShopT
     return ShopTables.deduplicated(raw(spark, data_dir, tables))
 
 
-def silver(spark: SparkSession, data_dir: str, tables: Iterable[str] = FACT_SOURCES) -> ShopTables:
+def silver(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> ShopTables:
     """The tables without exact repeats, measured for joining them to the orders."""
     return distinct(spark, data_dir, tables).measured()
 
@@ -36,16 +36,22 @@ def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, ORDER_CHANGES)
 
 
-def current(spark: SparkSession, data_dir: str) -> ShopTables:
-    """The fact's sources, with the change feed merged into the orders."""
-    tables = distinct(spark, data_dir, FACT_SOURCES)
-    return with_changes_merged(tables.replacing(order_changes=change_feed(spark, data_dir)).measured())
+def fact_sources(
+    spark: SparkSession, data_dir: str, using: Iterable[str] = ORDER_CHILDREN, current: bool = False
+) -> ShopTables:
+    """The fact's sources as exported, or `current` with the change feed merged into the orders.
+
+    Spark skips a child table whose figures a query does not select. Naming those that the query is
+    `using` spares the others from being measured as well.
+    """
+    feed = {"order_changes": change_feed(spark, data_dir)} if current else {}
+    tables = distinct(spark, data_dir, FACT_SOURCES).replacing(**feed)
+    tables = tables.measured(tables.join_keys(["shop_orders", "customers", *using, *feed]))
+    return with_changes_merged(tables) if current else tables
 
 
 def fact(spark: SparkSession, data_dir: str, using: Iterable[str] = ORDER_CHILDREN) -> DataFrame:
-    """The order fact. A query that names the child tables it is `using` never scans the others."""
-    tables = distinct(spark, data_dir, FACT_SOURCES)
-    return order_fact(tables.measured(tables.order_keys(["shop_orders", "customers", *using])))
+    return order_fact(fact_sources(spark, data_dir, using))
 
 
 def seller_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from tillhouse.sources.parquet import read_table
 from tillhouse.sources.schemas import CONTRACTED_SOURCES, ORDERS, SOURCES
 
 _TRANSACTION_TABLES = ("shop_orders", "order_items", "payments")
+_AMOUNT_TABLES = ("order_items", "payments")
 
 
 def _keyed_tables(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> ShopTables:
@@ -32,7 +33,7 @@ def _keyed_tables(spark: SparkSession, data_dir: str, tables: Sequence[str]) ->
 
 def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the five checks of the publication gate and save them as a JSON report, pass or fail."""
-    silver = inputs.silver(spark, data_dir)
+    silver = inputs.fact_sources(spark, data_dir, using=_AMOUNT_TABLES)
     path = inputs.output_lake(spark, output_dir).report_path
     publish.save_report(gate.evaluate_gate(silver, order_fact(silver)), path)
     return publish.read_report(spark, path)
@@ -41,7 +42,7 @@ def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 def gated_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Offer the exported orders and then the changed ones to gold; report what each run left there."""
     lake = inputs.output_lake(spark, output_dir)
-    offers = [inputs.silver(spark, data_dir), inputs.current(spark, data_dir)]
+    offers = [inputs.fact_sources(spark, data_dir, current=current) for current in (False, True)]
     return union_all([_offer(lake, run, tables) for run, tables in enumerate(offers, start=1)])
 
 
@@ -66,12 +67,13 @@ def _offer(lake: Lake, run: int, silver: ShopTables) -> DataFrame:
 
 def gate_offending_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows of the current orders that count against the gate."""
-    return money_as_double(gate.offending_orders(order_fact(inputs.current(spark, data_dir))))
+    tables = inputs.fact_sources(spark, data_dir, using=_AMOUNT_TABLES, current=True)
+    return money_as_double(gate.offending_orders(order_fact(tables)))
 
 
 def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which purchase months of the current orders would pass the gate on their own."""
-    tables = inputs.current(spark, data_dir)
+    tables = inputs.fact_sources(spark, data_dir, using=_AMOUNT_TABLES, current=True)
     return gate.partition_health(tables, order_fact(tables))
 
 
@@ -84,7 +86,7 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how far payments are from the prices and freight of the same orders."""
-    fact = inputs.fact(spark, data_dir, using=["order_items", "payments"])
+    fact = inputs.fact(spark, data_dir, using=_AMOUNT_TABLES)
     return money_as_double(reconciliation.payment_gaps(fact))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from importlib.resources import files
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ SLICE_GRAINS = {
     "total": (),
 }
 
-EXAMPLE_ANALYSIS = Path(__file__).with_name("category_spend_by_segment.sql")
+EXAMPLE_ANALYSIS = files(__name__) / "category_spend_by_segment.sql"
 
 
 def _publish_to_catalog(
@@ -61,7 +62,7 @@ def latest_partition_check(
 
 
 def adhoc_sql_over_views(
-    spark: SparkSession, data_dir: str, sql_file: Path | str = EXAMPLE_ANALYSIS
+    spark: SparkSession, data_dir: str, sql_file: str | None = None
 ) -> DataFrame:
     """Run an analyst's SQL file over the silver and gold tables, each a view of its own name."""
     silver = inputs.silver(spark, data_dir, SOURCES)
@@ -73,7 +74,7 @@ def adhoc_sql_over_views(
         SELLER_MART: sellers.seller_performance(silver),
         CUSTOMER_MART: segments.customer_rfm(fact),
     }
-    statement = Path(sql_file).read_text(encoding="utf-8")
+    statement = (Path(sql_file) if sql_file else EXAMPLE_ANALYSIS).read_text(encoding="utf-8")
     return money_as_double(serving.run_sql(spark, views, statement))
 
 

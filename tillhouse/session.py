@@ -48,6 +48,10 @@ def build_session(
     return configure(builder.config(map={**PREFERRED_SETTINGS, **(settings or {})}).getOrCreate())
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of one block."""

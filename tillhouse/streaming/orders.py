@@ -49,7 +49,7 @@ class DailyKpis(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, payments: DataFrame):
         super().__init__(spark, folder)
         self.payments = payments
-        self.late_changes = BatchTable(spark, self.path("late_changes"))
+        self.late_changes = BatchTable(spark, self.path("late_changes"), merge=drop_repeats)
         self.states = BatchTable(spark, self.path("order_states"), merge=latest_changes)
         self.days = BatchTable(
             spark, self.path("days"), merge=lambda rows: sum_per_key(rows, ["order_date"])
