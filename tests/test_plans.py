@@ -137,12 +137,18 @@ def test_a_growing_feed_keeps_gold_equal_to_a_full_build(spark, exports, lake, t
     assert document(lake.state_path)["processed_partitions"] == ["2024-02", "2024-03", "2024-05"]
 
 
-def test_changes_that_were_only_partly_applied_are_not_recorded(spark, exports, lake, monkeypatch):
+def test_changes_are_gated_and_recorded_only_once_fully_applied(spark, exports, lake, monkeypatch):
     lakehouse.build_lakehouse(spark, exports, lake.root)
-    recorded = document(lake.state_path)
+    published, recorded = files_under(lake.path(GOLD)), document(lake.state_path)
+    without_customer = frame(spark, ORDER_CHANGES, [change(1, order("new"))])
+    with pytest.raises(QualityGateError, match="missing_customer_rate"):
+        incremental.apply_change_feed(lake, without_customer)
+    assert files_under(lake.path(GOLD)) == published
+
     monkeypatch.setattr(incremental, "customer_rfm", stop)
     with pytest.raises(OSError, match="stopped"):
-        incremental.apply_change_feed(lake, frame(spark, ORDER_CHANGES, [change(1, order("new"))]))
+        incremental.apply_change_feed(lake, without_customer, gated=False)
+    assert lake.read_fact().count() == 12
     assert document(lake.state_path) == recorded
 
 

@@ -89,7 +89,8 @@ def _register(spark: SparkSession, args: Namespace) -> None:
 
 def _apply_changes(spark: SparkSession, args: Namespace) -> None:
     """Bring gold up to date with the order changes since the last build."""
-    incremental.apply_change_feed(Lake(spark, args.lake), spark.read.parquet(args.changes))
+    feed = spark.read.parquet(args.changes)
+    incremental.apply_change_feed(Lake(spark, args.lake), feed, gated=not args.skip_gate)
 
 
 def _experiment(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -161,7 +162,10 @@ def _parser() -> ArgumentParser:
     command("rebuild", _rebuild, lake, report)
     command("compact-build", _compact_build, exports, lake, database)
     command("register", _register, lake, database)
-    command("apply-changes", _apply_changes, lake).add_argument("changes", help="feed, as Parquet")
+
+    apply_changes = command("apply-changes", _apply_changes, lake)
+    apply_changes.add_argument("changes", help="the order change feed, as Parquet")
+    apply_changes.add_argument("--skip-gate", action="store_true", help="publish without the checks")
 
     experiment = command("experiment", _experiment, design)
     experiment.add_argument("fact", help="folder of the gold fact")

@@ -1,12 +1,21 @@
-"""Keep stored tables current between full builds, by recomputing only what a change touches."""
+"""Keep stored tables current between full builds, by recomputing only what a change touches.
+
+The jobs on gold take the whole change feed since silver was loaded. They can be run again with the
+same or a longer feed, which also repairs a run that was stopped.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.orders import purchase_date, purchase_month_start
-from tillhouse.operators.changes import latest_reviews, merge_changes, touched_dates
+from tillhouse.functions.orders import partition_month_start, purchase_date, purchase_month_start
+from tillhouse.operators.changes import (
+    latest_reviews,
+    merge_changes,
+    touched_dates,
+    with_changes_merged,
+)
 from tillhouse.operators.columns import TRANSFORMED_AT, stamp
 from tillhouse.operators.facts import FACT_PARTITIONS, FACT_SOURCES, ORDER_CHILDREN, order_fact
 from tillhouse.operators.keys import flag_listed
@@ -14,6 +23,8 @@ from tillhouse.operators.sales import daily_sales_kpis
 from tillhouse.operators.segments import customer_rfm
 from tillhouse.operators.tables import ShopTables
 from tillhouse.plans.lake import CUSTOMER_MART, DAILY_MART, FACT, GOLD, SILVER, Lake
+from tillhouse.plans.publish import enforce_gate
+from tillhouse.session import cached
 from tillhouse.sources.parquet import empty_partitions, rebalanced, replace_partitions
 from tillhouse.sources.run_state import record_success
 from tillhouse.sources.versions import VersionedTable
@@ -31,80 +42,97 @@ def upsert_reviews(reviews: VersionedTable, load: DataFrame) -> DataFrame:
     return reviews.write(latest_reviews(candidates))
 
 
-def _current_orders_among(
-    silver: ShopTables, changes: DataFrame, period: Column, periods: DataFrame
-) -> DataFrame:
-    current = flag_listed(merge_changes(silver, changes), "due", period, periods)
-    return materialize(current.where("due").drop("due"), "due-orders")
-
-
-def _fact_of(orders: DataFrame, silver: ShopTables) -> DataFrame:
-    """The fact rows of some stored orders. Other orders' children are dropped before any rollup."""
-
-    def related(table: str, key: str) -> DataFrame:
-        wanted = orders.select(key).distinct()
-        return silver.join(silver.frames[table], wanted, key, "left_semi", rows_from=[table])
-
-    children = silver.join_keys(("customers", *ORDER_CHILDREN))
-    frames = {"shop_orders": orders, **{table: related(table, key) for table, key in children}}
-    tables = ShopTables(frames, silver.with_repeats - {"shop_orders"}, silver.even_keys)
-    return order_fact(tables.measured(tables.join_keys(["shop_orders"])))
-
-
 def restate_daily_kpis(
     lake: Lake, silver: ShopTables, changes: DataFrame, published: DataFrame
 ) -> DataFrame:
     """Recompute the days of the gold daily mart that the feed touches. Returns their `order_date`.
 
-    `changes` is the feed since silver was loaded. `published` holds the orders as the stored mart
-    counts them, so that a day which an order has since left is corrected too.
+    `published` holds the orders as the stored mart counts them, so that a day which an order has
+    since left is corrected too.
     """
-    touched = materialize(touched_dates(published, changes), "touched-dates")
-    orders = _current_orders_among(silver, changes, purchase_date(), touched)
-    stored = flag_listed(lake.read(GOLD, DAILY_MART), "touched", F.col("order_date"), touched)
-    kept = stored.where(~F.col("touched")).drop("touched")
-    # The merged mart is complete elsewhere before the folder that it was read from is replaced.
-    merged = materialize(kept.unionByName(daily_sales_kpis(_fact_of(orders, silver))), "daily-mart")
-    lake.replace(GOLD, DAILY_MART, merged)
-    return touched
+    days = materialize(touched_dates(published, changes), "touched-days")
+    orders = _current_orders_in(silver, changes, purchase_date(), days)
+    _replace_days(lake, days, _fact_of(orders, silver))
+    return days
 
 
 def refresh_fact_partitions(lake: Lake, silver: ShopTables, changes: DataFrame) -> DataFrame:
     """Rewrite the months of the gold fact that the feed touches, and leave all other files alone.
 
-    `changes` is the feed since silver was loaded. Returns the `month_start` of the affected months,
-    null for the undated partition. A stopped refresh is repaired by running it again.
+    Returns the `month_start` of those months, null for the undated partition.
     """
-    affected = _rewrite_months(lake, silver, changes)
+    months = materialize(_months_of(touched_dates(lake.read_fact(), changes)), "touched-months")
+    orders = _current_orders_in(silver, changes, purchase_month_start(), months)
+    _replace_months(lake, months, orders, _fact_of(orders, silver))
     record_success(lake.read_fact(), lake.state_path)
-    return affected
+    return months
 
 
-def apply_change_feed(lake: Lake, changes: DataFrame) -> None:
-    """Bring all gold tables up to date with the feed since silver was loaded.
+def apply_change_feed(lake: Lake, changes: DataFrame, gated: bool = True) -> None:
+    """Bring all gold tables up to date with the feed.
 
-    Quintiles depend on every customer, so that mart is rebuilt; the seller mart ignores orders.
-    The gate is not applied: `partition_health` tells which months are fit for reporting.
+    If `gated`, the fact as it would be afterwards has to pass the quality gate before anything is
+    replaced. Quintiles depend on every customer, so that mart is rebuilt whole. The seller mart does
+    not depend on the orders.
     """
-    silver = ShopTables(lake.read_all(SILVER, FACT_SOURCES)).measured()
-    # The days go first, while the stored fact still shows where changed orders used to be.
-    restate_daily_kpis(lake, silver, changes, published=lake.read_fact())
-    _rewrite_months(lake, silver, changes)
+    silver, published = ShopTables(lake.read_all(SILVER, FACT_SOURCES)).measured(), lake.read_fact()
+    days = materialize(touched_dates(published, changes), "touched-days")
+    months = _months_of(days)
+    orders = _current_orders_in(silver, changes, purchase_month_start(), months)
+    with cached(_fact_of(orders, silver)) as rebuilt:
+        if gated:
+            current = with_changes_merged(silver.replacing(order_changes=changes))
+            untouched = _outside(published, partition_month_start(), months)
+            enforce_gate(current, untouched.unionByName(rebuilt), lake.report_path)
+        # The days go first: a rerun finds them from where the stored fact still has the orders.
+        _replace_days(lake, days, _within(rebuilt, purchase_date(), days))
+        _replace_months(lake, months, orders, rebuilt)
     fact = lake.read_fact()
     lake.replace(GOLD, CUSTOMER_MART, customer_rfm(fact))
     record_success(fact, lake.state_path)
 
 
-def _rewrite_months(lake: Lake, silver: ShopTables, changes: DataFrame) -> DataFrame:
-    published, path = lake.read_fact(), lake.path(GOLD, FACT)
-    months = touched_dates(published, changes).select(
-        F.trunc("order_date", "month").alias("month_start")
-    )
-    affected = materialize(months.distinct(), "affected-months")
-    orders = _current_orders_among(silver, changes, purchase_month_start(), affected)
-    rows = rebalanced(_fact_of(orders, silver), FACT_PARTITIONS)
-    replace_partitions(stamp(rows, TRANSFORMED_AT), path, FACT_PARTITIONS)
-    emptied = affected.subtract(orders.select(purchase_month_start()).distinct())
+def _months_of(days: DataFrame) -> DataFrame:
+    return days.select(F.trunc("order_date", "month").alias("month_start")).distinct()
+
+
+def _within(rows: DataFrame, period: Column, periods: DataFrame) -> DataFrame:
+    return flag_listed(rows, "listed", period, periods).where(F.col("listed")).drop("listed")
+
+
+def _outside(rows: DataFrame, period: Column, periods: DataFrame) -> DataFrame:
+    return flag_listed(rows, "listed", period, periods).where(~F.col("listed")).drop("listed")
+
+
+def _current_orders_in(
+    silver: ShopTables, changes: DataFrame, period: Column, periods: DataFrame
+) -> DataFrame:
+    return materialize(_within(merge_changes(silver, changes), period, periods), "touched-orders")
+
+
+def _fact_of(orders: DataFrame, silver: ShopTables) -> DataFrame:
+    """The fact rows of some stored orders. Other orders' children are dropped before any rollup."""
+
+    def related(table: str, key: str) -> DataFrame:
+        wanted = orders.select(key).distinct()
+        return silver.join(silver.frames[table], wanted, key, "left_semi", rows_from=[table])
+
+    children = silver.join_keys(("customers", *ORDER_CHILDREN))
+    frames = {"shop_orders": orders, **{table: related(table, key) for table, key in children}}
+    tables = ShopTables(frames, silver.with_repeats - {"shop_orders"}, silver.even_keys)
+    return order_fact(tables.measured(tables.join_keys(["shop_orders"])))
+
+
+def _replace_days(lake: Lake, days: DataFrame, fact: DataFrame) -> None:
+    kept = _outside(lake.read(GOLD, DAILY_MART), F.col("order_date"), days)
+    # The merged mart is complete elsewhere before the folder that it was read from is replaced.
+    merged = materialize(kept.unionByName(daily_sales_kpis(fact)), "daily-mart")
+    lake.replace(GOLD, DAILY_MART, merged)
+
+
+def _replace_months(lake: Lake, months: DataFrame, orders: DataFrame, fact: DataFrame) -> None:
+    path = lake.path(GOLD, FACT)
+    replace_partitions(stamp(rebalanced(fact, FACT_PARTITIONS), TRANSFORMED_AT), path, FACT_PARTITIONS)
+    emptied = months.subtract(orders.select(purchase_month_start()).distinct())
     values = emptied.select(F.year("month_start"), F.month("month_start")).collect()
     empty_partitions(lake.spark, path, FACT_PARTITIONS, values)
-    return affected

@@ -35,6 +35,13 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     return report.select(F.inline("checks"), F.col("status").alias("report_status"))
 
 
+def enforce_gate(silver: ShopTables, fact: DataFrame, report_path: str) -> None:
+    """Save the gate's report on a fact, and then raise `QualityGateError` if a check failed."""
+    failed_checks = save_report(evaluate_gate(silver, fact), report_path)
+    if failed_checks:
+        raise QualityGateError(failed_checks)
+
+
 def write_gated_fact(
     lake: Lake,
     silver: ShopTables,
@@ -46,10 +53,7 @@ def write_gated_fact(
     Raises `QualityGateError` otherwise, with gold exactly as it was. Returns the fact as stored.
     """
     with cached(order_fact(silver)) as candidate:
-        outcome = evaluate_gate(silver, candidate)
-        failed_checks = save_report(outcome, report_path or lake.report_path)
-        if failed_checks:
-            raise QualityGateError(failed_checks)
+        enforce_gate(silver, candidate, report_path or lake.report_path)
         return lake.replace_fact(candidate, run_time)
 
 
