@@ -23,13 +23,19 @@ from tillhouse.sources.versions import BatchTable, UpsertTable, VersionedTable
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
+@pytest.fixture(params=["128m", "100"], ids=["whole_files", "split_files"])
+def split_size(spark, request):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
+
+
 def load(spark, folder, table, text):
     (folder / f"{table}.csv").write_text(text, encoding="utf-8", newline="")
     return CsvDelivery(str(folder)).load(spark, [table])[table]
 
 
-@pytest.mark.parametrize("breaks", ["", "\r\n"], ids=["single_line", "multiline"])
-def test_every_value_survives_csv(spark, tmp_path, breaks):
+@pytest.mark.parametrize("breaks", ["", "\r", "\r\n"], ids=["no_breaks", "bare_returns", "all_breaks"])
+def test_every_value_survives_csv(spark, tmp_path, breaks, split_size):
     # Made-up comments: all short mixtures of the characters that CSV treats specially.
     alphabet = 'a ,"\\#\t\N{GRINNING FACE}' + breaks
     texts = ["".join(mix) for size in range(4) for mix in itertools.product(alphabet, repeat=size)]
@@ -47,13 +53,13 @@ def test_every_value_survives_csv(spark, tmp_path, breaks):
 
 
 @pytest.mark.parametrize("note", ["plain", '"two\r\nlines"'])
-def test_exports_get_tidy_names_and_declared_types(spark, tmp_path, note):
+def test_exports_get_tidy_names_and_declared_types(spark, tmp_path, note, split_size):
     # A made-up export with a corrupted installment count and a short record.
     text = (
         f"{BYTE_ORDER_MARK}Payment_Value, Order_ID ,payment_type,PAYMENT_SEQUENTIAL,"
         f"payment_installments,Shop.Note\r\n12.50,00123,wallet,1,many,{note}\r\n3,007\r\n"
     )
-    first, short = records(load(spark, tmp_path, "payments", text))
+    first, short = records(load(spark, tmp_path, "payments", text).orderBy("order_id"))
     assert list(first.items())[:5] == [
         ("order_id", "00123"),
         ("payment_sequential", 1),
@@ -97,6 +103,27 @@ def test_a_large_export_is_read_by_many_tasks_and_types_can_be_inferred(spark, t
     assert rows.dtypes == [("n", "int"), ("price", "double"), ("note", "string")]
 
 
+def test_a_value_may_span_many_splits(spark, tmp_path, split_size):
+    # A made-up comment whose lines look like records of their own.
+    comment = "\n".join(f"{n},not a record" for n in range(100)) + "\n\n"
+    (tmp_path / "long.csv").write_text(f'id,text\n1,"{comment}"\n\n2,plain\n3,"{comment}"')
+    assert dict(read_csv(spark, str(tmp_path)).collect()) == {"1": comment, "2": "plain", "3": comment}
+
+
+def test_an_inch_mark_does_not_swallow_later_records(spark, tmp_path, split_size):
+    (tmp_path / "nails.csv").write_text("id,text" + '\n1,nail 5"\n2,"two\nlines"' * 20)
+    assert sorted(read_csv(spark, str(tmp_path)).collect()) == (
+        [("1", 'nail 5"')] * 20 + [("2", "two\nlines")] * 20
+    )
+
+
+def test_files_with_different_headers_are_not_mixed(spark, tmp_path, split_size):
+    for name, header in {"a.csv": "id,text", "b.csv": "text,id"}.items():
+        (tmp_path / name).write_text(header + '\n1,"two\nlines"' * 20)
+    with pytest.raises((PySparkException, Py4JJavaError), match="same header|FAILED_READ_FILE"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
 def months(spark, *values):
     return spark.createDataFrame(list(values), "month int, amount int")
 

@@ -81,6 +81,7 @@ class WeeklyRefresh:
 
     def _once(self, stage: str, work: Callable[[], object]) -> None:
         if self.is_finished(stage):
+            logger.info("Stage %s of run %s is already finished", stage, self.run_id)
             return
         for retries_left in range(self.retries, -1, -1):
             try:

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.errors import MissingSourcesError
+from tillhouse.functions.csv_text import first_line, header_name, split_fields
 from tillhouse.operators.columns import conform, normalize_names
 from tillhouse.session import configure, run_concurrently
 from tillhouse.sources import filesystem
+from tillhouse.sources.csv_lines import assemble_records, has_stray_quotes, read_lines
 from tillhouse.sources.schemas import SOURCES
 
 # RFC 4180: quotes are doubled, and white space belongs to the value.
 _DIALECT = {
-    "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -28,35 +29,36 @@ _DIALECT = {
 _UNUSED_NULL_MARKER = "\uFDD0\uFDEF"
 
 
-def _has_multiline_values(spark: SparkSession, path: str) -> bool:
-    """Whether some line ends inside quotes. Lines can be scanned in parallel, whatever they hold."""
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes.bitwiseAND(1) == 1).isEmpty()
-
-
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, *, infer_types: bool = False
 ) -> DataFrame:
     """Read CSV with a given schema, with inferred types, or else as text. No record is dropped.
 
-    A file whose header differs from the others fails the read instead of shifting columns. Large
-    files are split over many tasks, unless values span lines: Spark then needs one task per file.
+    A file whose header differs from the others fails the read instead of shifting columns. A large
+    file is read by many tasks even if its values span lines; a first scan finds out whether any do.
     """
-    return configure(spark).read.csv(
-        path,
-        schema=schema,
-        inferSchema=infer_types,
-        multiLine=_has_multiline_values(spark, path),
-        enforceSchema=False,
-        mode="PERMISSIVE",
-        nullValue=_UNUSED_NULL_MARKER,
-        **_DIALECT,
+    lines = read_lines(configure(spark), path)
+    breaks_value = (F.col("odd") == 1) | F.rtrim("line", F.lit("\r")).contains("\r")
+    spans_lines, is_split = lines.agg(F.bool_or(breaks_value), F.max("split") > 0).first()
+    options = {**_DIALECT, "mode": "PERMISSIVE", "nullValue": _UNUSED_NULL_MARKER}
+    rows = spark.read.options(**options).csv(
+        path, schema, header=True, inferSchema=infer_types, multiLine=spans_lines, enforceSchema=False
     )
+    if not (spans_lines and is_split) or has_stray_quotes(lines):
+        return rows
+
+    names = F.transform(split_fields(first_line(F.col("record"))), header_name)
+    expected = F.transform(F.lit(rows.columns), header_name)
+    foreign_header = F.raise_error(f"The files in {path} do not have the same header")
+    is_data = F.when(~F.col("is_header"), True).when(names != expected, foreign_header)
+    fields = F.from_csv("record", rows.schema.toDDL(), options)
+    return assemble_records(lines).where(is_data).select(fields.alias("fields")).select("fields.*")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace a CSV folder, in such a way that `read_csv` gives every value back unchanged."""
-    rows.write.csv(path, mode="overwrite", timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", **_DIALECT)
+    writer = rows.write.options(**_DIALECT, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
+    writer.csv(path, mode="overwrite", header=True)
 
 
 @dataclass(frozen=True)

@@ -1,0 +1,64 @@
+"""Put CSV records back together from lines, for files too large for Spark's multi-line reader.
+
+That reader needs one task per file, because a split cannot know whether it starts inside quotes.
+Counting tells: a record that spans lines opens and closes with a line that has an odd number of
+quotes, and no other line has. So the odd lines before a line say which record it is part of.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tillhouse.functions.csv_text import ends_inside_quotes
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line` with its `file`, the offset of its `split`, and `odd` (1 or 0) for its quotes."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line"),
+        quotes.bitwiseAND(1).alias("odd"),
+    )
+
+
+def _counted(lines: DataFrame) -> DataFrame:
+    """Add `odd_so_far` within the file. Each split counts its own lines, and adds earlier totals."""
+    earlier_splits = Window.partitionBy("file").orderBy("split")
+    carried = lines.groupBy("file", "split").agg(
+        (F.sum(F.sum("odd")).over(earlier_splits) - F.sum("odd")).alias("odd_before")
+    )
+    in_split = Window.partitionBy("file", "split").orderBy("position")
+    return (
+        lines.withColumn("position", F.monotonically_increasing_id())
+        .join(carried, ["file", "split"])
+        .withColumn("odd_so_far", F.col("odd_before") + F.sum("odd").over(in_split))
+        .withColumn("is_header", (F.col("split") == 0) & (F.row_number().over(in_split) == 1))
+    )
+
+
+def _left_open() -> Column:
+    return F.col("odd_so_far").bitwiseAND(1) == 1
+
+
+def has_stray_quotes(lines: DataFrame) -> bool:
+    """Whether a quote in an unquoted value, as in `5" nail`, would throw the count off."""
+    opening = _counted(lines.where(F.col("odd") == 1)).where(_left_open())
+    return not opening.where(~ends_inside_quotes(F.col("line"))).isEmpty()
+
+
+def assemble_records(lines: DataFrame) -> DataFrame:
+    """The text of each non-empty `record` of `read_lines`, and whether it `is_header` of its file."""
+    counted = _counted(lines)
+    is_part = (F.col("odd") == 1) | _left_open()
+    parts = F.sort_array(F.collect_list(F.struct("split", "position", "line")))
+    joined = (
+        counted.where(is_part)
+        .groupBy("file", F.ceil(F.col("odd_so_far") / 2))
+        .agg(F.array_join(parts["line"], "\n").alias("line"), F.max("is_header").alias("is_header"))
+    )
+    record = [F.regexp_replace("line", r"\r\z", "").alias("record"), "is_header"]
+    records = counted.where(~is_part).select(*record).union(joined.select(*record))
+    return records.where(F.col("record") != "")
