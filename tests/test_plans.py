@@ -65,7 +65,7 @@ def assert_gold_is_built_from(lake, rows, folder):
 
 def test_a_build_replaces_every_layer_and_records_its_state_last(spark, exports, lake, tmp_path):
     earlier = write_exports(tmp_path / "earlier", sound_shop([order("gone", "2020-05-05")]))
-    lakehouse.build_lakehouse(spark, earlier, lake.root)
+    lakehouse.build_lakehouse(spark, earlier, lake.root, bucketed=False)
     report = tmp_path / "report.json"
     lakehouse.build_lakehouse(spark, exports, lake.root, str(report))
 

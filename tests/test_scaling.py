@@ -9,13 +9,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_records, records, sql_records
-from tests.made_up import change, order, source_frames, write_tables
+from tests.made_up import change, order, sound_shop, source_frames, write_exports, write_tables
 from tillhouse.cli import QUERIES
 from tillhouse.operators import facts, history
 from tillhouse.operators.columns import conform
 from tillhouse.operators.tables import ShopTables
 from tillhouse.operators.tiles import with_tiles
-from tillhouse.plans.lake import Lake
+from tillhouse.plans import publish
+from tillhouse.plans.lake import SILVER, Lake
+from tillhouse.plans.lakehouse import build_lakehouse
 from tillhouse.queries import inputs
 from tillhouse.queries.sql_text import load_sql
 from tillhouse.session import overridden
@@ -126,6 +128,22 @@ def test_even_keys_are_shuffled_once(spark, data_dirs, as_if_large, capsys):
     assert plan_of(fact, capsys).count("Exchange") == 6
 
 
+def test_only_the_orders_are_shuffled_after_silver(spark, tmp_path, as_if_large, monkeypatch, capsys):
+    plans = []
+
+    def explained_fact(silver):
+        plans.append(plan_of(facts.order_fact(silver), capsys))
+        return facts.order_fact(silver)
+
+    monkeypatch.setattr(publish, "order_fact", explained_fact)
+    exports = write_exports(tmp_path / "exports", sound_shop([order("a"), order("b")]))
+    tables_before = spark.catalog.listTables()
+    lake = build_lakehouse(spark, exports, str(tmp_path / "the lake"))
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    assert lake.read(SILVER, "order_items").count() == 2
+    assert spark.catalog.listTables() == tables_before
+
+
 def test_a_query_reads_only_what_it_uses(spark, data_dirs, capsys):
     plan = plan_of(QUERIES["period_kpis"](spark, data_dirs["sf0.001"]), capsys)
     assert "EqualTo(order_status,delivered)" in plan

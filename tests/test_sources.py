@@ -142,6 +142,11 @@ def test_emptied_partitions_vanish(spark, tmp_path):
     assert [folder.name for folder in tmp_path.glob("t/month=*")] == ["month=11"]
 
 
+def test_an_empty_bucketed_table_keeps_its_schema(spark, tmp_path):
+    parquet.replace_bucketed(months(spark), str(tmp_path / "t"), "month", 4)
+    assert spark.read.parquet(str(tmp_path / "t")).columns == ["month", "amount"]
+
+
 def test_registering_again_follows_the_folder(spark, tmp_path):
     path = str(tmp_path / "shop's table")
     catalog.create_database(spark, "registered", str(tmp_path / "catalog"))

@@ -66,7 +66,7 @@ def _design(args: Namespace) -> ExperimentDesign:
 
 def _build(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build bronze, silver and quality-gated gold tables from the eight CSV exports."""
-    lake = lakehouse.build_lakehouse(spark, _delivery(args), args.lake, args.report)
+    lake = lakehouse.build_lakehouse(spark, _delivery(args), args.lake, args.report, not args.no_buckets)
     return serving.inventory(lake)
 
 
@@ -158,7 +158,9 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("build", _build, exports, lake, report)
+    build = command("build", _build, exports, lake, report)
+    build.add_argument("--no-buckets", action="store_true", help="write silver without the catalog")
+
     command("rebuild", _rebuild, lake, report)
     command("compact-build", _compact_build, exports, lake, database)
     command("register", _register, lake, database)

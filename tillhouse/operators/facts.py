@@ -14,7 +14,14 @@ from tillhouse.operators.tables import ShopTables
 from tillhouse.sources.schemas import CUSTOMERS, MONEY, ORDER_FACT, ORDERS
 
 ORDER_CHILDREN = ("order_items", "payments", "reviews")
-FACT_SOURCES = ("shop_orders", "customers", *ORDER_CHILDREN)
+
+# The fact's sources, and the key by which it first groups or joins each of them.
+FIRST_KEYS = {
+    "shop_orders": "customer_id",
+    "customers": "customer_id",
+    **dict.fromkeys(ORDER_CHILDREN, "order_id"),
+}
+FACT_SOURCES = tuple(FIRST_KEYS)
 FACT_PARTITIONS = ("purchase_year", "purchase_month")
 FACT_AMOUNTS = ("item_revenue", "freight_value", "payment_value")
 _ITEM_COUNTS = ("item_count", "distinct_products", "seller_count")

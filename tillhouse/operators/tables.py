@@ -32,11 +32,15 @@ _HARMLESS_ROWS = 500
 
 @dataclass(frozen=True)
 class ShopTables:
-    """Tables by name. Those in `with_repeats` lose their exact repeats whenever they are used."""
+    """Tables by name. Those in `with_repeats` lose their exact repeats whenever they are used.
+
+    `bucket_keys` are even keys by which a table is stored, so that it needs no shuffle at all.
+    """
 
     frames: Mapping[str, DataFrame]
     with_repeats: frozenset[str] = frozenset()
     even_keys: frozenset[TableKey] = frozenset()
+    bucket_keys: frozenset[TableKey] = frozenset()
 
     @classmethod
     def deduplicated(cls, raw: Mapping[str, DataFrame]) -> ShopTables:
@@ -51,7 +55,7 @@ class ShopTables:
     def raw_by(self, table: str, key: str) -> DataFrame:
         """A table with any repeats that it has, ready for several steps that group by `key`."""
         rows = self.frames[table]
-        return rows.repartition(key) if (table, key) in self.even_keys else rows
+        return rows.repartition(key) if (table, key) in self.even_keys - self.bucket_keys else rows
 
     def by(self, table: str, key: str) -> DataFrame:
         """The same rows as `self[table]`, ready to be grouped and joined by `key`."""

@@ -7,13 +7,13 @@ last, and tells whether a build got to its end.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.columns import INGESTED_AT, drop_repeats, stamp
-from tillhouse.operators.facts import FACT_SOURCES, compact_order_fact
+from tillhouse.operators.facts import FACT_SOURCES, FIRST_KEYS, compact_order_fact
 from tillhouse.operators.sales import compact_daily_kpis, daily_sales_kpis
 from tillhouse.operators.segments import customer_rfm
 from tillhouse.operators.sellers import seller_performance
@@ -30,51 +30,76 @@ from tillhouse.plans.lake import (
 )
 from tillhouse.plans.publish import write_gated_fact
 from tillhouse.plans.serving import register_gold
-from tillhouse.session import run_concurrently
+from tillhouse.session import run_concurrently, shuffle_partitions
 from tillhouse.sources.csv_files import CsvDelivery
+from tillhouse.sources.parquet import replace_bucketed
 from tillhouse.sources.run_state import record_success
 from tillhouse.sources.schemas import SOURCES
 
 GOLD_SOURCES = (*FACT_SOURCES, "sellers")
 DEFAULT_DATABASE = "marketplace"
 
+# Small deliveries get fewer buckets than there are shuffle partitions, to avoid tiny files.
+_FEWEST_ROWS_PER_BUCKET = 20_000
+
 
 def build_lakehouse(
-    spark: SparkSession, source: CsvDelivery | str, output_dir: str, report_path: str | None = None
+    spark: SparkSession,
+    source: CsvDelivery | str,
+    output_dir: str,
+    report_path: str | None = None,
+    bucketed: bool = True,
 ) -> Lake:
     """Replace bronze, silver and gold from the eight exports.
 
     Raises `MissingSourcesError` before anything is written, and `QualityGateError` after silver and
-    the report are written but before gold is touched.
+    the report are written but before gold is touched. A `bucketed` silver layer saves most of gold's
+    shuffles, but takes the right to create tables in the session's current database.
     """
     lake, run_time = Lake(spark, output_dir), datetime.now(UTC)
-    exports = CsvDelivery.of(source).load(spark, SOURCES)
-
-    def refine(table: str) -> DataFrame:
-        bronze = lake.replace(BRONZE, table, stamp(exports[table], INGESTED_AT, run_time))
-        content = drop_repeats(bronze.drop(INGESTED_AT))
-        return lake.replace(SILVER, table, stamp(content, INGESTED_AT, run_time))
-
-    silver = dict(zip(exports, run_concurrently(spark, refine, exports)))
-    _build_gold(lake, silver, report_path, run_time)
+    bronze = lake.replace_all(BRONZE, _stamped_exports(spark, source, SOURCES, run_time))
+    _build_gold(lake, _build_silver(lake, bronze, bucketed), report_path, run_time)
     return lake
 
 
 def rebuild_gold(spark: SparkSession, lake_dir: str, report_path: str | None = None) -> Lake:
     """Replace gold from the stored silver layer, whatever a stopped build left behind."""
     lake = Lake(spark, lake_dir)
-    _build_gold(lake, lake.read_all(SILVER, GOLD_SOURCES), report_path, datetime.now(UTC))
+    silver = ShopTables(lake.read_all(SILVER, GOLD_SOURCES)).measured()
+    _build_gold(lake, silver, report_path, datetime.now(UTC))
     return lake
 
 
-def _build_gold(
-    lake: Lake, silver: Mapping[str, DataFrame], report_path: str | None, run_time: datetime
-) -> None:
-    tables = ShopTables(silver).measured()
-    fact = write_gated_fact(lake, tables, report_path, run_time)
+def _stamped_exports(
+    spark: SparkSession, source: CsvDelivery | str, tables: Collection[str], run_time: datetime
+) -> dict[str, DataFrame]:
+    exports = CsvDelivery.of(source).load(spark, tables)
+    return {table: stamp(rows, INGESTED_AT, run_time) for table, rows in exports.items()}
+
+
+def _build_silver(lake: Lake, bronze: Mapping[str, DataFrame], bucketed: bool) -> ShopTables:
+    """Drop the repeats. Where the fact's key is even, that same shuffle buckets the table by it."""
+    even_keys = ShopTables(bronze).measured().even_keys
+    bucket_keys = even_keys.intersection(FIRST_KEYS.items() if bucketed else ())
+    needed = bronze["order_items"].count() // _FEWEST_ROWS_PER_BUCKET
+    buckets = max(min(needed, shuffle_partitions(lake.spark)), 2)
+
+    def refine(table: str) -> DataFrame:
+        key = FIRST_KEYS.get(table)
+        if (table, key) not in bucket_keys:
+            return lake.replace(SILVER, table, drop_repeats(bronze[table]))
+        rows = drop_repeats(bronze[table].repartition(buckets, key))
+        return replace_bucketed(rows, lake.path(SILVER, table), key, buckets)
+
+    stored = dict(zip(bronze, run_concurrently(lake.spark, refine, bronze)))
+    return ShopTables(stored, even_keys=even_keys, bucket_keys=bucket_keys)
+
+
+def _build_gold(lake: Lake, silver: ShopTables, report_path: str | None, run_time: datetime) -> None:
+    fact = write_gated_fact(lake, silver, report_path, run_time)
     marts = {
         DAILY_MART: lambda: daily_sales_kpis(fact),
-        SELLER_MART: lambda: seller_performance(tables),
+        SELLER_MART: lambda: seller_performance(silver),
         CUSTOMER_MART: lambda: customer_rfm(fact),
     }
     run_concurrently(lake.spark, lambda mart: lake.replace(GOLD, mart, marts[mart]()), marts)
@@ -90,9 +115,8 @@ def build_compact(
     written, and are returned as read from there.
     """
     lake, run_time = Lake(spark, output_dir), datetime.now(UTC)
-    exports = CsvDelivery.of(source).load(spark, FACT_SOURCES)
-    stamped = {table: stamp(rows, INGESTED_AT, run_time) for table, rows in exports.items()}
-    silver = ShopTables(lake.replace_all(SILVER, stamped)).measured()
+    exports = _stamped_exports(spark, source, FACT_SOURCES, run_time)
+    silver = ShopTables(lake.replace_all(SILVER, exports)).measured()
     fact = lake.replace_fact(compact_order_fact(silver), run_time)
     daily = lake.replace(GOLD, DAILY_MART, compact_daily_kpis(fact))
     return register_gold(lake, database, {FACT: fact, DAILY_MART: daily})

@@ -48,6 +48,23 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
     return _overwrite(rows, path, partition_by, "dynamic")
 
 
+def replace_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """Replace a table with files bucketed by `key`. Partition `rows` likewise for one file each.
+
+    The returned table is grouped and joined by that key without a shuffle. To other readers the
+    folder is plain Parquet. Spark buckets only catalog tables, so an external one exists briefly.
+    """
+    spark, table = rows.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(buckets, key).option("path", filesystem.absolute_uri(spark, path))
+    writer.saveAsTable(table, format="parquet", mode="overwrite")
+    try:
+        stored = spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+    # Without rows there are no bucket files, and other readers would find no schema.
+    return stored if stored.inputFiles() else replace_table(rows, path)
+
+
 def empty_partitions(
     spark: SparkSession,
     path: str,
