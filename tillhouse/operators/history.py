@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero, ratio
 from tillhouse.operators.changes import is_delete
-from tillhouse.operators.keys import join_summary
+from tillhouse.sources.workspace import materialize
 
 # A minute, an hour, a day and a week.
 ALLOWED_DELAYS = (60, 3_600, 86_400, 604_800)
@@ -31,11 +31,11 @@ def status_history(changes: DataFrame, block_rows: int = 2_000) -> DataFrame:
         "changed_at",
         # Null for a delete, which therefore differs from every status, the null status included.
         F.when(~is_delete(), F.struct("order_status")).alias("state"),
-    ).distinct()
+    )
     in_block = Window.partitionBy("order_id", "block").orderBy("change_id")
     state = F.col("state")
     starts_period = state.isNotNull() & ~state.eqNullSafe(F.lag(state).over(in_block))
-    marked = _with_blocks(feed, block_rows).withColumns(
+    marked = _with_blocks(feed, block_rows).distinct().withColumns(
         {
             "period": F.sum(starts_period.cast("int")).over(in_block),
             "next_at": F.lead("changed_at").over(in_block),
@@ -64,19 +64,21 @@ def _with_blocks(feed: DataFrame, block_rows: int) -> DataFrame:
     """
     position, size = F.col("change_id").cast("double"), F.count("*")
     blocks = size / F.greatest(F.sqrt(size), F.lit(block_rows))
-    long_histories = (
+    long_histories = materialize(
         feed.groupBy("order_id")
         .agg(
             F.min(position).alias("origin"),
             ((F.max(position) - F.min(position) + 1) / blocks).alias("width"),
             size.alias("size"),
         )
-        .where(F.col("size") > block_rows)
+        .where(F.col("size") > block_rows),
+        "long-histories",
     )
+    if long_histories.isEmpty():
+        # Every order is known to be small, so one shuffle can serve all later steps.
+        return feed.repartition("order_id").withColumn("block", F.lit(-1))
     block = F.coalesce(F.floor((position - F.col("origin")) / F.col("width")), F.lit(-1))
-    return join_summary(feed, long_histories, ["order_id"]).select(
-        *feed.columns, block.alias("block")
-    )
+    return feed.join(long_histories, "order_id", "left").select(*feed.columns, block.alias("block"))
 
 
 def _block_links(marked: DataFrame) -> DataFrame:
@@ -106,18 +108,14 @@ def late_arrival_profile(
     An event's lag is how far its `event_at` is behind the newest one among the events that had a
     strictly earlier `arrived_at`. Each minute of arrivals is one block.
     """
-    minute = F.date_trunc("minute", "arrived_at")
-    instants = (
-        events.groupBy("feed", "arrived_at")
-        .agg(F.max("event_at").alias("newest"))
-        .withColumn("minute", minute)
-    )
+    minute = F.date_trunc("minute", "arrived_at").alias("minute")
+    newest = F.max("event_at").alias("newest")
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     earlier_minutes = earlier.partitionBy("feed").orderBy("minute")
     earlier_instants = earlier.partitionBy("feed", "minute").orderBy("arrived_at")
-    carried = instants.groupBy("feed", "minute").agg(
-        F.max(F.max("newest")).over(earlier_minutes).alias("carried")
-    )
+    minutes = events.groupBy("feed", minute).agg(newest)
+    instants = events.groupBy("feed", minute, "arrived_at").agg(newest)
+    carried = minutes.select("feed", "minute", F.max("newest").over(earlier_minutes).alias("carried"))
     clock = instants.join(carried, ["feed", "minute"]).select(
         "feed",
         "arrived_at",

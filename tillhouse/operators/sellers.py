@@ -39,8 +39,8 @@ def seller_performance(tables: ShopTables) -> DataFrame:
         "average_review_score": rounded_mean(F.col("review_score"), 2),
     }
     totals = scored.groupBy("seller_id").agg(*[agg.alias(name) for name, agg in figures.items()])
-    placed = totals.join(tables["sellers"].select(*SELLERS.columns), "seller_id", "left")
-    return placed.select(*SELLERS.columns, *figures)
+    places = tables.frames["sellers"].select(*SELLERS.columns).distinct()
+    return totals.join(places, "seller_id", "left").select(*SELLERS.columns, *figures)
 
 
 def _revenue_order() -> list[Column]:
