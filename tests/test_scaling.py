@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_records, records, sql_records
+from tests.comparison import assert_same_records, keyed, records, sql_records
 from tests.made_up import change, order, sound_shop, source_frames, write_exports, write_tables
 from tillhouse.cli import QUERIES
 from tillhouse.operators import facts, history
 from tillhouse.operators.columns import conform
+from tillhouse.operators.fulfillment import seller_fulfillment
 from tillhouse.operators.tables import ShopTables
 from tillhouse.operators.tiles import with_tiles
 from tillhouse.plans import publish
@@ -121,6 +122,13 @@ def test_the_plans_for_hot_keys_give_the_same_results(spark, data_dirs, monkeypa
     assert_same_records(actual, sql_records(data_dirs["unruly"], load_sql(name)))
 
 
+def test_an_order_that_is_hot_on_both_sides_is_not_paired_out(spark):
+    # The hot order has 50,001 sellers and as many versions. Seller n's deadline is second n.
+    tables = ShopTables(lopsided_shop(spark, rows=150_000)).measured()
+    seller = keyed(seller_fulfillment(tables), "seller_id")["10000"]
+    assert (seller["shipments"], seller["late_handover_rate"]) == (50_001, 40_000 / 50_001)
+
+
 def test_even_keys_are_shuffled_once(spark, data_dirs, as_if_large, capsys):
     fact = inputs.fact(spark, data_dirs["sf0.001"]).drop("seller_count")
     keys = re.findall(r"Exchange hashpartitioning\((\w+)#\d+, \d+\)", plan_of(fact, capsys))

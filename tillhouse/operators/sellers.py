@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import correlation, ratio, rounded_mean
-from tillhouse.functions.orders import delivery_days, on_time_flag
+from tillhouse.functions.numbers import correlation, rounded_mean
 from tillhouse.operators.facts import review_rollup
 from tillhouse.operators.tables import ShopTables
 from tillhouse.sources.schemas import SELLERS
@@ -72,36 +71,3 @@ def seller_state_summary(mart: DataFrame) -> DataFrame:
         F.avg(score).alias("average_review_score"),
         correlation(F.col("item_revenue"), score).alias("revenue_score_correlation"),
     )
-
-
-def seller_fulfillment(tables: ShopTables) -> DataFrame:
-    """Per seller: missed handover deadlines, kept delivery promises and the median delivery time.
-
-    A shipment is a seller's part of an order, due at the earliest deadline of its lines. The median
-    is exact and comes from counts per whole day, so a large seller takes no more memory than others.
-    """
-    deadlines = (
-        tables.raw_by("order_items", "order_id")
-        .where(F.isnotnull("seller_id"))
-        .groupBy("seller_id", "order_id")
-        .agg(F.min("shipping_limit_date").alias("deadline"))
-    )
-    orders = tables.by("shop_orders", "order_id")
-    late_handover = F.col("order_delivered_carrier_date") > F.col("deadline")
-    by_duration = (
-        tables.join(deadlines, orders, "order_id", "inner", rows_from=["order_items", "shop_orders"])
-        .groupBy("seller_id", delivery_days().alias("days"))
-        .agg(
-            F.count("*").alias("weight"),
-            F.count(late_handover).alias("handovers"),
-            F.count_if(late_handover).alias("late_handovers"),
-            F.count(on_time_flag()).alias("deliveries"),
-            F.sum(on_time_flag()).alias("on_time"),
-        )
-    )
-    return by_duration.groupBy("seller_id").agg(
-        F.sum("weight").alias("shipments"),
-        ratio(F.sum("late_handovers"), F.sum("handovers")).alias("late_handover_rate"),
-        ratio(F.sum("on_time"), F.sum("deliveries")).alias("on_time_delivery_rate"),
-        F.percentile("days", 0.5, F.col("weight")).alias("median_delivery_days"),
-    )

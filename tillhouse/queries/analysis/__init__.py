@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import measures, performance, sales, segments, sellers, sketches
+from tillhouse.operators import fulfillment, measures, performance, sales, segments, sellers, sketches
 from tillhouse.operators.columns import money_as_double
 from tillhouse.plans.lake import GOLD
 from tillhouse.queries import inputs
@@ -40,7 +40,7 @@ def top_growing_sellers(
 
 def seller_fulfillment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How reliably each seller hands parcels over, and how fast they reach the customer."""
-    return sellers.seller_fulfillment(inputs.silver(spark, data_dir, _SALES))
+    return fulfillment.seller_fulfillment(inputs.silver(spark, data_dir, _SALES))
 
 
 def seller_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
