@@ -36,9 +36,10 @@ def test_unfit_data_gives_a_message_and_a_failing_status(tmp_path, capsys):
     assert "shops.csv" in capsys.readouterr().err
 
 
-def test_a_query_runs_by_name(tmp_path, capsys):
-    assert main(["query", "contract_allowed_status", write_tables(tmp_path, SHOP)]) == 0
-    assert "delivered" in capsys.readouterr().out
+def test_a_query_runs_by_name_with_typed_arguments(tmp_path, capsys):
+    data = write_tables(tmp_path, {"landed_files": [{"source_name": "sellers", "landed_at": "2024-01-01"}]})
+    assert main(["query", "source_freshness", data, "--set", "as_of=2024-01-02T12:30"]) == 0
+    assert "36.5" in capsys.readouterr().out
 
 
 def test_a_stream_catches_up_and_stops(spark, tmp_path, capsys):

@@ -7,14 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_records, keyed, records, sql_records
-from tests.made_up import change, frame, order, sound_shop, write_exports, write_tables
+from tests.made_up import at, change, frame, order, sound_shop, source_frames, write_exports, write_tables
 from tillhouse.errors import (
+    DataError,
     EmptyArmError,
     MissingColumnsError,
     MissingSourcesError,
     QualityGateError,
 )
-from tillhouse.operators.columns import INGESTED_AT, TRANSFORMED_AT, money_as_double, union_all
+from tillhouse.operators.columns import INGESTED_AT, TRANSFORMED_AT, money_as_double, stamp, union_all
 from tillhouse.plans import experiments, incremental, lakehouse, refresh, serving
 from tillhouse.plans.lake import BRONZE, DAILY_MART, FACT, GOLD, GOLD_TABLES, SILVER, Lake
 from tillhouse.queries.sql_text import load_sql
@@ -110,6 +111,14 @@ def test_a_build_that_stopped_in_gold_restarts_from_silver(spark, exports, lake,
     assert len(document(lake.state_path)["processed_partitions"]) == 3
 
 
+def test_gold_is_not_rebuilt_from_a_half_replaced_silver_layer(spark, lake):
+    sources = source_frames(spark, **sound_shop(ORDERS))
+    loaded = {table: at("2025-01-08" if table == "payments" else "2025-01-01") for table in sources}
+    lake.replace_all(SILVER, {table: stamp(sources[table], INGESTED_AT, loaded[table]) for table in sources})
+    with pytest.raises(DataError, match="different builds"):
+        lakehouse.rebuild_gold(spark, lake.root)
+
+
 def test_the_compact_build_keeps_repeats_and_replaces_its_tables(spark, exports, bad_exports, lake):
     lakehouse.build_compact(spark, exports, lake.root, "compact")
     assert spark.table(f"compact.{FACT}").count() == 12

@@ -67,19 +67,19 @@ def test_status_periods_run_across_blocks(spark, tmp_path, as_if_large, block_ro
     assert_same_records(records(periods), sql_records(folder, load_sql("order_status_history")))
 
 
-def lopsided_shop(spark, rows=30_000):
-    """Sources in which a third of the orders and of the items have the same order id."""
-    number = F.col("id")
-    numbered = spark.range(0, rows, 1, 24).withColumns(
-        {name: number for spec in SOURCES.values() for name in spec.columns}
-    )
-    hot = numbered.withColumn("order_id", F.greatest(number, F.lit(rows // 3)))
-    return {
-        table: conform(hot if table in ("shop_orders", "order_items") else numbered, spec).select(
-            *spec.columns
-        )
-        for table, spec in SOURCES.items()
-    }
+HOT_ORDER = {"shop_orders": "order_id", "order_items": "order_id"}
+
+
+def lopsided_shop(spark, hot_keys=HOT_ORDER, rows=30_000):
+    """Sources whose n-th row is n throughout, except that each hot key has one value in a third."""
+
+    def table(spec):
+        values = {name: F.col("id") for name in spec.columns}
+        if spec.name in hot_keys:
+            values[hot_keys[spec.name]] = F.greatest("id", F.lit(rows // 3))
+        return conform(spark.range(0, rows, 1, 24).withColumns(values).drop("id"), spec)
+
+    return {name: table(spec) for name, spec in SOURCES.items()}
 
 
 def test_measuring_tells_hot_keys_from_even_ones(spark):
@@ -95,11 +95,20 @@ def test_measuring_tells_hot_keys_from_even_ones(spark):
     assert len(ShopTables(source_frames(spark)).measured().even_keys) == 6
 
 
-def test_no_task_gets_a_hot_order_whole(spark, as_if_large):
-    fact = facts.order_fact(ShopTables.deduplicated(lopsided_shop(spark)).measured())
-    tasks = fact.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts()
-    assert tasks.sum() == 30_000
-    assert tasks.max() < 5_000
+@pytest.mark.parametrize(
+    ("hot_keys", "fact_rows"),
+    [(HOT_ORDER, 30_000), ({"shop_orders": "customer_id"}, 30_000), ({"customers": "customer_id"}, 40_000)],
+    ids=["one_order", "one_buyer", "one_customer_record"],
+)
+def test_no_task_gets_a_hot_key_whole(spark, as_if_large, hot_keys, fact_rows):
+    fact = facts.order_fact(ShopTables.deduplicated(lopsided_shop(spark, hot_keys)).measured())
+    # With all columns the last step is the join to the rollups; with two, that to the customers.
+    for columns in (fact.columns, ["order_id", "customer_city"]):
+        # Spark compares a partition's bytes with the median, so this takes a cluster's many partitions.
+        with overridden(spark, {"spark.sql.shuffle.partitions": "64"}):
+            rows = fact.select(*columns, F.spark_partition_id().alias("task")).toPandas()
+        assert len(rows) == fact_rows
+        assert rows.task.value_counts().max() < 2_500
 
 
 @pytest.mark.parametrize(

@@ -7,6 +7,7 @@ import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +67,7 @@ def _design(args: Namespace) -> ExperimentDesign:
 
 def _build(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build bronze, silver and quality-gated gold tables from the eight CSV exports."""
-    lake = lakehouse.build_lakehouse(spark, _delivery(args), args.lake, args.report, not args.no_buckets)
+    lake = lakehouse.build_lakehouse(spark, _delivery(args), args.lake, args.report, args.bucketed)
     return serving.inventory(lake)
 
 
@@ -100,7 +101,8 @@ def _experiment(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the build and then the experiment, skipping what this run has already finished."""
-    refresh = WeeklyRefresh(_delivery(args), Lake(spark, args.lake), args.run_id, _design(args))
+    lake = Lake(spark, args.lake)
+    refresh = WeeklyRefresh(_delivery(args), lake, args.run_id, _design(args), args.bucketed)
     refresh.run()
     return refresh.headlines()
 
@@ -115,8 +117,18 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made queries over a folder of raw Parquet tables."""
     query = QUERIES[args.query]
-    stores_tables = "output_dir" in inspect.signature(query).parameters
-    return query(spark, args.data, **({"output_dir": args.output} if stores_tables else {}))
+    defaults = {name: parameter.default for name, parameter in inspect.signature(query).parameters.items()}
+    return query(spark, args.data, **{name: _like(defaults.get(name), text) for name, text in args.set})
+
+
+def _like(default: object, text: str) -> object:
+    """An argument from the command line, in the type of its default. Times are UTC unless they say."""
+    if isinstance(default, datetime):
+        time = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
+        return time if time.tzinfo else time.replace(tzinfo=UTC)
+    if isinstance(default, date):
+        return date.fromisoformat(text)
+    return int(text) if isinstance(default, int) else text
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -137,12 +149,14 @@ def _pair(text: str) -> tuple[str, str]:
 
 
 def _parser() -> ArgumentParser:
-    exports, lake, report, database, design, saved = (ArgumentParser(add_help=False) for _ in range(6))
+    exports, lake, report, buckets = (ArgumentParser(add_help=False) for _ in range(4))
+    database, design, saved = (ArgumentParser(add_help=False) for _ in range(3))
     pairs = {"type": _pair, "action": "append", "default": []}
     exports.add_argument("exports", help="folder of CSV exports")
     exports.add_argument("--file-name", metavar="TABLE=FILE", help="if not TABLE.csv", **pairs)
     lake.add_argument("lake", help="folder of the lakehouse")
     report.add_argument("--report", help="JSON file for the quality report")
+    buckets.add_argument("--no-buckets", dest="bucketed", action="store_false", help="keep silver plain")
     database.add_argument("--database", default=lakehouse.DEFAULT_DATABASE)
     saved.add_argument("--save", help="new folder for the whole result, as Parquet")
     for field in fields(ExperimentDesign):
@@ -158,9 +172,7 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    build = command("build", _build, exports, lake, report)
-    build.add_argument("--no-buckets", action="store_true", help="write silver without the catalog")
-
+    command("build", _build, exports, lake, report, buckets)
     command("rebuild", _rebuild, lake, report)
     command("compact-build", _compact_build, exports, lake, database)
     command("register", _register, lake, database)
@@ -173,7 +185,7 @@ def _parser() -> ArgumentParser:
     experiment.add_argument("fact", help="folder of the gold fact")
     experiment.add_argument("output", help="folder for the assignments, metrics and result")
 
-    refresh = command("refresh", _refresh, exports, lake, design)
+    refresh = command("refresh", _refresh, exports, lake, buckets, design)
     refresh.add_argument("--run-id", default=current_week(), help="default: this ISO week")
 
     sql = command("sql", _sql, lake, saved)
@@ -183,7 +195,7 @@ def _parser() -> ArgumentParser:
     query = command("query", _query, saved)
     query.add_argument("query", choices=QUERIES, metavar="query", help="one of: %(choices)s")
     query.add_argument("data", help="folder that holds TABLE.parquet for each table")
-    query.add_argument("--output", help="folder for the tables that the query stores, if any")
+    query.add_argument("--set", metavar="NAME=VALUE", help="such as as_of=now or output_dir=DIR", **pairs)
 
     jobs = command("stream", _stream).add_subparsers(dest="job", required=True)
     for name, (job_type, spec, static_table) in STREAMS.items():

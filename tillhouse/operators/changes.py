@@ -46,7 +46,7 @@ def with_changes_merged(tables: ShopTables) -> ShopTables:
     """The same tables with their `order_changes` merged into the orders."""
     merged = tables.replacing(shop_orders=merge_changes(tables, tables.frames["order_changes"]))
     even_keys = tables.even_keys
-    if ("order_changes", "customer_id") not in even_keys:
+    if not tables.is_even("order_changes", "customer_id"):
         even_keys -= {("shop_orders", "customer_id")}
     return ShopTables(merged.frames, tables.with_repeats - {"shop_orders"}, even_keys)
 
@@ -106,6 +106,7 @@ def stale_partitions(tables: ShopTables, changes: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("stored"),
             F.count_if(changed & ~restated).alias("outdated"),
+            # `after` counts every last change as new, also one that only restates a stored row.
             (-F.count_if(restated)).alias("new"),
         )
     )

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.orders import delivery_days, on_time_flag, partition_month_start, purchase_date
-from tillhouse.operators.columns import TRANSFORMED_AT
+from tillhouse.operators.columns import TRANSFORMED_AT, union_all
+from tillhouse.operators.keys import join_summary
 from tillhouse.operators.tables import ShopTables
 from tillhouse.sources.schemas import CUSTOMERS, MONEY, ORDER_FACT, ORDERS
 
@@ -70,20 +71,32 @@ def review_rollup(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("order_id").agg(F.avg("review_score").alias("review_score"))
 
 
+def _with_customers(tables: ShopTables) -> DataFrame:
+    """The orders left-joined to their customer records."""
+    orders = tables.by("shop_orders", "customer_id").select(*ORDERS.columns)
+    customers = tables.by("customers", "customer_id").select(*CUSTOMERS.columns)
+    if tables.is_even("customers", "customer_id"):
+        return tables.join(orders, customers, "customer_id", "left", rows_from=["shop_orders"])
+    # Spark can split a hot key on the right of an inner join, but not of a left join.
+    known_ids = customers.select("customer_id").distinct()
+    unmatched = join_summary(orders, known_ids, ["customer_id"], "left_anti")
+    return union_all([join_summary(orders, customers, ["customer_id"], "inner"), unmatched])
+
+
 def _enriched_orders(tables: ShopTables) -> DataFrame:
     """Children are rolled up to one row per order first, so that they cannot multiply each other.
 
     It also lets Spark skip a child table altogether for a query that uses none of its figures.
     """
-    orders = tables.by("shop_orders", "customer_id").select(*ORDERS.columns)
-    customers = tables.by("customers", "customer_id").select(*CUSTOMERS.columns)
-    enriched = tables.join(orders, customers, "customer_id", "left", rows_from=["shop_orders"])
+    enriched = _with_customers(tables)
+    # A customer id with very many records makes the ids of its orders hot as well.
+    origins = ["shop_orders"] if tables.is_even("customers", "customer_id") else ["customers"]
     for rollup in (
         item_rollup(tables.by("order_items", "order_id")),
         payment_rollup(tables.by("payments", "order_id")),
         review_rollup(tables.by("reviews", "order_id")),
     ):
-        enriched = tables.join(enriched, rollup, "order_id", "left", rows_from=["shop_orders"])
+        enriched = tables.join(enriched, rollup, "order_id", "left", rows_from=origins)
     return enriched.withColumns(
         {
             "purchase_year": F.year(purchase_date()),

@@ -50,7 +50,7 @@ def _shipment_counts(tables: ShopTables) -> DataFrame:
         .agg(F.min("shipping_limit_date").alias("deadline"))
     )
     orders = tables.by("shop_orders", "order_id")
-    few_rows_per_order = ("shop_orders", "order_id") in tables.even_keys
+    few_rows_per_order = tables.is_even("shop_orders", "order_id")
     handed_over = F.when(F.lit(few_rows_per_order), F.col(_HANDED_OVER)).alias("handed_over")
     outcomes = orders.groupBy("order_id", handed_over, delivery_days().alias("days")).agg(
         F.count("*").alias("shipments"),

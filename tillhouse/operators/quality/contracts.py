@@ -158,7 +158,7 @@ def with_violations(tables: ShopTables, table: str) -> DataFrame:
     When several rows share a key, all of them are marked, since nothing says which one is right.
     """
     spec, rows = SOURCES[table], tables.by(*leading_key(table))
-    if leading_key(table) in tables.even_keys:
+    if tables.is_even(*leading_key(table)):
         versions = F.count("*").over(Window.partitionBy(*spec.key))
         counted = rows.withColumn("_versions", versions)
     else:

@@ -53,14 +53,9 @@ def compact_daily_kpis(fact: DataFrame) -> DataFrame:
     return daily_sales_kpis(fact).drop("freight_revenue", "freight_share")
 
 
-def in_date_order(daily: DataFrame) -> DataFrame:
-    """Sort a table with one row per day, null first. It fits one task, and so makes one file."""
-    return daily.repartition(1).sortWithinPartitions("order_date")
-
-
 def kpi_extract(daily: DataFrame) -> DataFrame:
-    """The daily mart as the portable BI extract has it."""
-    return in_date_order(daily.drop("freight_revenue"))
+    """The daily mart as the portable BI extract has it: in date order, the null date first."""
+    return daily.drop("freight_revenue").orderBy("order_date")
 
 
 def _within(period: DateRange) -> Column:
@@ -71,7 +66,7 @@ def _within(period: DateRange) -> Column:
 def daily_trend(daily: DataFrame, period: DateRange = (None, None)) -> DataFrame:
     """The series behind the dashboard's revenue and customer experience charts, in date order."""
     series = ["order_date", "revenue", "average_review_score", "average_delivery_days"]
-    return in_date_order(daily.where(_within(period)).select(*series))
+    return daily.where(_within(period)).select(*series).orderBy("order_date")
 
 
 def period_kpis(daily: DataFrame, periods: Mapping[str, DateRange]) -> DataFrame:

@@ -52,6 +52,9 @@ class ShopTables:
     def _distinct(self, table: str, rows: DataFrame) -> DataFrame:
         return drop_repeats(rows) if table in self.with_repeats else rows
 
+    def is_even(self, table: str, key: str) -> bool:
+        return (table, key) in self.even_keys
+
     def raw_by(self, table: str, key: str) -> DataFrame:
         """A table with any repeats that it has, ready for several steps that group by `key`."""
         rows = self.frames[table]
@@ -65,7 +68,7 @@ class ShopTables:
         self, left: DataFrame, right: DataFrame, key: str, how: str, *, rows_from: Iterable[str]
     ) -> DataFrame:
         """Join in place if `key` is even in the tables that give it several rows, else splittably."""
-        if all((table, key) in self.even_keys for table in rows_from):
+        if all(self.is_even(table, key) for table in rows_from):
             return left.join(right, key, how)
         return join_summary(left, right, [key], how)
 

@@ -12,7 +12,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.columns import INGESTED_AT, drop_repeats, stamp
+from tillhouse.errors import DataError
+from tillhouse.operators.columns import INGESTED_AT, drop_repeats, stamp, union_all
 from tillhouse.operators.facts import FACT_SOURCES, FIRST_KEYS, compact_order_fact
 from tillhouse.operators.sales import compact_daily_kpis, daily_sales_kpis
 from tillhouse.operators.segments import customer_rfm
@@ -39,7 +40,6 @@ from tillhouse.sources.schemas import SOURCES
 GOLD_SOURCES = (*FACT_SOURCES, "sellers")
 DEFAULT_DATABASE = "marketplace"
 
-# Small deliveries get fewer buckets than there are shuffle partitions, to avoid tiny files.
 _FEWEST_ROWS_PER_BUCKET = 20_000
 
 
@@ -63,10 +63,16 @@ def build_lakehouse(
 
 
 def rebuild_gold(spark: SparkSession, lake_dir: str, report_path: str | None = None) -> Lake:
-    """Replace gold from the stored silver layer, whatever a stopped build left behind."""
+    """Replace gold from the stored silver layer, whatever a stopped build left in gold.
+
+    A build that stopped earlier, with only some of silver replaced, has to be run again instead.
+    """
     lake = Lake(spark, lake_dir)
-    silver = ShopTables(lake.read_all(SILVER, GOLD_SOURCES)).measured()
-    _build_gold(lake, silver, report_path, datetime.now(UTC))
+    silver = lake.read_all(SILVER, GOLD_SOURCES)
+    loads = union_all(rows.select(INGESTED_AT).limit(1) for rows in silver.values())
+    if len(set(loads.collect())) > 1:
+        raise DataError(f"The silver tables in {lake_dir} come from different builds")
+    _build_gold(lake, ShopTables(silver).measured(), report_path, datetime.now(UTC))
     return lake
 
 
@@ -77,12 +83,18 @@ def _stamped_exports(
     return {table: stamp(rows, INGESTED_AT, run_time) for table, rows in exports.items()}
 
 
+def _bucket_count(largest: DataFrame) -> int:
+    """One bucket per shuffle partition, as far as Spark allows and the files do not get tiny."""
+    spark = largest.sparkSession
+    allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return max(min(shuffle_partitions(spark), allowed, largest.count() // _FEWEST_ROWS_PER_BUCKET), 2)
+
+
 def _build_silver(lake: Lake, bronze: Mapping[str, DataFrame], bucketed: bool) -> ShopTables:
     """Drop the repeats. Where the fact's key is even, that same shuffle buckets the table by it."""
     even_keys = ShopTables(bronze).measured().even_keys
     bucket_keys = even_keys.intersection(FIRST_KEYS.items() if bucketed else ())
-    needed = bronze["order_items"].count() // _FEWEST_ROWS_PER_BUCKET
-    buckets = max(min(needed, shuffle_partitions(lake.spark)), 2)
+    buckets = _bucket_count(bronze["order_items"])
 
     def refine(table: str) -> DataFrame:
         key = FIRST_KEYS.get(table)

@@ -49,6 +49,7 @@ class WeeklyRefresh:
     lake: Lake
     run_id: str = field(default_factory=current_week)
     design: ExperimentDesign = DEFAULT_DESIGN
+    bucketed: bool = True
     retries: int = 2
 
     @property
@@ -61,8 +62,8 @@ class WeeklyRefresh:
         self.experiment()
 
     def build(self) -> None:
-        spark, root = self.lake.spark, self.lake.root
-        self._once("build", lambda: build_lakehouse(spark, self.source, root, self.report_path))
+        spark, root, report = self.lake.spark, self.lake.root, self.report_path
+        self._once("build", lambda: build_lakehouse(spark, self.source, root, report, self.bucketed))
 
     def experiment(self) -> None:
         if not self.is_finished("build"):

@@ -65,7 +65,7 @@ def run_sql(
 
 
 def export_kpis(daily: DataFrame, path: str) -> DataFrame:
-    """Replace the BI extract: one CSV file in date order. Returns it as read back."""
+    """Replace the BI extract: a CSV folder in date order. Returns it as read back."""
     extract = kpi_extract(daily)
     write_csv(extract, path)
     return read_csv(daily.sparkSession, path, extract.schema)

@@ -79,7 +79,7 @@ def adhoc_sql_over_views(
 
 
 def kpi_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the daily series as one date-ordered CSV file for BI tools, and read it back."""
+    """Export the daily series as date-ordered CSV for BI tools, and read it back."""
     path = inputs.output_lake(spark, output_dir).path("extracts", DAILY_MART)
     daily = sales.daily_sales_kpis(inputs.fact(spark, data_dir))
     return money_as_double(serving.export_kpis(daily, path))

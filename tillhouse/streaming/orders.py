@@ -126,7 +126,7 @@ class OverdueOrders(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.updates = BatchTable(spark, self.path("updates"))
+        self.updates = VersionedTable(spark, self.path("updates"))
         self.clock = VersionedTable(spark, self.path("clock"))
         self.open_orders = VersionedTable(spark, self.path("open_orders"))
 
