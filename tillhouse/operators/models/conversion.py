@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.linear import solve
 from tillhouse.functions.numbers import logistic, varies
+from tillhouse.operators.columns import union_all
 from tillhouse.operators.experiments.design import TREATMENT
 from tillhouse.operators.models import NotConvergedError
 from tillhouse.sources.workspace import materialize
@@ -82,12 +83,16 @@ def _fit(rows: DataFrame, penalty: float) -> DataFrame:
     )
     fits = materialize(starts.where("both_arms"), "conversion-fit")
     sums, update = _newton_step(penalty)
+    unsettled = F.exists("step", lambda change: F.abs(change) > _SETTLED_STEP)
+    settled = []
     for _ in range(_MAX_STEPS):
         predicted = _scored(rows, fits).withColumn("chance", logistic(F.col("log_odds")))
         totals = predicted.groupBy("experiment_name").agg(*sums).join(fits, "experiment_name")
         fits = materialize(totals.select("experiment_name", *update), "conversion-fit")
-        if fits.where(F.exists("step", lambda change: F.abs(change) > _SETTLED_STEP)).isEmpty():
-            return fits
+        settled.append(fits.where(~unsettled))
+        fits = fits.where(unsettled)
+        if fits.isEmpty():
+            return union_all(settled)
     raise NotConvergedError(f"The conversion model did not settle in {_MAX_STEPS} steps")
 
 

@@ -15,7 +15,7 @@ from tillhouse.operators.keys import join_summary, sum_per_key
 from tillhouse.operators.quality.gate import MAXIMUM_RATES
 from tillhouse.session import cached
 from tillhouse.sources.schemas import ORDER_STATUSES
-from tillhouse.sources.versions import BatchTable, UpsertTable
+from tillhouse.sources.versions import BatchTable, UpsertTable, VersionedTable
 from tillhouse.streaming.job import StreamJob, arrived_late, first_deliveries
 
 
@@ -27,11 +27,8 @@ class QualityMonitor(StreamJob):
     ):
         super().__init__(spark, folder)
         self.horizon = horizon
-        self.known_customers = (
-            customers.where(F.isnotnull("customer_unique_id"))
-            .select("customer_id", F.lit(True).alias("known_customer"))
-            .distinct()
-        )
+        self.customers = customers
+        self.received = VersionedTable(spark, self.path("updates"))
         self.quarantine = BatchTable(spark, self.path("quarantine"))
         self.days = BatchTable(
             spark, self.path("days"), merge=lambda rows: sum_per_key(rows, ["arrival_date"])
@@ -40,13 +37,20 @@ class QualityMonitor(StreamJob):
     def prepare(self, feed: DataFrame) -> DataFrame:
         return first_deliveries(feed.where(~is_delete()), "change_id", "arrived_at", self.horizon)
 
+    def _with_known_customer(self, changes: DataFrame) -> DataFrame:
+        """A stored batch has a known size, so a small one filters the customers without a shuffle."""
+        people = self.customers.where(F.isnotnull("customer_unique_id"))
+        named = join_summary(people, changes.select("customer_id").distinct(), ["customer_id"], "left_semi")
+        known = named.select("customer_id", F.lit(True).alias("known_customer")).distinct()
+        return join_summary(changes, known, ["customer_id"])
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         violations = {
             "missing_customer": F.isnull("known_customer"),
             "bad_status": ~F.col("order_status").isin(*ORDER_STATUSES).eqNullSafe(True),
             "missing_purchase_time": F.isnull("order_purchase_timestamp"),
         }
-        with cached(join_summary(batch, self.known_customers, ["customer_id"])) as changes:
+        with cached(self._with_known_customer(self.received.write(batch, batch_id))) as changes:
             judged = changes.select(*batch.columns, names_where(violations).alias("reasons"))
             self.quarantine.write(judged.where(F.col("reasons") != ""), batch_id)
             counts = changes.groupBy(F.to_date("arrived_at").alias("arrival_date")).agg(
