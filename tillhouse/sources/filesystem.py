@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -32,11 +34,24 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small file, such as a report, in place of any earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file in place of any earlier one, which stays whole until the new one is."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
     filesystem, location = _resolve(spark, path)
-    stream = filesystem.create(location, True)
+    location = filesystem.makeQualified(location)
+    draft = hadoop.Path(location.getParent(), f"_{location.getName()}.{uuid.uuid4().hex}")
+    stream = filesystem.create(draft, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
+    if not filesystem.rename(draft, location):
+        # HDFS and some object stores rename onto an existing file only when told to.
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(location.toUri(), filesystem.getConf())
+        context.rename(draft, location, overwrite)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode("utf-8"))
