@@ -27,12 +27,6 @@ def split_records(document: Column) -> Column:
     return F.regexp_extract_all(F.regexp_replace(document, _BYTE_ORDER_MARK, ""), F.lit(_RECORD), 0)
 
 
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether the first line of a record leaves a quoted field open."""
-    closed_field = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
-    return line.rlike(rf'{_BYTE_ORDER_MARK}?+(?:{closed_field},)*+"(?:[^"]++|"")*+\z')
-
-
 def strip_quotes(field: Column) -> Column:
     """Remove one pair of enclosing double quotes, if there is one."""
     return F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1")

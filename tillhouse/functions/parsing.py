@@ -10,6 +10,13 @@ from pyspark.sql import functions as F
 
 _NUMBER = r"-?[0-9]+(\.[0-9]+)?"
 _TIMESTAMP = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-5][0-9])?"
+_AMOUNT = r"-?[0-9]{1,16}(\.[0-9]{1,2})?"
+
+# Database exports also write ten-digit integers, and times with minutes only, fractions or an offset.
+_EXPORTED = {
+    "int": r"-?[0-9]{1,10}",
+    "timestamp": r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:[0-5]\d(\.\d{1,9})?(Z|[+-]\d\d(:\d\d)?)?)?)?",
+}
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -35,11 +42,29 @@ def parse_timestamp(text: Column) -> Column:
 
 
 def parse_as(text: Column, data_type: str) -> Column:
-    """Parse text to one of the types that source tables declare."""
+    """Parse text to one of the types that source tables declare or that `inferred_type` gives."""
     if data_type == "string":
         return text
     if data_type == "timestamp":
         return parse_timestamp(text)
-    if data_type == "int":
-        return F.when(is_integer(text, max_digits=9), text.try_cast("int"))
-    return parse_number(text, data_type)
+    if data_type in ("int", "bigint"):
+        return F.when(is_integer(text, max_digits=9 if data_type == "int" else 18), text.try_cast(data_type))
+    return F.when(_matches(text, _NUMBER if data_type == "double" else _AMOUNT), text.try_cast(data_type))
+
+
+def parse_exported(text: Column, data_type: str) -> Column:
+    """`parse_as` for the marketplace's own exports, whose values all have to survive."""
+    if data_type in _EXPORTED:
+        return F.when(_matches(text, _EXPORTED[data_type]), text.try_cast(data_type))
+    return parse_as(text, data_type)
+
+
+def inferred_type(text: Column) -> Column:
+    """Aggregate: the narrowest type that fits all non-null texts, or `empty` without any."""
+    return (
+        F.when(F.count(text) == 0, "empty")
+        .when(F.bool_and(is_integer(text, max_digits=18)), "bigint")
+        .when(F.bool_and(is_number(text)), "double")
+        .when(F.count(parse_timestamp(text)) == F.count(text), "timestamp")
+        .otherwise("string")
+    )

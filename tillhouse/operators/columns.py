@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillhouse.errors import DataError, MissingColumnsError
+from tillhouse.functions.labels import names_where
+from tillhouse.functions.parsing import parse_exported
 from tillhouse.sources.schemas import TableSpec
 
 INGESTED_AT = "_ingested_at"
 TRANSFORMED_AT = "_transformed_at"
+REJECTED = "_rejected"
 
 
 def quoted(name: str) -> str:
@@ -38,18 +41,40 @@ def normalize_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*names)
 
 
+def rejected_names(given: Mapping[str, Column], typed: Mapping[str, Column]) -> Column:
+    """The audit column that lists, with commas, the columns whose value did not survive parsing."""
+    return names_where({name: given[name].isNotNull() & typed[name].isNull() for name in given}).alias(REJECTED)
+
+
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Give a table its declared columns and types, followed by any others that it has.
 
-    Values that do not convert and optional columns that are absent become null.
+    Optional columns that are absent become null. So does text without the plain shape of its type,
+    such as `12,50`, `1e3` or a time without a date, and `_rejected` then names the column.
     """
     require_columns(rows, spec.required + spec.key, spec.name)
-    present = rows.columns
-    declared = [
-        (F.col(name) if name in present else F.lit(None)).try_cast(data_type).alias(name)
-        for name, data_type in spec.columns.items()
-    ]
-    return rows.select(*declared, *[quoted(name) for name in present if name not in spec.columns])
+    present = dict(rows.drop(REJECTED).dtypes)
+    given = {name: F.col(name) if name in present else F.lit(None) for name in spec.columns}
+    typed = {
+        name: parse_exported(given[name], kind) if present.get(name) == "string" else given[name].try_cast(kind)
+        for name, kind in spec.columns.items()
+    }
+    return rows.select(
+        *[value.alias(name) for name, value in typed.items()],
+        *[quoted(name) for name in present if name not in spec.columns],
+        rejected_names(given, typed),
+    )
+
+
+def reject_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The `rejected_values` of each source_name and column_name that has any."""
+    names = union_all(
+        rows.where(F.col(REJECTED) != "").select(
+            F.lit(table).alias("source_name"), F.explode(F.split(REJECTED, ",")).alias("column_name")
+        )
+        for table, rows in tables.items()
+    )
+    return names.groupBy("source_name", "column_name").agg(F.count("*").alias("rejected_values"))
 
 
 def stamp(rows: DataFrame, column: str, run_time: datetime | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,8 @@ from tillhouse.functions.csv_text import (
     strip_quotes,
 )
 from tillhouse.functions.labels import names_where, pass_or_fail
-from tillhouse.functions.parsing import is_integer, is_number, parse_as, parse_timestamp
+from tillhouse.functions.parsing import inferred_type, parse_as
+from tillhouse.operators.columns import REJECTED, rejected_names
 from tillhouse.sources.schemas import CONTRACTED_SOURCES, SOURCES, TableSpec
 
 ACCEPTED = "accepted"
@@ -45,54 +47,50 @@ def _field_at(index: Column) -> Column:
     return F.nullif(F.get("fields", index), F.lit(""))
 
 
-def parse_files(files: DataFrame, spec: TableSpec) -> DataFrame:
-    """The records of one source's files as typed rows, with `file_id` and `landed_at`.
+def typed_records(files: DataFrame, spec: TableSpec, further: Mapping[str, str] | None = None) -> DataFrame:
+    """The records of one source's files as a struct of `values`, beside the files' own columns.
 
-    Columns are found by name in each file's own header. Nothing is dropped: absent, empty and
-    unreadable values become null. `bad_timestamps` counts the times that were lost that way, and
-    `malformed` marks a record with more or fewer fields than its header.
+    The declared columns, and `further` ones of the given types, are found by name in each file's own
+    header. Nothing is dropped: absent, empty and unreadable values become null. `_rejected` names the
+    unreadable ones, and `malformed` marks a record with more or fewer fields than its header.
     """
-    indexes = [F.array_position("header", name).cast("int") - 1 for name in spec.columns]
+    types = {**spec.columns, **(further or {})}
+    indexes = [F.array_position("header", name).cast("int") - 1 for name in types]
     split_files = _split_files(files.where(F.col("source_name") == spec.name))
     records = _explode_records(split_files.withColumn("indexes", F.array(*indexes)))
-    text = records.where(F.isnotnull("record")).select(
-        "file_id",
-        "landed_at",
-        *[_field_at(F.col("indexes")[n]).alias(name) for n, name in enumerate(spec.columns)],
+    text = {name: _field_at(F.col("indexes")[place]) for place, name in enumerate(types)}
+    typed = {name: parse_as(text[name], data_type) for name, data_type in types.items()}
+    return records.where(F.isnotnull("record")).select(
+        *files.drop("csv_text").columns,
+        F.struct(*[value.alias(name) for name, value in typed.items()]).alias("values"),
+        rejected_names({name: text[name] for name in spec.columns if types[name] != "string"}, typed),
         (F.size("fields") != F.size("header")).alias("malformed"),
     )
-    typed = {name: parse_as(F.col(name), data_type) for name, data_type in spec.columns.items()}
-    lost_times = [
-        (F.col(name).isNotNull() & typed[name].isNull()).cast("int")
-        for name in spec.columns_of_type("timestamp")
-    ]
-    return text.select(
-        "file_id",
-        "landed_at",
-        *[value.alias(name) for name, value in typed.items()],
-        sum(lost_times, F.lit(0)).alias("bad_timestamps"),
-        "malformed",
+
+
+def parse_files(files: DataFrame, spec: TableSpec) -> DataFrame:
+    """The `typed_records` as flat rows, with `file_id`, `landed_at` and a count of `bad_timestamps`."""
+    lost_times = [F.col(REJECTED).contains(name).cast("int") for name in spec.columns_of_type("timestamp")]
+    return typed_records(files, spec).select(
+        "file_id", "landed_at", "values.*", sum(lost_times, F.lit(0)).alias("bad_timestamps"), "malformed"
+    )
+
+
+def _column_values(split_files: DataFrame, names: Column) -> DataFrame:
+    """One `value` per record and `column_name` among `names`, from the first column of that name."""
+    places = F.transform(
+        names, lambda name: F.struct(name.alias("column_name"), F.array_position("header", name).alias("place"))
     )
+    records = _explode_records(split_files.withColumn("places", places)).select("*", F.inline_outer("places"))
+    return records.where(F.isnotnull("column_name")).withColumn("value", _field_at(F.col("place").cast("int") - 1))
 
 
 def type_drift(files: DataFrame) -> DataFrame:
     """How many files suggest each type for each column. A second type means a drifting source."""
-    columns = _explode_records(_split_files(files)).select(
-        "*", F.posexplode_outer("header").alias("index", "column_name")
-    )
-    value = _field_at(F.col("index"))
-    inferred_type = (
-        F.when(F.count(value) == 0, "empty")
-        .when(F.bool_and(is_integer(value, max_digits=18)), "bigint")
-        .when(F.bool_and(is_number(value)), "double")
-        .when(F.count(parse_timestamp(value)) == F.count(value), "timestamp")
-        .otherwise("string")
-    )
-    first_of_its_name = F.array_position("header", F.col("column_name")) == F.col("index") + 1
     per_file = (
-        columns.where(first_of_its_name)
+        _column_values(_split_files(files), F.array_distinct("header"))
         .groupBy("source_name", "file_id", "landed_at", "column_name")
-        .agg(inferred_type.alias("inferred_type"), F.count(value).alias("filled_values"))
+        .agg(inferred_type(F.col("value")).alias("inferred_type"), F.count("value").alias("filled_values"))
     )
     return per_file.groupBy("source_name", "column_name", "inferred_type").agg(
         F.count("*").alias("files"),
@@ -101,6 +99,23 @@ def type_drift(files: DataFrame) -> DataFrame:
     )
 
 
+def undeclared_columns(files: DataFrame) -> DataFrame:
+    """The columns that a source does not declare, each with the `data_type` that fits all its files."""
+    declared = [F.when(F.col("source_name") == name, F.lit(["", *spec.columns])) for name, spec in SOURCES.items()]
+    split_files = _split_files(files).withColumn("undeclared", F.array_except("header", F.coalesce(*declared)))
+    # The records of a file without such columns need not be looked at.
+    split_files = split_files.withColumn("records", F.when(F.size("undeclared") > 0, F.col("records")))
+    columns = _column_values(split_files, F.col("undeclared")).groupBy("source_name", "column_name")
+    return columns.agg(inferred_type(F.col("value")).alias("data_type")).replace("empty", "string", "data_type")
+
+
+def latest_files(files: DataFrame) -> DataFrame:
+    """Of each delivery, the last file of every expected source. Files are chosen without their text."""
+    expected = files.where(F.col("source_name").isin(*SOURCES))
+    last = F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id")
+    return expected.join(expected.groupBy("drop_id", "source_name").agg(last).select("file_id"), "file_id", "left_semi")
+
+
 def check_headers(files: DataFrame) -> DataFrame:
     """The files of sources that have a contract, each with a `verdict` and the reasons for it.
 

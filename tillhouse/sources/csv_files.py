@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.errors import MissingSourcesError
-from tillhouse.functions.csv_text import first_line, header_name, split_fields
+from tillhouse.errors import DataError, MissingSourcesError
 from tillhouse.operators.columns import conform, normalize_names
 from tillhouse.session import configure, run_concurrently
 from tillhouse.sources import filesystem
-from tillhouse.sources.csv_lines import assemble_records, has_stray_quotes, read_lines
 from tillhouse.sources.schemas import SOURCES
 
 # RFC 4180: quotes are doubled, and white space belongs to the value.
@@ -29,30 +27,63 @@ _DIALECT = {
 _UNUSED_NULL_MARKER = "\uFDD0\uFDEF"
 
 
+def _quoting(spark: SparkSession, path: str) -> DataFrame:
+    """What each non-empty line of each file does to the state of being inside a quoted value.
+
+    Doubled quotes do nothing. A single one that is not at the start of a field `closes` a value or is
+    plain text, and leaves the state outside either way. Each later one `toggles` it.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+        F.replace("value", F.lit('""')).alias("single"),
+    )
+    unsettled = F.regexp_extract(F.reverse("single"), r'\A(?:[^"]++|"(?![^,]))*+', 0)
+    has_quote = F.col("single").contains('"')
+    return lines.where(F.col("value") != "").select(
+        "file",
+        "position",
+        (has_quote & F.col("single").rlike('[^,]"')).alias("closes"),
+        (has_quote & (F.regexp_count(unsettled, F.lit('"')) % 2 == 1)).alias("toggles"),
+        F.rtrim("value", F.lit("\r")).contains("\r").alias("has_return"),
+        F.col("value").endswith("\r").alias("ends_in_return"),
+    )
+
+
+def _require_closed_quotes(lines: DataFrame) -> None:
+    last_closing = lines.where("closes").groupBy("file").agg(F.max("position").alias("outside_at"))
+    toggles = lines.where("toggles").join(last_closing, "file", "left")
+    counts = toggles.where("outside_at IS NULL OR position >= outside_at").groupBy("file").count()
+    if unclosed := counts.where("count % 2 = 1").agg(F.min("file")).first()[0]:
+        raise DataError(f"A quote in {unclosed} is never closed")
+
+
+def _line_options(spark: SparkSession, path: str) -> dict:
+    """Whether values span lines, and then how lines end. Only the files' contents decide that."""
+    lines = _quoting(spark, path)
+    if lines.where("toggles OR has_return").isEmpty():
+        return {}
+    _require_closed_quotes(lines)
+    headers = lines.groupBy("file").agg(F.min_by("ends_in_return", "position").alias("ends_in_return"))
+    # Left to detect CRLF by itself, Spark would turn it into LF inside values too.
+    crlf = headers.agg(F.bool_and("ends_in_return")).first()[0]
+    return {"multiLine": True, "lineSep": "\r\n" if crlf else None}
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, *, infer_types: bool = False
 ) -> DataFrame:
     """Read CSV with a given schema, with inferred types, or else as text. No record is dropped.
 
-    A file whose header differs from the others fails the read instead of shifting columns. A large
-    file is read by many tasks even if its values span lines; a first scan finds out whether any do.
+    A quote that is never closed, or a header that differs from the others, fails the read and names
+    the file. Files are split over tasks unless a value spans lines; then each file is one task, so
+    such an export should come as a folder of parts.
     """
-    lines = read_lines(configure(spark), path)
-    breaks_value = (F.col("odd") == 1) | F.rtrim("line", F.lit("\r")).contains("\r")
-    spans_lines, is_split = lines.agg(F.bool_or(breaks_value), F.max("split") > 0).first()
-    options = {**_DIALECT, "mode": "PERMISSIVE", "nullValue": _UNUSED_NULL_MARKER}
-    rows = spark.read.options(**options).csv(
-        path, schema, header=True, inferSchema=infer_types, multiLine=spans_lines, enforceSchema=False
-    )
-    if not (spans_lines and is_split) or has_stray_quotes(lines):
-        return rows
-
-    names = F.transform(split_fields(first_line(F.col("record"))), header_name)
-    expected = F.transform(F.lit(rows.columns), header_name)
-    foreign_header = F.raise_error(f"The files in {path} do not have the same header")
-    is_data = F.when(~F.col("is_header"), True).when(names != expected, foreign_header)
-    fields = F.from_csv("record", rows.schema.toDDL(), options)
-    return assemble_records(lines).where(is_data).select(fields.alias("fields")).select("fields.*")
+    options = {"header": True, "mode": "PERMISSIVE", "nullValue": _UNUSED_NULL_MARKER, **_DIALECT}
+    options |= _line_options(configure(spark), path)
+    schema = schema or spark.read.csv(path, inferSchema=infer_types, **options).schema
+    return spark.read.csv(path, schema, enforceSchema=False, unescapedQuoteHandling="RAISE_ERROR", **options)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -76,7 +107,7 @@ class CsvDelivery:
         return filesystem.join(self.folder, self.file_names.get(table, f"{table}.csv"))
 
     def load(self, spark: SparkSession, tables: Collection[str]) -> dict[str, DataFrame]:
-        """The exports with tidy names and declared types. Fails naming every absent one."""
+        """The exports as `conform` types them, with tidy names. Fails naming every absent one."""
         missing = [path for path in map(self.path, tables) if not filesystem.exists(spark, path)]
         if missing:
             raise MissingSourcesError(missing)
