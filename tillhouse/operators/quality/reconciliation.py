@@ -119,8 +119,8 @@ def payment_gaps(fact: DataFrame) -> DataFrame:
     """
     billed, paid = F.col("item_revenue") + F.col("freight_value"), F.col("payment_value")
     settlement = (
-        F.when(paid == billed, "settled")
-        .when(F.col("item_count") == 0, "no_items")
+        F.when(F.col("item_count") == 0, "no_items")
+        .when(paid == billed, "settled")
         .when(paid == 0, "unpaid")
         .when(paid < billed, "underpaid")
         .otherwise("overpaid")
