@@ -96,17 +96,18 @@ def test_orders_fall_overdue_as_other_orders_move_the_clock(spark, tmp_path):
     assert as_set(listed.select("order_id", "days_overdue")) == {("b", 5)}
 
 
-@pytest.mark.parametrize("horizon", [None, "2 days"])
-def test_each_violation_is_counted_and_quarantined_once(spark, tmp_path, horizon):
+def test_each_violation_is_counted_and_quarantined_once(spark, tmp_path):
     people = [{"customer_id": "c-a", "customer_unique_id": person} for person in ("u", "v")]
     customers = frame(spark, CUSTOMERS, [*people, {"customer_id": "c-b"}])
-    feed = Feed(spark, tmp_path, ORDER_CHANGES, QualityMonitor, customers=customers, horizon=horizon)
+    feed = Feed(spark, tmp_path, ORDER_CHANGES, QualityMonitor, customers=customers)
     sound, broken = change(1, order("a")), change(2, order("b", None, order_status=None))
     assert as_set(feed.deliver(sound)) == {(date(2025, 1, 1), 1, 0, 0, 0, "PASS")}
     days = feed.deliver(sound, broken, broken, change(3, {"order_id": "a"}, "delete"), stop_once=True)
     assert as_set(days) == {(date(2025, 1, 1), 2, 1, 1, 1, "FAIL")}
     quarantined = feed.job().quarantine.read().select("change_id", "reasons")
     assert as_set(quarantined) == {(2, "missing_customer,bad_status,missing_purchase_time")}
+    long_delayed = change(4, order("a"), arrived_at="2024-12-14")
+    assert (date(2024, 12, 14), 1, 0, 0, 0, "PASS") in as_set(feed.deliver(long_delayed, sound))
 
 
 def test_the_split_alarm_goes_off_as_exposures_arrive(spark, tmp_path):
@@ -141,3 +142,50 @@ def test_each_landed_file_is_ingested_once(spark, tmp_path):
     assert as_set(counts) == {("sellers", date(2024, 5, 1), 2, 4)}
     stored = feed.job().bronze["sellers"].read().select("file_id", "seller_id")
     assert as_set(stored) == {(1, "two\nlines"), (1, "s"), (4, "two\nlines"), (4, "s")}
+
+
+def test_old_states_are_read_only_from_the_batches_that_hold_them(spark, tmp_path):
+    feed = Feed(spark, tmp_path, ORDER_CHANGES, DailyKpis, payments=frame(spark, PAYMENTS, []))
+    feed.deliver(change(1, order("old", "2024-01-01")))
+    for file in tmp_path.glob("job/order_states/*/*.parquet"):
+        file.write_text("made unreadable for this test")
+    feed.deliver(change(2, order("new", "2024-01-02")))
+    days = feed.deliver(change(3, order("new", "2024-01-01")))
+    assert as_set(days.select("order_date", "orders")) == {(date(2024, 1, 1), 2)}
+
+
+@pytest.mark.parametrize(
+    ("job_type", "spec", "row", "figure"),
+    [
+        (DailyKpis, PAYMENTS, {"order_id": "b", "payment_value": 1}, "revenue"),
+        (QualityMonitor, CUSTOMERS, {"customer_id": "c-b", "customer_unique_id": "u"}, "missing_customers"),
+    ],
+)
+def test_a_static_table_is_read_once(spark, tmp_path, job_type, spec, row, figure):
+    static, feed = tmp_path / "static.parquet", Feed(spark, tmp_path, ORDER_CHANGES, job_type)
+    pq.write_table(arrow_table(spec, [row]), static)
+    job = job_type(spark, str(tmp_path / "job"), spark.read.parquet(str(static)))
+    feed.job = lambda: job
+    feed.deliver(change(1, order("a")))
+    static.write_text("made unreadable for this test")
+    assert feed.deliver(change(2, order("b"))).first()[figure] == 1
+
+
+@pytest.mark.parametrize(
+    ("job_type", "spec", "row", "static"),
+    [
+        (SellerTotals, ORDER_ITEMS, {"order_id": "a", "seller_id": "s"}, {}),
+        (QualityMonitor, ORDER_CHANGES, change(1, order("a")), {"customers": CUSTOMERS}),
+        (DailyKpis, ORDER_CHANGES, change(1, order("a")), {"payments": PAYMENTS}),
+        (ExperimentMonitor, EXPOSURES, {"log_id": 1, "exposure_id": "e", "variant": "control"}, {}),
+    ],
+)
+def test_a_flood_on_one_key_is_reduced_before_the_shuffle(spark, tmp_path, job_type, spec, row, static):
+    feed = Feed(spark, tmp_path, spec, job_type, **{name: frame(spark, static[name], []) for name in static})
+    pq.write_table(arrow_table(spec, [row] * 30_000), feed.files / "flood.parquet")
+    query = feed.job().start(read_feed(spark, str(feed.files), spec))
+    query.awaitTermination()
+    step = query._jsq.streamingQuery().lastExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert 1 <= step.metrics().apply("shuffleRecordsWritten").value() <= 2

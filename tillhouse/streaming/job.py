@@ -40,15 +40,19 @@ def arrived_late(event_time: str, arrival_time: str) -> Column:
     return F.col(arrival_time) > F.col(event_time) + limit
 
 
-def first_deliveries(feed: DataFrame, key: str, arrival_time: str, horizon: str | None) -> DataFrame:
-    """Each `key` once. Without a horizon this is exact, and remembers every key for good.
+def batch_time() -> Column:
+    """A number that tells a stream's batches apart. Spark saves it, so a replayed batch has the same."""
+    return F.unix_millis(F.current_timestamp())
 
-    A `horizon` such as "14 days" bounds that state. It must cover the longest redelivery, because
-    rows whose arrival time is further behind the feed than that are discarded.
+
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it, however late its repeats come.
+
+    Unlike `dropDuplicates`, this is an aggregate: every task reduces its own rows before the shuffle,
+    so a row that floods the feed reaches its state as one row per task. It needs the update mode.
     """
-    if horizon is None:
-        return feed.dropDuplicates([key])
-    return feed.withWatermark(arrival_time, horizon).dropDuplicates([key, arrival_time])
+    rows = feed.withColumn("_batch", batch_time()).groupBy(*feed.columns)
+    return rows.agg((F.min("_batch") == F.max("_batch")).alias("_is_new")).where("_is_new").drop("_is_new")
 
 
 class StreamJob(ABC):

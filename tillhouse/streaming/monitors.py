@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,18 +17,20 @@ from tillhouse.operators.keys import join_summary, sum_per_key
 from tillhouse.operators.quality.gate import MAXIMUM_RATES
 from tillhouse.session import cached
 from tillhouse.sources.schemas import ORDER_STATUSES
-from tillhouse.sources.versions import BatchTable, UpsertTable, VersionedTable
+from tillhouse.sources.versions import BatchTable, VersionedTable
+from tillhouse.sources.workspace import materialize
 from tillhouse.streaming.job import StreamJob, arrived_late, first_deliveries
 
+_EXPERIMENT_DAY = ("experiment_name", "exposure_date")
+
 
 class QualityMonitor(StreamJob):
     """Contract violations per day of arrival. Violating changes are kept in `quarantine`."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, customers: DataFrame, horizon: str | None = None
-    ):
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folder: str, customers: DataFrame):
         super().__init__(spark, folder)
-        self.horizon = horizon
         self.customers = customers
         self.received = VersionedTable(spark, self.path("updates"))
         self.quarantine = BatchTable(spark, self.path("quarantine"))
@@ -35,14 +39,18 @@ class QualityMonitor(StreamJob):
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return first_deliveries(feed.where(~is_delete()), "change_id", "arrived_at", self.horizon)
+        return first_deliveries(feed.where(~is_delete()))
 
-    def _with_known_customer(self, changes: DataFrame) -> DataFrame:
-        """A stored batch has a known size, so a small one filters the customers without a shuffle."""
+    @cached_property
+    def _known_ids(self) -> DataFrame:
+        """The customer ids that lead to a person. The customers are read once, by the first batch."""
         people = self.customers.where(F.isnotnull("customer_unique_id"))
-        named = join_summary(people, changes.select("customer_id").distinct(), ["customer_id"], "left_semi")
-        known = named.select("customer_id", F.lit(True).alias("known_customer")).distinct()
-        return join_summary(changes, known, ["customer_id"])
+        return materialize(people.select("customer_id").distinct(), "known-customers")
+
+    def _with_known_customer(self, changes: DataFrame) -> DataFrame:
+        """A stored batch has a known size, so a small one filters the ids without a shuffle."""
+        named = self._known_ids.join(changes.select("customer_id").distinct(), "customer_id", "left_semi")
+        return join_summary(changes, named.withColumn("known_customer", F.lit(True)), ["customer_id"])
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         violations = {
@@ -75,35 +83,26 @@ class ExperimentMonitor(StreamJob):
 
     output_mode = "update"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        design: ExperimentDesign = DEFAULT_DESIGN,
-        horizon: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, design: ExperimentDesign = DEFAULT_DESIGN):
         super().__init__(spark, folder)
         self.design = design
-        self.horizon = horizon
-        self.days = UpsertTable(spark, self.path("days"), ["experiment_name", "exposure_date"])
+        self.days = BatchTable(spark, self.path("days"), merge=lambda rows: sum_per_key(rows, _EXPERIMENT_DAY))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        late = arrived_late("exposed_at", "logged_at")
-        counted = {arm: ~late & (F.col("variant") == arm) for arm in ARMS}
-        converted = F.col("converted") == 1
-        return (
-            first_deliveries(feed.where(is_usable()), "log_id", "logged_at", self.horizon)
-            .groupBy("experiment_name", F.to_date("exposed_at").alias("exposure_date"))
-            .agg(
-                *[F.count_if(counted[arm]).alias(f"{arm}_users") for arm in ARMS],
-                *[F.count_if(counted[arm] & converted).alias(f"{arm}_conversions") for arm in ARMS],
-                F.count_if(late).alias("late_rows"),
-            )
-            .withColumn("srm_detected", split_test(self.design)["srm_detected"].eqNullSafe(True))
+        entries = feed.where(is_usable()).withColumns(
+            {"exposure_date": F.to_date("exposed_at"), "late": arrived_late("exposed_at", "logged_at")}
         )
+        return first_deliveries(entries.select("log_id", *_EXPERIMENT_DAY, "variant", "converted", "late"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.days.write(batch, batch_id)
+        counted = {arm: ~F.col("late") & (F.col("variant") == arm) for arm in ARMS}
+        converted = F.col("converted") == 1
+        additions = batch.groupBy(*_EXPERIMENT_DAY).agg(
+            *[F.count_if(counted[arm]).alias(f"{arm}_users") for arm in ARMS],
+            *[F.count_if(counted[arm] & converted).alias(f"{arm}_conversions") for arm in ARMS],
+            F.count_if("late").alias("late_rows"),
+        )
+        self.days.write(additions, batch_id)
 
     def result(self) -> DataFrame:
-        return self.days.read()
+        return self.days.read().withColumn("srm_detected", split_test(self.design)["srm_detected"].eqNullSafe(True))

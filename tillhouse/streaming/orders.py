@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,11 @@ from tillhouse.operators.changes import is_delete, latest_changes
 from tillhouse.operators.columns import drop_repeats
 from tillhouse.operators.facts import payment_rollup
 from tillhouse.operators.keys import sum_per_key
+from tillhouse.session import cached
 from tillhouse.sources.schemas import ORDERS
 from tillhouse.sources.versions import BatchTable, VersionedTable
-from tillhouse.streaming.job import StreamJob, arrived_late
+from tillhouse.sources.workspace import materialize
+from tillhouse.streaming.job import StreamJob, arrived_late, batch_time
 
 # The statuses of an order that is still expected to arrive.
 OPEN_STATUSES = ("created", "approved", "invoiced", "processing", "shipped")
@@ -43,49 +47,61 @@ class DailyKpis(StreamJob):
     """Delivered orders by purchase date, following corrections, cancellations and deletes.
 
     When an order changes, its old state is taken out of its day's sums and the new one is put in,
-    so no day is ever recomputed. Changes that arrive late are kept in `late_changes` instead.
+    so no day is ever recomputed. Spark's state holds each order's last change and the batches that
+    touched it, and old states are looked up in those batches only, however long the history is.
+    Changes that arrive late are kept in `late_changes` instead.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, payments: DataFrame):
         super().__init__(spark, folder)
         self.payments = payments
-        self.late_changes = BatchTable(spark, self.path("late_changes"), merge=drop_repeats)
-        self.states = BatchTable(spark, self.path("order_states"), merge=latest_changes)
+        self.late_changes = BatchTable(spark, self.path("late_changes"))
+        self.states = VersionedTable(spark, self.path("order_states"))
         self.days = BatchTable(
             spark, self.path("days"), merge=lambda rows: sum_per_key(rows, ["order_date"])
         )
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        late = arrived_late("changed_at", "arrived_at")
-        self.late_changes.write(batch.where(late), batch_id)
+    @cached_property
+    def _paid(self) -> DataFrame:
+        """What each order paid. The payments are read once, by the first batch."""
+        return materialize(payment_rollup(drop_repeats(self.payments)).select("order_id", "payment_value"), "paid")
+
+    def prepare(self, feed: DataFrame) -> DataFrame:
         figures = F.struct(
             purchase_date().alias("order_date"),
             on_time_flag().alias("on_time"),
             delivery_days().alias("days"),
         )
-        states = batch.where(~late).select(
-            "order_id", "change_id", F.when(~is_delete() & is_delivered(), figures).alias("counted")
-        )
-        offered = self.states.write(latest_changes(states), batch_id)
-        self.days.write(self._day_deltas(offered, batch_id), batch_id)
-
-    def _moves(self, offered: DataFrame, batch_id: int) -> DataFrame:
-        """The counted states that a batch brings in (`sign` 1) and that it supersedes (-1)."""
-        known = self.states.read(before=batch_id) if batch_id else offered.limit(0)
-        previous = known.join(offered.select("order_id"), "order_id", "left_semi").toDF(
-            "order_id", "previous_id", "previous"
-        )
-        signed = F.create_map(F.lit(1), F.col("counted"), F.lit(-1), F.col("previous"))
-        return (
-            offered.join(previous, "order_id", "left")
-            .where(F.col("previous_id").isNull() | (F.col("change_id") > F.col("previous_id")))
-            .select("order_id", F.explode(signed).alias("sign", "state"))
-            .where(F.col("state").isNotNull())
-            .select("order_id", "sign", "state.*")
+        changes = feed.select(
+            "order_id",
+            F.when(arrived_late("changed_at", "arrived_at"), F.struct(*feed.columns)).alias("late_change"),
+            F.struct("change_id", F.when(~is_delete() & is_delivered(), figures).alias("counted")).alias("state"),
+            batch_time().alias("batch"),
         )
+        orders = changes.groupBy("order_id", "late_change")
+        updates = orders.agg(F.max("state").alias("state"), F.collect_set("batch").alias("batches"))
+        return updates.withColumn("batch", batch_time())
 
-    def _day_deltas(self, offered: DataFrame, batch_id: int) -> DataFrame:
-        payments = self.payments.join(offered.select("order_id"), "order_id", "left_semi")
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            late = batch.where(F.isnotnull("late_change") & (F.size("batches") == 1))
+            self.late_changes.write(late.select("late_change.*"), batch_id)
+            self.days.write(self._day_deltas(batch.where(F.isnull("late_change"))), batch_id)
+
+    def _states(self, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Store the states of a batch's orders. Returns them, and those that they supersede."""
+        seen = updates.select("batch", F.explode("batches").alias("seen")).distinct().collect()
+        current = self.states.write(updates.select("order_id", "state.*"), seen[0].batch if seen else 0)
+        earlier = [self.states.folder(row.seen) for row in seen if row.seen != row.batch]
+        stored = updates.sparkSession.read.schema(current.schema).parquet(*earlier) if earlier else current.limit(0)
+        return current, latest_changes(stored.join(current.select("order_id"), "order_id", "left_semi"))
+
+    def _day_deltas(self, updates: DataFrame) -> DataFrame:
+        current, previous = self._states(updates)
+        moves = current.withColumn("sign", F.lit(1)).unionByName(previous.withColumn("sign", F.lit(-1)))
+        paid = self._paid.join(current.select("order_id"), "order_id", "left_semi")
         summed = {
             "orders": F.lit(1),
             "revenue": F.col("payment_value"),
@@ -95,8 +111,9 @@ class DailyKpis(StreamJob):
             "durations": F.col("days").isNotNull().cast("int"),
         }
         return (
-            self._moves(offered, batch_id)
-            .join(payment_rollup(drop_repeats(payments)), "order_id", "left")
+            moves.where(F.isnotnull("counted"))
+            .select("order_id", "sign", "counted.*")
+            .join(paid, "order_id", "left")
             .groupBy("order_date")
             .agg(*[or_zero(F.sum(F.col("sign") * summed[name])).alias(name) for name in summed])
         )

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import union_all
-from tillhouse.sources.versions import UpsertTable
-from tillhouse.streaming.job import StreamJob
+from tillhouse.operators.keys import sum_per_key
+from tillhouse.sources.versions import BatchTable
+from tillhouse.streaming.job import StreamJob, first_deliveries
 
 
 class SellerTotals(StreamJob):
@@ -21,26 +22,20 @@ class SellerTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.totals = UpsertTable(spark, self.path("totals"), ["seller_id"])
+        self.totals = BatchTable(spark, self.path("totals"), merge=lambda rows: sum_per_key(rows, ["seller_id"]))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        new_lines = feed.dropDuplicates().select(
-            "seller_id", "price", "freight_value", F.lit(True).alias("is_line")
-        )
-        new_orders = feed.select("seller_id", "order_id").dropDuplicates()
-        return (
-            union_all([new_lines, new_orders])
-            .groupBy("seller_id")
-            .agg(
-                F.count("is_line").alias("item_rows"),
-                F.count("order_id").alias("orders"),
-                F.sum("price").alias("item_revenue"),
-                F.sum("freight_value").alias("freight_value"),
-            )
-        )
+        orders = feed.select("seller_id", "order_id", F.lit(False).alias("is_line"))
+        return first_deliveries(union_all([feed.withColumn("is_line", F.lit(True)), orders]))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.totals.write(batch, batch_id)
+        additions = batch.groupBy("seller_id").agg(
+            F.count_if("is_line").alias("item_rows"),
+            F.count_if(~F.col("is_line") & F.isnotnull("order_id")).alias("orders"),
+            F.sum("price").alias("item_revenue"),
+            F.sum("freight_value").alias("freight_value"),
+        )
+        self.totals.write(additions, batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read()
