@@ -4,6 +4,8 @@ import json
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_records, keyed, records, sql_records
@@ -16,9 +18,11 @@ from tillhouse.errors import (
     QualityGateError,
 )
 from tillhouse.operators.columns import INGESTED_AT, TRANSFORMED_AT, money_as_double, stamp, union_all
-from tillhouse.plans import experiments, incremental, lakehouse, refresh, serving
+from tillhouse.plans import experiments, incremental, lakehouse, refresh, serving, silver
 from tillhouse.plans.lake import BRONZE, DAILY_MART, FACT, GOLD, GOLD_TABLES, SILVER, Lake
 from tillhouse.queries.sql_text import load_sql
+from tillhouse.session import overridden
+from tillhouse.sources import filesystem
 from tillhouse.sources.schemas import ORDER_CHANGES, ORDER_FACT
 
 ORDERS = [
@@ -111,14 +115,45 @@ def test_a_build_that_stopped_in_gold_restarts_from_silver(spark, exports, lake,
     assert len(document(lake.state_path)["processed_partitions"]) == 3
 
 
-def test_gold_is_not_rebuilt_from_a_half_replaced_silver_layer(spark, lake):
-    sources = source_frames(spark, **sound_shop(ORDERS))
-    loaded = {table: at("2025-01-08" if table == "payments" else "2025-01-01") for table in sources}
-    lake.replace_all(SILVER, {table: stamp(sources[table], INGESTED_AT, loaded[table]) for table in sources})
+def test_gold_is_not_rebuilt_from_a_half_replaced_silver_layer(spark, exports, bad_exports, lake, monkeypatch):
+    lakehouse.build_lakehouse(spark, exports, lake.root)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(silver, "replace_bucketed", stop)
+        lakehouse.build_lakehouse(spark, bad_exports, lake.root)
     with pytest.raises(DataError, match="different builds"):
         lakehouse.rebuild_gold(spark, lake.root)
 
 
+def test_gold_is_rebuilt_from_silver_with_any_stamps_or_none(spark, lake, tmp_path):
+    sources = source_frames(spark, **sound_shop(ORDERS[:-1]))
+    for table, loaded in {"payments": "2025-01-08", "reviews": "2025-01-01"}.items():
+        sources[table] = stamp(sources[table], INGESTED_AT, at(loaded))
+    lake.replace_all(SILVER, sources)
+    lakehouse.rebuild_gold(spark, lake.root)
+    assert_gold_is_built_from(lake, sound_shop(ORDERS), tmp_path / "expected")
+
+
+def test_a_build_keeps_awkward_records_and_counts_unreadable_values(spark, lake, tmp_path):
+    # Made-up corruption: a decimal comma, an exponent, a time without a date and a stray inch mark.
+    shop = sound_shop([order("a", "2024-01-10 09:00:00.123456", order_approved_at="10:30:00"), order("b")])
+    for payment, text in zip(shop["payments"], ["12,50", "1e3"]):
+        payment["payment_value"] = text
+    exports = write_exports(tmp_path / "exports", shop)
+    header = "review_id,order_id,review_score,review_comment_message,title\n"
+    reviews = ['0,a,5,"two\nlines",5" nail\n', *(f"{n},a,5,fine,\n" for n in range(1, 200))]
+    Path(exports, "reviews.csv").write_text(header + "".join(reviews))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        lakehouse.build_lakehouse(spark, exports, lake.root)
+
+    assert lake.read(SILVER, "reviews").count() == 200
+    assert set(spark.read.parquet(lake.rejects_path).collect()) == {
+        ("payments", "payment_value", 2),
+        ("shop_orders", "order_approved_at", 1),
+    }
+    stored = keyed(lake.read_fact(), "order_id")["a"]
+    assert (stored["order_purchase_timestamp"].microsecond, stored["order_approved_at"]) == (123456, None)
+
+
 def test_the_compact_build_keeps_repeats_and_replaces_its_tables(spark, exports, bad_exports, lake):
     lakehouse.build_compact(spark, exports, lake.root, "compact")
     assert spark.table(f"compact.{FACT}").count() == 12
@@ -161,6 +196,20 @@ def test_changes_are_gated_and_recorded_only_once_fully_applied(spark, exports,
     assert document(lake.state_path) == recorded
 
 
+def test_a_restated_table_survives_a_stop_at_any_point(spark, lake, monkeypatch):
+    lake.replace(GOLD, DAILY_MART, spark.range(9))
+    with pytest.raises((PySparkException, Py4JJavaError), match="stopped"):
+        lake.restate(GOLD, DAILY_MART, lambda rows: rows.where("assert_true(id < 8, 'stopped') IS NULL"))
+    assert lake.read(GOLD, DAILY_MART).count() == 9
+
+    moves = [filesystem.move, stop]
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(filesystem, "move", lambda *arguments: moves.pop(0)(*arguments))
+        lake.restate(GOLD, DAILY_MART, lambda rows: rows.where("id < 5"))
+    lake.restate(GOLD, DAILY_MART, lambda rows: rows.where("id < 5"))
+    assert lake.read(GOLD, DAILY_MART).count() == 5
+
+
 def stored_fact(spark, lake, orders):
     rows = [{"order_id": f"order-{n}", "payment_value": 100, "purchase_year": 2024} for n in range(orders)]
     lake.replace_fact(frame(spark, ORDER_FACT, rows))

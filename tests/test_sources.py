@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_records, records
 from tests.made_up import frame, order
 from tillhouse.errors import DataError, MissingColumnsError, MissingSourcesError
-from tillhouse.operators.columns import INGESTED_AT, drop_repeats, stamp
+from tillhouse.operators.columns import INGESTED_AT, REJECTED, drop_repeats, stamp
 from tillhouse.operators.keys import sum_per_key
 from tillhouse.session import overridden
-from tillhouse.sources import catalog, parquet, run_state, workspace
+from tillhouse.sources import catalog, filesystem, parquet, run_state, workspace
 from tillhouse.sources.csv_files import CsvDelivery, read_csv, write_csv
 from tillhouse.sources.schemas import ORDERS, REVIEWS
-from tillhouse.sources.versions import BatchTable, UpsertTable, VersionedTable
+from tillhouse.sources.versions import BatchTable, VersionedTable
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -49,7 +49,8 @@ def test_every_value_survives_csv(spark, tmp_path, breaks, split_size):
     ]
     reviews, delivery = frame(spark, REVIEWS, rows), CsvDelivery(str(tmp_path))
     write_csv(reviews, delivery.path("reviews"))
-    assert_same_records(records(delivery.load(spark, ["reviews"])["reviews"]), records(reviews))
+    loaded = delivery.load(spark, ["reviews"])["reviews"]
+    assert_same_records(records(loaded), records(reviews.withColumn(REJECTED, F.lit(""))))
 
 
 @pytest.mark.parametrize("note", ["plain", '"two\r\nlines"'])
@@ -67,7 +68,7 @@ def test_exports_get_tidy_names_and_declared_types(spark, tmp_path, note, split_
         ("payment_installments", None),
         ("payment_value", Decimal("12.50")),
     ]
-    assert first["shop.note"].split() == note.strip('"').split()
+    assert first["shop.note"] == note.strip('"')
     assert (short["order_id"], short["payment_type"]) == ("007", None)
 
 
@@ -117,6 +118,43 @@ def test_an_inch_mark_does_not_swallow_later_records(spark, tmp_path, split_size
     )
 
 
+PLAIN_RECORDS = [(str(n), "a", "b") for n in range(1, 200)]
+
+
+def with_plain_records(start, line_end="\n"):
+    return start + "".join(line_end + ",".join(record) for record in PLAIN_RECORDS) + line_end
+
+
+@pytest.mark.parametrize(
+    ("start", "line_end", "first"),
+    [
+        ('id,x,y\n0,"two\nlines",5" nail', "\n", ("0", "two\nlines", '5" nail')),
+        ('id,x,y\n0,5" nail,"two\n"', "\n", ("0", '5" nail', "two\n")),
+        ('\nid,x,y\n0,"\n",""","', "\n", ("0", "\n", '",')),
+        ('id,x,y\r\n0,"two\r\nlines","one\nmore"', "\r\n", ("0", "two\r\nlines", "one\nmore")),
+    ],
+    ids=["inch_mark_last", "inch_mark_first", "blank_first_line", "crlf"],
+)
+def test_rows_do_not_depend_on_the_split_size(spark, tmp_path, split_size, start, line_end, first):
+    (tmp_path / "export.csv").write_text(with_plain_records(start, line_end), newline="")
+    assert read_csv(spark, str(tmp_path)).collect() == [first, *PLAIN_RECORDS]
+
+
+@pytest.mark.parametrize("record", ['0,"open,b', '0,5" nail,"', '0,"a\nb","open ""twice""'])
+def test_an_unclosed_quote_is_refused_by_file_name(spark, tmp_path, split_size, record):
+    # Made-up exports, one of them corrupted.
+    (tmp_path / "sound.csv").write_text(with_plain_records('id,x,y\n0,"two\nlines",b'))
+    (tmp_path / "torn.csv").write_text(with_plain_records(f"id,x,y\n{record}"))
+    with pytest.raises(DataError, match="torn.csv is never closed"):
+        read_csv(spark, str(tmp_path))
+
+
+def test_a_later_quoted_value_does_not_hide_an_unclosed_quote(spark, tmp_path):
+    (tmp_path / "torn.csv").write_text(with_plain_records('id,x,y\n0,"open,b') + '200,"quoted",b\n')
+    with pytest.raises((PySparkException, Py4JJavaError), match="torn.csv"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
 def test_files_with_different_headers_are_not_mixed(spark, tmp_path, split_size):
     for name, header in {"a.csv": "id,text", "b.csv": "text,id"}.items():
         (tmp_path / name).write_text(header + '\n1,"two\nlines"' * 20)
@@ -196,11 +234,30 @@ def test_compaction_and_replays_do_not_change_a_keyed_table(spark, tmp_path):
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
 
 
-def test_the_newest_batch_wins_an_upsert(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), ["month"])
-    table.write(months(spark, (1, 10), (2, 20), (None, 30)), 0)
-    table.write(months(spark, (1, None), (None, 3)), 1)
-    assert dict(table.read().collect()) == {1: None, 2: 20, None: 3}
+def test_a_document_stays_whole_if_its_replacement_stops_midway(spark, tmp_path, monkeypatch):
+    path, resolve = tmp_path / "state.json", filesystem._resolve
+    filesystem.write_text(spark, str(path), "earlier")
+
+    def failing(spark, path):
+        real, location = resolve(spark, path)
+
+        def create(*arguments):
+            stream = real.create(*arguments)
+
+            def write_half(content):
+                stream.write(content[:2])
+                raise OSError("stopped")
+
+            return SimpleNamespace(write=write_half, close=stream.close)
+
+        return SimpleNamespace(create=create, makeQualified=real.makeQualified), location
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(filesystem, "_resolve", failing)
+        filesystem.write_text(spark, str(path), "later")
+    assert path.read_text() == "earlier"
+    filesystem.write_text(spark, str(path), "later")
+    assert spark.read.text(str(path)).collect() == [("later",)]
 
 
 def test_repeats_from_different_loads_keep_the_first_stamp(spark):

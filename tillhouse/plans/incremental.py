@@ -1,16 +1,23 @@
 """Keep stored tables current between full builds, by recomputing only what a change touches.
 
-The jobs on gold take the whole change feed since silver was loaded. They can be run again with the
-same or a longer feed, which also repairs a run that was stopped.
+Only the fact rows of changed orders are built anew. The other rows of their months are taken from
+the stored fact, of which no other month is read beyond its ids and dates. The jobs on gold take the
+whole change feed since silver was loaded, and can be run again with the same or a longer feed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.orders import partition_month_start, purchase_date, purchase_month_start
+from tillhouse.functions.orders import partition_month_start, purchase_date
 from tillhouse.operators.changes import (
+    is_delete,
+    latest_changes,
     latest_reviews,
     merge_changes,
     touched_dates,
@@ -22,11 +29,12 @@ from tillhouse.operators.keys import flag_listed
 from tillhouse.operators.sales import daily_sales_kpis
 from tillhouse.operators.segments import customer_rfm
 from tillhouse.operators.tables import ShopTables
-from tillhouse.plans.lake import CUSTOMER_MART, DAILY_MART, FACT, GOLD, SILVER, Lake
+from tillhouse.plans.lake import CUSTOMER_MART, DAILY_MART, FACT, GOLD, Lake
 from tillhouse.plans.publish import enforce_gate
-from tillhouse.session import cached
+from tillhouse.plans.silver import read_silver
 from tillhouse.sources.parquet import empty_partitions, rebalanced, replace_partitions
 from tillhouse.sources.run_state import record_success
+from tillhouse.sources.schemas import ORDERS
 from tillhouse.sources.versions import VersionedTable
 from tillhouse.sources.workspace import materialize
 
@@ -42,18 +50,36 @@ def upsert_reviews(reviews: VersionedTable, load: DataFrame) -> DataFrame:
     return reviews.write(latest_reviews(candidates))
 
 
-def restate_daily_kpis(
-    lake: Lake, silver: ShopTables, changes: DataFrame, published: DataFrame
-) -> DataFrame:
+@dataclass(frozen=True)
+class FactDelta:
+    """What a feed does to a stored fact.
+
+    `days` and `months` are the purchase dates and months, null included, that a changed order leaves
+    or enters. `rows` are all the fact rows that those months hold afterwards.
+    """
+
+    days: DataFrame
+    months: list[date | None]
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, published: DataFrame, silver: ShopTables, changes: DataFrame) -> FactDelta:
+        latest = materialize(latest_changes(changes.select(*ORDERS.columns, "change_id", "change_type")), "changes")
+        days = materialize(touched_dates(published, latest), "touched-days")
+        months = [row.month_start for row in _months_of(days).collect()]
+        rebuilt = materialize(_fact_of(latest.where(~is_delete()).select(*ORDERS.columns), silver), "changed-fact")
+        unchanged = published.where(_in_months(months)).join(latest.select("order_id"), "order_id", "left_anti")
+        return cls(days, months, rebuilt.unionByName(unchanged))
+
+
+def restate_daily_kpis(lake: Lake, silver: ShopTables, changes: DataFrame) -> DataFrame:
     """Recompute the days of the gold daily mart that the feed touches. Returns their `order_date`.
 
-    `published` holds the orders as the stored mart counts them, so that a day which an order has
-    since left is corrected too.
+    The mart has to be that of the stored fact, which tells the days that orders have since left.
     """
-    days = materialize(touched_dates(published, changes), "touched-days")
-    orders = _current_orders_in(silver, changes, purchase_date(), days)
-    _replace_days(lake, days, _fact_of(orders, silver))
-    return days
+    delta = FactDelta.of(lake.read_fact(), silver, changes)
+    _replace_days(lake, delta)
+    return delta.days
 
 
 def refresh_fact_partitions(lake: Lake, silver: ShopTables, changes: DataFrame) -> DataFrame:
@@ -61,11 +87,10 @@ def refresh_fact_partitions(lake: Lake, silver: ShopTables, changes: DataFrame)
 
     Returns the `month_start` of those months, null for the undated partition.
     """
-    months = materialize(_months_of(touched_dates(lake.read_fact(), changes)), "touched-months")
-    orders = _current_orders_in(silver, changes, purchase_month_start(), months)
-    _replace_months(lake, months, orders, _fact_of(orders, silver))
+    delta = FactDelta.of(lake.read_fact(), silver, changes)
+    _replace_months(lake, delta)
     record_success(lake.read_fact(), lake.state_path)
-    return months
+    return _months_of(delta.days)
 
 
 def apply_change_feed(lake: Lake, changes: DataFrame, gated: bool = True) -> None:
@@ -75,18 +100,14 @@ def apply_change_feed(lake: Lake, changes: DataFrame, gated: bool = True) -> Non
     replaced. Quintiles depend on every customer, so that mart is rebuilt whole. The seller mart does
     not depend on the orders.
     """
-    silver, published = ShopTables(lake.read_all(SILVER, FACT_SOURCES)).measured(), lake.read_fact()
-    days = materialize(touched_dates(published, changes), "touched-days")
-    months = _months_of(days)
-    orders = _current_orders_in(silver, changes, purchase_month_start(), months)
-    with cached(_fact_of(orders, silver)) as rebuilt:
-        if gated:
-            current = with_changes_merged(silver.replacing(order_changes=changes))
-            untouched = _outside(published, partition_month_start(), months)
-            enforce_gate(current, untouched.unionByName(rebuilt), lake.report_path)
-        # The days go first: a rerun finds them from where the stored fact still has the orders.
-        _replace_days(lake, days, _within(rebuilt, purchase_date(), days))
-        _replace_months(lake, months, orders, rebuilt)
+    silver, published = read_silver(lake, FACT_SOURCES), lake.read_fact()
+    delta = FactDelta.of(published, silver, changes)
+    if gated:
+        current = with_changes_merged(silver.replacing(order_changes=changes))
+        enforce_gate(current, published.where(~_in_months(delta.months)).unionByName(delta.rows), lake.report_path)
+    # The days go first: a rerun finds them from where the stored fact still has the orders.
+    _replace_days(lake, delta)
+    _replace_months(lake, delta)
     fact = lake.read_fact()
     lake.replace(GOLD, CUSTOMER_MART, customer_rfm(fact))
     record_success(fact, lake.state_path)
@@ -96,18 +117,10 @@ def _months_of(days: DataFrame) -> DataFrame:
     return days.select(F.trunc("order_date", "month").alias("month_start")).distinct()
 
 
-def _within(rows: DataFrame, period: Column, periods: DataFrame) -> DataFrame:
-    return flag_listed(rows, "listed", period, periods).where(F.col("listed")).drop("listed")
-
-
-def _outside(rows: DataFrame, period: Column, periods: DataFrame) -> DataFrame:
-    return flag_listed(rows, "listed", period, periods).where(~F.col("listed")).drop("listed")
-
-
-def _current_orders_in(
-    silver: ShopTables, changes: DataFrame, period: Column, periods: DataFrame
-) -> DataFrame:
-    return materialize(_within(merge_changes(silver, changes), period, periods), "touched-orders")
+def _in_months(months: Collection[date | None]) -> Column:
+    """A condition on a fact's partition columns alone, so that other months are never opened."""
+    month = partition_month_start()
+    return F.when(month.isNull(), None in months).otherwise(month.isin(list(filter(None, months))))
 
 
 def _fact_of(orders: DataFrame, silver: ShopTables) -> DataFrame:
@@ -119,20 +132,24 @@ def _fact_of(orders: DataFrame, silver: ShopTables) -> DataFrame:
 
     children = silver.join_keys(("customers", *ORDER_CHILDREN))
     frames = {"shop_orders": orders, **{table: related(table, key) for table, key in children}}
-    tables = ShopTables(frames, silver.with_repeats - {"shop_orders"}, silver.even_keys)
+    bucket_keys = silver.bucket_keys.intersection(children)
+    tables = ShopTables(frames, silver.with_repeats - {"shop_orders"}, silver.even_keys, bucket_keys)
     return order_fact(tables.measured(tables.join_keys(["shop_orders"])))
 
 
-def _replace_days(lake: Lake, days: DataFrame, fact: DataFrame) -> None:
-    kept = _outside(lake.read(GOLD, DAILY_MART), F.col("order_date"), days)
-    # The merged mart is complete elsewhere before the folder that it was read from is replaced.
-    merged = materialize(kept.unionByName(daily_sales_kpis(fact)), "daily-mart")
-    lake.replace(GOLD, DAILY_MART, merged)
+def _replace_days(lake: Lake, delta: FactDelta) -> None:
+    def revise(mart: DataFrame) -> DataFrame:
+        kept = flag_listed(mart, "touched", F.col("order_date"), delta.days).where("NOT touched").drop("touched")
+        orders = flag_listed(delta.rows, "touched", purchase_date(), delta.days).where("touched")
+        return kept.unionByName(daily_sales_kpis(orders))
+
+    lake.restate(GOLD, DAILY_MART, revise)
 
 
-def _replace_months(lake: Lake, months: DataFrame, orders: DataFrame, fact: DataFrame) -> None:
+def _replace_months(lake: Lake, delta: FactDelta) -> None:
     path = lake.path(GOLD, FACT)
-    replace_partitions(stamp(rebalanced(fact, FACT_PARTITIONS), TRANSFORMED_AT), path, FACT_PARTITIONS)
-    emptied = months.subtract(orders.select(purchase_month_start()).distinct())
-    values = emptied.select(F.year("month_start"), F.month("month_start")).collect()
-    empty_partitions(lake.spark, path, FACT_PARTITIONS, values)
+    filled = {month for (month,) in delta.rows.select(partition_month_start()).distinct().collect()}
+    # Spark swaps the partitions only once all are written, so they can be read in the same job.
+    replace_partitions(stamp(rebalanced(delta.rows, FACT_PARTITIONS), TRANSFORMED_AT), path, FACT_PARTITIONS)
+    emptied = [(month.year, month.month) if month else (None, None) for month in set(delta.months) - filled]
+    empty_partitions(lake.spark, path, FACT_PARTITIONS, emptied)

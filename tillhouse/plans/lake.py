@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+import uuid
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -23,6 +24,7 @@ FACT = ORDER_FACT.name
 DAILY_MART = "daily_sales_kpis"
 SELLER_MART = "seller_performance"
 CUSTOMER_MART = "customer_rfm"
+EXPERIMENT = "experiment_results"
 GOLD_TABLES = (FACT, DAILY_MART, SELLER_MART, CUSTOMER_MART)
 
 
@@ -52,9 +54,14 @@ class Lake:
         """Where the quality report goes unless a job is given another place."""
         return self.path("reports", "quality.json")
 
+    @property
+    def rejects_path(self) -> str:
+        """Where a load counts, by source and column, the values that did not fit their type."""
+        return self.path("reports", "rejected_values")
+
     @property
     def experiment_dir(self) -> str:
-        return self.path(GOLD, "experiment_results")
+        return self.path(GOLD, EXPERIMENT)
 
     def has(self, layer: str, table: str) -> bool:
         return filesystem.exists(self.spark, self.path(layer, table))
@@ -73,6 +80,19 @@ class Lake:
     def replace(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
         return replace_table(rows, self.path(layer, table))
 
+    def restate(self, layer: str, table: str, revise: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace a table with a revision of itself, which is written aside and then moved in.
+
+        The earlier version stays readable meanwhile and is then kept under `superseded`. A run that
+        stopped between the two moves is completed by the next one.
+        """
+        path, draft = self.path(layer, table), self.path("drafts", layer, table)
+        if not self.has(layer, table) and filesystem.exists(self.spark, draft):
+            filesystem.move(self.spark, draft, path)
+        replace_table(revise(self.read(layer, table)), draft)
+        filesystem.move(self.spark, path, self.path("superseded", layer, table, uuid.uuid4().hex))
+        filesystem.move(self.spark, draft, path)
+
     def replace_all(self, layer: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         stored = run_concurrently(
             self.spark, lambda table: self.replace(layer, table, tables[table]), tables

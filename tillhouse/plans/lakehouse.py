@@ -7,14 +7,13 @@ last, and tells whether a build got to its end.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.errors import DataError
-from tillhouse.operators.columns import INGESTED_AT, drop_repeats, stamp, union_all
-from tillhouse.operators.facts import FACT_SOURCES, FIRST_KEYS, compact_order_fact
+from tillhouse.operators.columns import INGESTED_AT, reject_counts, stamp
+from tillhouse.operators.facts import FACT_SOURCES, compact_order_fact
 from tillhouse.operators.sales import compact_daily_kpis, daily_sales_kpis
 from tillhouse.operators.segments import customer_rfm
 from tillhouse.operators.sellers import seller_performance
@@ -31,17 +30,16 @@ from tillhouse.plans.lake import (
 )
 from tillhouse.plans.publish import write_gated_fact
 from tillhouse.plans.serving import register_gold
-from tillhouse.session import run_concurrently, shuffle_partitions
+from tillhouse.plans.silver import build_silver, read_silver
+from tillhouse.session import run_concurrently
 from tillhouse.sources.csv_files import CsvDelivery
-from tillhouse.sources.parquet import replace_bucketed
+from tillhouse.sources.parquet import replace_table
 from tillhouse.sources.run_state import record_success
 from tillhouse.sources.schemas import SOURCES
 
 GOLD_SOURCES = (*FACT_SOURCES, "sellers")
 DEFAULT_DATABASE = "marketplace"
 
-_FEWEST_ROWS_PER_BUCKET = 20_000
-
 
 def build_lakehouse(
     spark: SparkSession,
@@ -57,8 +55,8 @@ def build_lakehouse(
     shuffles, but takes the right to create tables in the session's current database.
     """
     lake, run_time = Lake(spark, output_dir), datetime.now(UTC)
-    bronze = lake.replace_all(BRONZE, _stamped_exports(spark, source, SOURCES, run_time))
-    _build_gold(lake, _build_silver(lake, bronze, bucketed), report_path, run_time)
+    bronze = _load_exports(lake, BRONZE, source, SOURCES, run_time)
+    _build_gold(lake, build_silver(lake, bronze, bucketed), report_path, run_time)
     return lake
 
 
@@ -68,43 +66,18 @@ def rebuild_gold(spark: SparkSession, lake_dir: str, report_path: str | None = N
     A build that stopped earlier, with only some of silver replaced, has to be run again instead.
     """
     lake = Lake(spark, lake_dir)
-    silver = lake.read_all(SILVER, GOLD_SOURCES)
-    loads = union_all(rows.select(INGESTED_AT).limit(1) for rows in silver.values())
-    if len(set(loads.collect())) > 1:
-        raise DataError(f"The silver tables in {lake_dir} come from different builds")
-    _build_gold(lake, ShopTables(silver).measured(), report_path, datetime.now(UTC))
+    _build_gold(lake, read_silver(lake, GOLD_SOURCES), report_path, datetime.now(UTC))
     return lake
 
 
-def _stamped_exports(
-    spark: SparkSession, source: CsvDelivery | str, tables: Collection[str], run_time: datetime
+def _load_exports(
+    lake: Lake, layer: str, source: CsvDelivery | str, tables: Collection[str], run_time: datetime
 ) -> dict[str, DataFrame]:
-    exports = CsvDelivery.of(source).load(spark, tables)
-    return {table: stamp(rows, INGESTED_AT, run_time) for table, rows in exports.items()}
-
-
-def _bucket_count(largest: DataFrame) -> int:
-    """One bucket per shuffle partition, as far as Spark allows and the files do not get tiny."""
-    spark = largest.sparkSession
-    allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    return max(min(shuffle_partitions(spark), allowed, largest.count() // _FEWEST_ROWS_PER_BUCKET), 2)
-
-
-def _build_silver(lake: Lake, bronze: Mapping[str, DataFrame], bucketed: bool) -> ShopTables:
-    """Drop the repeats. Where the fact's key is even, that same shuffle buckets the table by it."""
-    even_keys = ShopTables(bronze).measured().even_keys
-    bucket_keys = even_keys.intersection(FIRST_KEYS.items() if bucketed else ())
-    buckets = _bucket_count(bronze["order_items"])
-
-    def refine(table: str) -> DataFrame:
-        key = FIRST_KEYS.get(table)
-        if (table, key) not in bucket_keys:
-            return lake.replace(SILVER, table, drop_repeats(bronze[table]))
-        rows = drop_repeats(bronze[table].repartition(buckets, key))
-        return replace_bucketed(rows, lake.path(SILVER, table), key, buckets)
-
-    stored = dict(zip(bronze, run_concurrently(lake.spark, refine, bronze)))
-    return ShopTables(stored, even_keys=even_keys, bucket_keys=bucket_keys)
+    """Store the typed and stamped exports in a layer, and the counts of their rejected values."""
+    exports = CsvDelivery.of(source).load(lake.spark, tables)
+    stored = lake.replace_all(layer, {table: stamp(rows, INGESTED_AT, run_time) for table, rows in exports.items()})
+    replace_table(reject_counts(stored), lake.rejects_path)
+    return stored
 
 
 def _build_gold(lake: Lake, silver: ShopTables, report_path: str | None, run_time: datetime) -> None:
@@ -127,8 +100,7 @@ def build_compact(
     written, and are returned as read from there.
     """
     lake, run_time = Lake(spark, output_dir), datetime.now(UTC)
-    exports = _stamped_exports(spark, source, FACT_SOURCES, run_time)
-    silver = ShopTables(lake.replace_all(SILVER, exports)).measured()
+    silver = ShopTables(_load_exports(lake, SILVER, source, FACT_SOURCES, run_time)).measured()
     fact = lake.replace_fact(compact_order_fact(silver), run_time)
     daily = lake.replace(GOLD, DAILY_MART, compact_daily_kpis(fact))
     return register_gold(lake, database, {FACT: fact, DAILY_MART: daily})

@@ -73,11 +73,10 @@ def fact_partition_refresh(
 def daily_kpis_incremental(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the daily mart, restate just the days that the feed touches, and return all days."""
+    """Store the fact and the daily mart, restate just the days that the feed touches, and return all days."""
     lake, silver = inputs.output_lake(spark, output_dir), inputs.fact_sources(spark, data_dir)
-    lake.replace(GOLD, DAILY_MART, daily_sales_kpis(order_fact(silver)))
-    feed = inputs.change_feed(spark, data_dir)
-    days = incremental.restate_daily_kpis(lake, silver, feed, silver.frames[ORDERS.name])
+    lake.replace(GOLD, DAILY_MART, daily_sales_kpis(lake.replace_fact(order_fact(silver))))
+    days = incremental.restate_daily_kpis(lake, silver, inputs.change_feed(spark, data_dir))
     mart = lake.read(GOLD, DAILY_MART)
     return money_as_double(flag_listed(mart, "restated", F.col("order_date"), days))
 

@@ -11,13 +11,13 @@ from tillhouse.operators.columns import quoted
 from tillhouse.sources import filesystem
 
 
-def _location(spark: SparkSession, path: str) -> str:
+def location_clause(spark: SparkSession, path: str) -> str:
     escaped = filesystem.absolute_uri(spark, path).replace("\\", "\\\\").replace("'", "\\'")
     return f"LOCATION '{escaped}'"
 
 
 def create_database(spark: SparkSession, database: str, path: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {_location(spark, path)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {location_clause(spark, path)}")
 
 
 def register_table(
@@ -40,7 +40,7 @@ def register_table(
         spark.sql(f"DROP TABLE {name}")
     layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
     columns = schema.toNullable().toDDL()
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} {_location(spark, path)}")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} {location_clause(spark, path)}")
     if partition_by:
         spark.catalog.recoverPartitions(name)
     return spark.table(name).select(*map(quoted, schema.names))

@@ -34,6 +34,14 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path at which there is nothing yet."""
+    (filesystem, origin), (_, destination) = _resolve(spark, source), _resolve(spark, target)
+    filesystem.mkdirs(destination.getParent())
+    if filesystem.exists(destination) or not filesystem.rename(origin, destination):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one small file in place of any earlier one, which stays whole until the new one is."""
     hadoop = spark._jvm.org.apache.hadoop.fs

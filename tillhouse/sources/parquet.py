@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Collection, Sequence
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import configure
 from tillhouse.sources import filesystem
+from tillhouse.sources.catalog import location_clause
 from tillhouse.sources.schemas import TableSpec
 
 # The folder name that Spark gives to a null partition value.
@@ -65,6 +67,19 @@ def replace_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> Data
     return stored if stored.inputFiles() else replace_table(rows, path)
 
 
+def read_bucketed(spark: SparkSession, path: str, key: str, buckets: int) -> DataFrame:
+    """Read what `replace_bucketed` wrote, in such a way that Spark knows of the buckets again."""
+    plain, table = spark.read.parquet(path), f"bucketed_{uuid.uuid4().hex}"
+    if not all(re.search(r"_\d{5,}\.[^/]*$", name) for name in plain.inputFiles()):
+        return plain
+    layout = f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS"
+    spark.sql(f"CREATE TABLE {table} ({plain.schema.toDDL()}) USING parquet {layout} {location_clause(spark, path)}")
+    try:
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 def empty_partitions(
     spark: SparkSession,
     path: str,
