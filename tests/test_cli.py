@@ -1,5 +1,8 @@
+from datetime import date
+
 import pytest
 
+from tests.comparison import keyed
 from tests.made_up import order, sound_shop, write_exports, write_tables
 from tillhouse.cli import main
 
@@ -26,10 +29,41 @@ def test_build_then_ask_in_sql(spark, tmp_path, capsys):
 
     assert main(["register", str(lake), "--database", "from_shell"]) == 0
     assert spark.table("from_shell.fact_orders").count() == 6
+    assert main(["star", str(lake), "--database", "from_shell"]) == 0
+    assert [spark.table(f"from_shell.{name}").count() for name in ("fact_sales", "dim_date")] == [6, 153]
     assert main(["experiment", f"{lake}/gold/fact_orders", f"{lake}/test", "--name", "shade"]) == 0
     assert "shade" in capsys.readouterr().out
 
 
+def test_reports_come_from_gold_alone(spark, tmp_path, capsys):
+    lake, data = str(tmp_path / "lake"), write_tables(tmp_path / "data", SHOP)
+    days = ["--start", "2024-02-01", "--end", "2024-03-01"]
+    assert main(["dashboard", lake]) == 1
+    assert "the build must run first" in capsys.readouterr().err
+    for table in ("fact_orders", "daily_sales_kpis"):
+        assert main(["query", table, data, "--set", f"output_dir={lake}"]) == 0
+    assert [folder.name for folder in (tmp_path / "lake").iterdir()] == ["gold"]
+
+    assert main(["dashboard", lake, *days, "--save", f"{tmp_path}/panels"]) == 0
+    panels = keyed(spark.read.parquet(f"{tmp_path}/panels").where("metric = 'revenue'"), "panel", "item")
+    revenue = {key: row["value"] for key, row in panels.items()}
+    assert revenue == {("cards", "total"): 24, ("trend", "2024-02-01"): 12, ("trend", "2024-03-01"): 12}
+
+    assert main(["measures", lake, *days[:2], "--by", "customer_state", "--save", f"{tmp_path}/measures"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/measures").first()[:3] == ("QB", 60, 5)
+    assert main(["extract", lake, f"{tmp_path}/extract"]) == 0
+    assert spark.read.csv(f"{tmp_path}/extract", header=True).count() == 6
+
+
+def test_a_date_range_can_be_set(spark, tmp_path):
+    data, days = write_tables(tmp_path / "data", SHOP), ["--set", "start=2024-02-01", "--set", "end=2024-03-15"]
+    for name in ("daily_trend", "period_kpis"):
+        assert main(["query", name, data, *days, "--save", f"{tmp_path}/{name}"]) == 0
+    trend = keyed(spark.read.parquet(f"{tmp_path}/daily_trend"), "order_date")
+    assert sorted(trend) == [date(2024, 2, 1), date(2024, 3, 1)]
+    assert spark.read.parquet(f"{tmp_path}/period_kpis").select("period", "orders").collect() == [("chosen", 2)]
+
+
 def test_unfit_data_gives_a_message_and_a_failing_status(tmp_path, capsys):
     exports = write_exports(tmp_path / "exports", SHOP)
     assert main(["build", exports, str(tmp_path / "lake"), "--file-name", "sellers=shops.csv"]) == 1

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_records, keyed, records, sql_records
-from tests.made_up import change, order, sound_shop, source_frames, write_exports, write_tables
+from tests.made_up import change, frame, order, sound_shop, source_frames, write_exports, write_tables
 from tillhouse.cli import QUERIES
 from tillhouse.operators import facts, history
 from tillhouse.operators.columns import conform
@@ -17,12 +17,14 @@ from tillhouse.operators.fulfillment import seller_fulfillment
 from tillhouse.operators.tables import ShopTables
 from tillhouse.operators.tiles import with_tiles
 from tillhouse.plans import publish
+from tillhouse.plans.incremental import FactDelta
 from tillhouse.plans.lake import SILVER, Lake
 from tillhouse.plans.lakehouse import build_lakehouse
+from tillhouse.plans.silver import read_silver
 from tillhouse.queries import inputs
 from tillhouse.queries.sql_text import load_sql
 from tillhouse.session import overridden
-from tillhouse.sources.schemas import SOURCES
+from tillhouse.sources.schemas import ORDER_CHANGES, SOURCES
 
 
 @pytest.fixture
@@ -156,7 +158,8 @@ def test_only_the_orders_are_shuffled_after_silver(spark, tmp_path, as_if_large,
     exports = write_exports(tmp_path / "exports", sound_shop([order("a"), order("b")]))
     tables_before = spark.catalog.listTables()
     lake = build_lakehouse(spark, exports, str(tmp_path / "the lake"))
-    assert [plan.count("Exchange") for plan in plans] == [1]
+    explained_fact(read_silver(lake, facts.FACT_SOURCES))
+    assert [plan.count("Exchange") for plan in plans] == [1, 1]
     assert lake.read(SILVER, "order_items").count() == 2
     assert spark.catalog.listTables() == tables_before
 
@@ -178,6 +181,22 @@ def test_a_date_range_skips_the_stored_facts_other_months(spark, data_dirs, tmp_
     assert re.search(r"PartitionFilters: \[[^]]*2024-03-01[^]]*2024-04-01", plan_of(within, capsys))
 
 
+def test_a_change_reads_only_the_months_that_it_touches(spark, tmp_path, capsys):
+    silver = ShopTables(source_frames(spark, **sound_shop([order(f"o{n}", f"2024-0{n}-15") for n in range(1, 7)])))
+    lake = Lake(spark, str(tmp_path))
+    lake.replace_fact(facts.order_fact(silver))
+    delta = FactDelta.of(lake.read_fact(), silver, frame(spark, ORDER_CHANGES, [change(1, order("o2", "2024-03-01"))]))
+    filters = re.search(r"PartitionFilters: \[[^]]*purchase_month[^]]*", plan_of(delta.rows, capsys))[0]
+    assert sorted(re.findall(r"2024-\d\d", filters)) == ["2024-02", "2024-03"]
+    assert sorted(keyed(delta.rows, "order_id")) == ["o2", "o3"]
+
+
+def test_a_statement_builds_only_the_tables_that_it_names(spark, tmp_path):
+    frame(spark, SOURCES["sellers"], [{"seller_id": "s"}] * 2).write.parquet(f"{tmp_path}/sellers.parquet")
+    (tmp_path / "question.sql").write_text("SELECT count(*) FROM Sellers")
+    assert QUERIES["adhoc_sql_over_views"](spark, str(tmp_path), str(tmp_path / "question.sql")).first() == (1,)
+
+
 def test_top_lists_are_cut_before_they_are_gathered(spark, data_dirs, capsys):
     data = data_dirs["sf0.001"]
     assert "TakeOrderedAndProject" in plan_of(QUERIES["top_sellers"](spark, data), capsys)

@@ -9,16 +9,22 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
 from pathlib import Path
+from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import DataError
 from tillhouse.operators.experiments.design import ExperimentDesign
 from tillhouse.operators.experiments.readout import flatten_results
+from tillhouse.operators.facts import purchased_between
+from tillhouse.operators.measures import evaluate_measures
 from tillhouse.plans import incremental, lakehouse, serving
+from tillhouse.plans.dashboard import serve_dashboard
 from tillhouse.plans.experiments import run_order_experiment
-from tillhouse.plans.lake import GOLD, SILVER, Lake
+from tillhouse.plans.lake import DAILY_MART, GOLD, Lake
 from tillhouse.plans.refresh import WeeklyRefresh, current_week
+from tillhouse.plans.silver import read_silver
+from tillhouse.plans.star import STAR_SOURCES, publish_star
 from tillhouse.queries import (
     analysis,
     changes,
@@ -109,26 +115,49 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a SQL file over the stored silver and gold tables."""
+    return serving.query_lake(Lake(spark, args.lake), args.file.read_text("utf-8"), dict(args.parameter))
+
+
+def _star(spark: SparkSession, args: Namespace) -> None:
+    """Publish and register the star schema, from the stored silver tables and order fact."""
     lake = Lake(spark, args.lake)
-    tables = serving.stored_tables(lake, SILVER) | serving.stored_tables(lake, GOLD)
-    return serving.run_sql(spark, tables, args.file.read_text("utf-8"), dict(args.parameter))
+    publish_star(lake, read_silver(lake, STAR_SOURCES), lake.read_fact(), args.database)
+
+
+def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Serve the cards, trends, top sellers and experiment decision from the stored gold tables."""
+    return serve_dashboard(spark, Lake(spark, args.lake).path(GOLD), args.start, args.end)
+
+
+def _measures(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Evaluate the business measures on the stored order fact, by any of its columns."""
+    fact = Lake(spark, args.lake).read_fact()
+    if args.start or args.end:
+        fact = fact.where(purchased_between(args.start or date.min, args.end or date.max))
+    return evaluate_measures(fact, args.by)
+
+
+def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Export the stored daily mart as date-ordered CSV for BI tools."""
+    return serving.export_kpis(Lake(spark, args.lake).read(GOLD, DAILY_MART), args.output)
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made queries over a folder of raw Parquet tables."""
     query = QUERIES[args.query]
-    defaults = {name: parameter.default for name, parameter in inspect.signature(query).parameters.items()}
-    return query(spark, args.data, **{name: _like(defaults.get(name), text) for name, text in args.set})
+    types = get_type_hints(query)
+    return query(spark, args.data, **{name: _typed(text, types.get(name)) for name, text in args.set})
 
 
-def _like(default: object, text: str) -> object:
-    """An argument from the command line, in the type of its default. Times are UTC unless they say."""
-    if isinstance(default, datetime):
+def _typed(text: str, annotation: object) -> object:
+    """An argument from the command line, in its declared type. Times are UTC unless they say."""
+    types = get_args(annotation) or (annotation,)
+    if datetime in types:
         time = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
         return time if time.tzinfo else time.replace(tzinfo=UTC)
-    if isinstance(default, date):
+    if date in types:
         return date.fromisoformat(text)
-    return int(text) if isinstance(default, int) else text
+    return int(text) if int in types else text
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -150,7 +179,7 @@ def _pair(text: str) -> tuple[str, str]:
 
 def _parser() -> ArgumentParser:
     exports, lake, report, buckets = (ArgumentParser(add_help=False) for _ in range(4))
-    database, design, saved = (ArgumentParser(add_help=False) for _ in range(3))
+    database, design, saved, days = (ArgumentParser(add_help=False) for _ in range(4))
     pairs = {"type": _pair, "action": "append", "default": []}
     exports.add_argument("exports", help="folder of CSV exports")
     exports.add_argument("--file-name", metavar="TABLE=FILE", help="if not TABLE.csv", **pairs)
@@ -159,6 +188,8 @@ def _parser() -> ArgumentParser:
     buckets.add_argument("--no-buckets", dest="bucketed", action="store_false", help="keep silver plain")
     database.add_argument("--database", default=lakehouse.DEFAULT_DATABASE)
     saved.add_argument("--save", help="new folder for the whole result, as Parquet")
+    days.add_argument("--start", type=date.fromisoformat, help="first purchase date, as YYYY-MM-DD")
+    days.add_argument("--end", type=date.fromisoformat, help="last purchase date")
     for field in fields(ExperimentDesign):
         flag = "--" + field.name.replace("_", "-")
         design.add_argument(flag, type=type(field.default), default=field.default)
@@ -176,6 +207,10 @@ def _parser() -> ArgumentParser:
     command("rebuild", _rebuild, lake, report)
     command("compact-build", _compact_build, exports, lake, database)
     command("register", _register, lake, database)
+    command("star", _star, lake, database)
+    command("dashboard", _dashboard, lake, days, saved)
+    command("measures", _measures, lake, days, saved).add_argument("--by", nargs="*", default=[], metavar="COLUMN")
+    command("extract", _extract, lake).add_argument("output", help="folder for the CSV files")
 
     apply_changes = command("apply-changes", _apply_changes, lake)
     apply_changes.add_argument("changes", help="the order change feed, as Parquet")

@@ -1,10 +1,11 @@
-"""Sharper readings of an experiment: by customer, by segment, and adjusted for past spend."""
+"""Sharper readings of an experiment: by customer, by segment, by later orders and adjusted for past spend."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.inference import two_sided_p_value
 from tillhouse.functions.numbers import or_zero, ratio, sample_variance, varies
 from tillhouse.operators.experiments.design import (
     ARMS,
@@ -54,6 +55,59 @@ def customer_level_test(exposures: DataFrame, alpha: float = DEFAULT_DESIGN.alph
     )
 
 
+def _with_corrections(tests: DataFrame, name: str) -> DataFrame:
+    """Add `holm_p` and `bh_p`, which adjust the non-null p-values of each experiment's few tests."""
+    ascending = Window.partitionBy("experiment_name").orderBy(F.asc_nulls_last("p_value"), name)
+    up_to_here = ascending.rowsBetween(Window.unboundedPreceding, 0)
+    from_here = ascending.rowsBetween(0, Window.unboundedFollowing)
+    p_value, rank = F.col("p_value"), F.row_number().over(ascending)
+    count = F.count(p_value).over(Window.partitionBy("experiment_name"))
+    monotone = {"holm_p": F.max("holm_p").over(up_to_here), "bh_p": F.min("bh_p").over(from_here)}
+    return tests.withColumns({"holm_p": (count - rank + 1) * p_value, "bh_p": count * p_value / rank}).withColumns(
+        {column: F.when(p_value.isNotNull(), F.least(value, F.lit(1.0))) for column, value in monotone.items()}
+    )
+
+
+def _later_orders(exposures: DataFrame, fact: DataFrame, window_hours: int) -> DataFrame:
+    """Each experiment's people with their orders in the window. Those who are no unit have no `variant`."""
+    participant = ["experiment_name", "customer_unique_id"]
+    is_unit = F.isnotnull("customer_unique_id") & ~varies(F.col("variant") == CONTROL)
+    variant = F.when(F.bool_or(F.col("variant") == CONTROL), CONTROL).otherwise(TREATMENT)
+    people = exposures.groupBy(*participant).agg(
+        F.when(is_unit, variant).alias("variant"), F.min("exposed_at").alias("since")
+    )
+    people = materialize(people, "people")
+    bought, since = F.col("order_purchase_timestamp"), F.col("since")
+    outcomes = (
+        people.where(F.isnotnull("variant"))
+        .join(fact, "customer_unique_id")
+        .where((bought >= since) & (bought < since + F.make_dt_interval(hours=F.lit(window_hours))))
+        .groupBy(*participant, "order_id")
+        .agg(F.sum("payment_value").alias("paid"), F.bool_or(F.col("delivered_on_time") == 0).alias("late"))
+        .groupBy(*participant)
+        .agg(F.count("*").alias("orders"), F.sum("paid").alias("revenue"), F.count_if("late").alias("late_orders"))
+    )
+    return people.join(outcomes, participant, "left")
+
+
+def secondary_metrics(exposures: DataFrame, fact: DataFrame, window_hours: int = 720) -> DataFrame:
+    """Test each experiment's effect on the orders, revenue and late orders that follow exposure.
+
+    The units are those of `customer_level_test`. Their orders count from their first exposure until
+    `window_hours` later, and Holm's method corrects for testing three metrics at once.
+    """
+    metrics = ("orders", "revenue", "late_orders")
+    outcomes = _later_orders(exposures, fact, window_hours).unpivot(
+        ["experiment_name", "variant"], [or_zero(name).cast("double").alias(name) for name in metrics], "metric", "value"
+    )
+    tests = outcomes.groupBy("experiment_name", "metric").agg(
+        *[F.count(in_arm(arm, "value")).alias(f"{arm}_customers") for arm in ARMS],
+        *[F.avg(in_arm(arm, "value")).alias(f"{arm}_mean") for arm in ARMS],
+        ratio(mean_difference("value"), difference_error("value")).alias("z_score"),
+    )
+    return _with_corrections(tests.withColumn("p_value", two_sided_p_value(F.col("z_score"))), "metric").drop("bh_p")
+
+
 def segment_lift(
     exposures: DataFrame, segment: str = "customer_state", alpha: float = DEFAULT_DESIGN.alpha
 ) -> DataFrame:
@@ -74,17 +128,8 @@ def segment_lift(
             "test.p_value",
         )
     )
-    ascending = Window.partitionBy("experiment_name").orderBy("p_value", segment)
-    up_to_here = ascending.rowsBetween(Window.unboundedPreceding, 0)
-    from_here = ascending.rowsBetween(0, Window.unboundedFollowing)
-    p_value, rank = F.col("p_value"), F.row_number().over(ascending)
-    tests = F.count("*").over(Window.partitionBy("experiment_name"))
-    return (
-        tested.withColumns({"holm_p": (tests - rank + 1) * p_value, "bh_p": tests * p_value / rank})
-        .withColumn("holm_p", F.least(F.max("holm_p").over(up_to_here), F.lit(1.0)))
-        .withColumn("bh_p", F.least(F.min("bh_p").over(from_here), F.lit(1.0)))
-        .withColumn("holm_significant", F.col("holm_p") < alpha)
-        .withColumn("bh_significant", F.col("bh_p") < alpha)
+    return _with_corrections(tested, segment).withColumns(
+        {"holm_significant": F.col("holm_p") < alpha, "bh_significant": F.col("bh_p") < alpha}
     )
 
 

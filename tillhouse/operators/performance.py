@@ -24,20 +24,24 @@ from tillhouse.sources.workspace import materialize
 UNKNOWN_CATEGORY = "unknown"
 
 
-def with_categories(tables: ShopTables) -> ShopTables:
-    """Give each item its `category`, in English where a translation exists.
+def product_categories(tables: ShopTables) -> DataFrame:
+    """Each listed product's `category`, in English where a translation exists.
 
     A product that is listed under several categories takes the first in code-point order.
     """
     local, english = "product_category_name", "product_category_name_english"
-    categories = (
+    return (
         tables.frames["products"]
         .groupBy("product_id")
         .agg(F.min(local).alias(local))
         .join(tables["category_translation"], local, "left")
         .select("product_id", F.coalesce(english, local).alias("category"))
     )
-    items = join_summary(tables.frames["order_items"], categories, ["product_id"])
+
+
+def with_categories(tables: ShopTables) -> ShopTables:
+    """Give each item the `category` of its product."""
+    items = join_summary(tables.frames["order_items"], product_categories(tables), ["product_id"])
     return tables.replacing(order_items=items.fillna({"category": UNKNOWN_CATEGORY}))
 
 

@@ -71,6 +71,13 @@ def evaluate_gate(tables: ShopTables, fact: DataFrame) -> DataFrame:
     return run_checks(_tallies(tables, fact), _gate_checks())
 
 
+def evaluate_gate_by(tables: ShopTables, fact: DataFrame, group: Column, groups: DataFrame) -> DataFrame:
+    """The five checks, a row each, for every one of `groups`: a column of the values of `group`."""
+    (name,) = groups.columns
+    tallies = union_all([_tallies(tables, fact, group.alias(name)), groups])
+    return tallies.groupBy(name).agg(F.array(*_gate_checks()).alias("checks")).select(name, F.inline("checks"))
+
+
 def partition_health(tables: ShopTables, fact: DataFrame) -> DataFrame:
     """The gate applied to each purchase month on its own, with unrounded rates."""
     return (

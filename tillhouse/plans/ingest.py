@@ -2,15 +2,30 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.columns import INGESTED_AT, stamp
-from tillhouse.operators.landing import ACCEPTED, QUARANTINED, check_headers, parse_files
+from tillhouse.errors import DataError
+from tillhouse.operators.columns import INGESTED_AT, REJECTED, reject_counts, stamp
+from tillhouse.operators.landing import (
+    ACCEPTED,
+    QUARANTINED,
+    check_headers,
+    parse_files,
+    typed_records,
+    undeclared_columns,
+)
 from tillhouse.operators.quality.contracts import with_violations
 from tillhouse.operators.tables import ShopTables
+from tillhouse.plans.lake import BRONZE, Lake
 from tillhouse.sources.parquet import replace_table
-from tillhouse.sources.schemas import TableSpec
+from tillhouse.sources.schemas import SOURCES, TableSpec
+from tillhouse.sources.workspace import new_folder
+
+AUDIT_COLUMNS = ("file_id", REJECTED, INGESTED_AT)
+MAX_UNDECLARED_COLUMNS = 5_000
 
 
 def ingest_landed_files(files: DataFrame, spec: TableSpec, path: str) -> DataFrame:
@@ -18,6 +33,36 @@ def ingest_landed_files(files: DataFrame, spec: TableSpec, path: str) -> DataFra
     return replace_table(stamp(parse_files(files, spec), INGESTED_AT), path)
 
 
+def staged_by_source(files: DataFrame) -> DataFrame:
+    """The files of the eight sources in a folder each, so that loading one reads no other's text."""
+    expected = files.where(F.col("source_name").isin(*SOURCES))
+    return replace_table(expected, new_folder(files.sparkSession, "files"), ["source_name"])
+
+
+def ingest_evolving(files: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+    """Replace all eight bronze tables, keeping undeclared columns, and store the reject counts.
+
+    An undeclared column gets the narrowest type that fits its values in all of the source's files.
+    One that is named like an audit column is stored with `_in_file` behind its name.
+    """
+    lake, run_time, files = Lake(files.sparkSession, output_dir), datetime.now(UTC), staged_by_source(files)
+    undeclared = sorted(undeclared_columns(files).limit(MAX_UNDECLARED_COLUMNS + 1).collect())
+    if len(undeclared) > MAX_UNDECLARED_COLUMNS:
+        raise DataError(f"The files have over {MAX_UNDECLARED_COLUMNS} undeclared columns; do some lack a header?")
+
+    def bronze(spec: TableSpec) -> DataFrame:
+        further = {row.column_name: row.data_type for row in undeclared if row.source_name == spec.name}
+        values = [
+            F.col("values")[name].alias(f"{name}_in_file" if name in AUDIT_COLUMNS else name)
+            for name in (*spec.columns, *further)
+        ]
+        return stamp(typed_records(files, spec, further).select(*values, "file_id", REJECTED), INGESTED_AT, run_time)
+
+    stored = lake.replace_all(BRONZE, {name: bronze(spec) for name, spec in SOURCES.items()})
+    replace_table(reject_counts(stored), lake.rejects_path)
+    return stored
+
+
 def _store_by_verdict(rows: DataFrame, path: str) -> DataFrame:
     """One pass writes both `verdict=accepted` and `verdict=quarantined`, so they always add up."""
     return replace_table(rows, path, ["verdict"])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,7 @@ from tillhouse.operators.columns import union_all
 from tillhouse.operators.facts import FACT_PARTITIONS
 from tillhouse.operators.quality.reconciliation import control_totals
 from tillhouse.operators.sales import kpi_extract
-from tillhouse.plans.lake import BRONZE, FACT, GOLD, GOLD_TABLES, SILVER, Lake
+from tillhouse.plans.lake import BRONZE, GOLD, GOLD_TABLES, SILVER, Lake
 from tillhouse.sources import filesystem
 from tillhouse.sources.catalog import create_database, expose_views, register_table
 from tillhouse.sources.csv_files import read_csv, write_csv
@@ -32,7 +34,7 @@ def register_gold(
             name,
             lake.path(GOLD, name),
             rows.schema,
-            FACT_PARTITIONS if name == FACT else (),
+            [column for column in FACT_PARTITIONS if column in rows.columns],
         )
         for name, rows in tables.items()
     }
@@ -55,13 +57,25 @@ def latest_partition(spark: SparkSession, table: str) -> DataFrame:
 
 def run_sql(
     spark: SparkSession,
-    tables: Mapping[str, DataFrame],
+    tables: Mapping[str, Callable[[], DataFrame]],
     statement: str,
     parameters: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Run an analyst's statement over named tables. `:name` markers take their `parameters`."""
-    expose_views(tables)
-    return spark.sql(statement, args=dict(parameters or {}))
+    """Run an analyst's statement over named tables. `:name` markers take their `parameters`.
+
+    Each table is given as a function, which is called only if the statement or a parameter names it.
+    """
+    parameters = dict(parameters or {})
+    words = set(re.findall(r"\w+", " ".join([statement, *map(str, parameters.values())]).lower()))
+    expose_views({name: table() for name, table in tables.items() if name in words})
+    return spark.sql(statement, args=parameters)
+
+
+def query_lake(lake: Lake, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+    """Run a statement over the stored silver and gold tables. Only those that it names are opened."""
+    layers = dict.fromkeys(SOURCES, SILVER) | dict.fromkeys(GOLD_TABLES, GOLD)
+    tables = {table: partial(lake.read, layer, table) for table, layer in layers.items() if lake.has(layer, table)}
+    return run_sql(lake.spark, tables, statement, parameters)
 
 
 def export_kpis(daily: DataFrame, path: str) -> DataFrame:

@@ -142,6 +142,12 @@ def segment_lift_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     return refinements.segment_lift(inputs.exposures(spark, data_dir))
 
 
+def experiment_secondary_metrics(spark: SparkSession, data_dir: str, window_hours: int = 720) -> DataFrame:
+    """Each experiment's effect on its customers' later orders, revenue and late deliveries."""
+    fact = inputs.fact(spark, data_dir, using=["payments"])
+    return refinements.secondary_metrics(inputs.exposures(spark, data_dir), fact, window_hours)
+
+
 def cuped_adjusted_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's lift with the noise removed that its customers' earlier spend explains."""
     cleaned = inputs.exposures(spark, data_dir)

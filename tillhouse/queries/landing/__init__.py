@@ -7,10 +7,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import landing
-from tillhouse.plans import ingest
+from tillhouse.operators.columns import money_as_double, union_all
+from tillhouse.operators.quality.profile import column_profile
+from tillhouse.plans import deliveries, ingest
 from tillhouse.plans.lake import BRONZE
 from tillhouse.queries import inputs
-from tillhouse.sources.schemas import ORDERS, REVIEWS, TableSpec
+from tillhouse.sources.schemas import ORDERS, REVIEWS, SOURCES, TableSpec
 
 FRESHNESS_CHECK_TIME = datetime(2025, 2, 1, tzinfo=UTC)
 
@@ -35,6 +37,21 @@ def bronze_reviews_ingest(
     return _ingest(spark, data_dir, output_dir, REVIEWS).select("file_id", *REVIEWS.columns)
 
 
+def bronze_evolving_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store all landed files by source, undeclared columns included, and profile every stored column."""
+    lake = inputs.output_lake(spark, output_dir)
+    bronze = ingest.ingest_evolving(inputs.landed_files(spark, data_dir), lake.root)
+    columns = union_all(column_profile(bronze[name].drop(*ingest.AUDIT_COLUMNS), SOURCES[name]) for name in SOURCES)
+    counted = columns.join(spark.read.parquet(lake.rejects_path), ["source_name", "column_name"], "left")
+    return counted.fillna({"rejected_values": 0}).select(*columns.drop("total").columns, "rejected_values", "total")
+
+
+def landed_drops_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the deliveries that are complete, keep their contracts and pass the gate; say why not the rest."""
+    lake = inputs.output_lake(spark, output_dir)
+    return money_as_double(deliveries.publish_drops(inputs.landed_files(spark, data_dir), lake.root))
+
+
 def file_contract_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

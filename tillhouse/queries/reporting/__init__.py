@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from contextlib import suppress
 from datetime import date
+from functools import cache, partial
 from importlib.resources import files
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.errors import EmptyArmError
 from tillhouse.functions.orders import purchase_month_start
-from tillhouse.operators import facts, measures, sales, segments, sellers
-from tillhouse.operators.columns import money_as_double
+from tillhouse.operators import facts, measures, sales, segments, sellers, star
+from tillhouse.operators.columns import money_as_double, union_all
 from tillhouse.operators.quality.gate import partition_profile
 from tillhouse.plans import serving
-from tillhouse.plans.lake import CUSTOMER_MART, DAILY_MART, FACT, SELLER_MART
+from tillhouse.plans.dashboard import serve_dashboard
+from tillhouse.plans.experiments import run_order_experiment
+from tillhouse.plans.lake import CUSTOMER_MART, DAILY_MART, FACT, GOLD, SELLER_MART
+from tillhouse.plans.star import STAR_SOURCES, publish_star
 from tillhouse.queries import inputs
 from tillhouse.sources.schemas import SOURCES
 from tillhouse.sources.workspace import materialize
@@ -64,15 +70,19 @@ def latest_partition_check(
 def adhoc_sql_over_views(
     spark: SparkSession, data_dir: str, sql_file: str | None = None
 ) -> DataFrame:
-    """Run an analyst's SQL file over the silver and gold tables, each a view of its own name."""
-    silver = inputs.silver(spark, data_dir, SOURCES)
-    fact = materialize(facts.order_fact(silver), "fact")
+    """Run an analyst's SQL file over the silver and gold tables, building only those that it names."""
+
+    def source(table: str) -> DataFrame:
+        return inputs.distinct(spark, data_dir, [table])[table]
+
+    # The fact stays a plan, so that Spark skips the sources of the columns that go unused.
+    fact = cache(partial(inputs.fact, spark, data_dir))
     views = {
-        **{table: silver[table] for table in SOURCES},
+        **{table: partial(source, table) for table in SOURCES},
         FACT: fact,
-        DAILY_MART: sales.daily_sales_kpis(fact),
-        SELLER_MART: sellers.seller_performance(silver),
-        CUSTOMER_MART: segments.customer_rfm(fact),
+        DAILY_MART: lambda: sales.daily_sales_kpis(fact()),
+        SELLER_MART: partial(inputs.seller_mart, spark, data_dir),
+        CUSTOMER_MART: lambda: segments.customer_rfm(fact()),
     }
     statement = (Path(sql_file) if sql_file else EXAMPLE_ANALYSIS).read_text(encoding="utf-8")
     return money_as_double(serving.run_sql(spark, views, statement))
@@ -85,20 +95,41 @@ def kpi_extract(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return money_as_double(serving.export_kpis(daily, path))
 
 
-def period_kpis(
-    spark: SparkSession, data_dir: str, periods: Mapping[str, sales.DateRange] = DASHBOARD_PERIODS
-) -> DataFrame:
-    """The dashboard's cards (orders, revenue, order value, on-time rate) for each date range."""
+def period_kpis(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
+    """The dashboard's cards (orders, revenue, order value, on-time rate) for a chosen range or the usual ones."""
     daily = sales.daily_sales_kpis(inputs.fact(spark, data_dir, using=["payments"]))
-    return money_as_double(sales.period_kpis(daily, periods))
+    return money_as_double(sales.period_kpis(daily, {"chosen": (start, end)} if start or end else DASHBOARD_PERIODS))
 
 
-def daily_trend(
-    spark: SparkSession, data_dir: str, period: sales.DateRange = (None, None)
-) -> DataFrame:
+def daily_trend(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
     """Revenue, review score and delivery time of the days with sales, in date order."""
     daily = sales.daily_sales_kpis(inputs.fact(spark, data_dir, using=["payments", "reviews"]))
-    return money_as_double(sales.daily_trend(daily, period))
+    return money_as_double(sales.daily_trend(daily, (start, end)))
+
+
+def dashboard_from_gold(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish two marts and the experiment, then serve all days and one quarter from those files alone."""
+    lake = inputs.output_lake(spark, output_dir)
+    fact = lake.replace_fact(inputs.fact(spark, data_dir))
+    lake.replace_all(GOLD, {DAILY_MART: sales.daily_sales_kpis(fact), SELLER_MART: inputs.seller_mart(spark, data_dir)})
+    with suppress(EmptyArmError):
+        run_order_experiment(spark, lake.path(GOLD, FACT), lake.experiment_dir)
+    periods = {"all": (None, None), "quarter": (date(2024, 7, 1), date(2024, 9, 30))}
+    return union_all(
+        serve_dashboard(spark, lake.path(GOLD), *days).select(F.lit(period).alias("period"), "*")
+        for period, days in periods.items()
+    )
+
+
+def star_schema_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Publish the star schema, and read its sales by month, seller state, category and segment."""
+    used = ("order_id", "customer_unique_id", "order_status", "order_purchase_timestamp", "payment_value")
+    fact = materialize(inputs.fact(spark, data_dir, using=["payments"]).select(*used, *facts.FACT_PARTITIONS), "fact")
+    lake, silver = inputs.output_lake(spark, output_dir), inputs.distinct(spark, data_dir, STAR_SOURCES)
+    tables = publish_star(lake, silver, fact, database or inputs.new_database_name())
+    return money_as_double(star.sales_by_dimensions(tables))
 
 
 def calendar_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
