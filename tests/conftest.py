@@ -31,12 +31,15 @@ def spark(tmp_path_factory):
     return session
 
 
+class DataFolders(dict):
+    def __missing__(self, size: str) -> str:
+        return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
-    """Folders of raw tables by name: three sizes of realistic data, and two that the tests make."""
-    sizes = {size: Path(os.environ["TEST_DATA_DIR"], size) for size in ("sf0.001", "sf0.01", "sf0.1")}
-    return {
-        **{size: str(folder) for size, folder in sizes.items()},
-        "unruly": write_tables(tmp_path_factory.mktemp("unruly"), unruly_shop()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
-    }
+    """Folders of raw tables by name: two that the tests make, and on demand the sizes of realistic data."""
+    return DataFolders(
+        unruly=write_tables(tmp_path_factory.mktemp("unruly"), unruly_shop()),
+        empty=write_tables(tmp_path_factory.mktemp("empty"), {}),
+    )
