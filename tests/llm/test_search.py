@@ -2,13 +2,14 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparison import records
 from tests.llm.corpus import table, with_clashing_columns
 from tillhouse.llm import queries
 from tillhouse.llm.centroids import CentroidGraph, balanced_centroids, nearest
-from tillhouse.llm.hamming_search import MultiIndex, nearest_codes, sign_code
+from tillhouse.llm.hamming_search import Segments, nearest_codes, sign_code
 from tillhouse.llm.neighbours import IndexSettings, build_index, search
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -42,7 +43,7 @@ def recall(found, vectors: dict[int, list[float]], asked: list[int], k: int) ->
 def hamming_brute_force(codes: dict[int, bytes], asked: list[int], k: int) -> dict[int, list[tuple]]:
     def others(query: int):
         for other, code in codes.items():
-            if other != query and len(code) == len(codes[query]):
+            if other != query:
                 yield (int.from_bytes(code) ^ int.from_bytes(codes[query])).bit_count(), other
 
     return {query: sorted(others(query))[:k] for query in asked}
@@ -96,22 +97,20 @@ def test_lists_are_balanced_and_the_graph_finds_the_near_centroids():
         assert sorted(graph.search(point, 1.5, 1)) == np.flatnonzero(distances <= 1.5 * distances.min()).tolist()
 
 
-@pytest.mark.parametrize(("count", "size"), [(0, 2), (3, 1), (500, 1), (3000, 3), (2000, 8), (300, 17)])
-def test_the_multi_index_is_exact(count, size):
-    draw = np.random.default_rng(count)
-    codes, asked = (draw.integers(256, size=(rows, size), dtype=np.uint8) for rows in (count, 20))
-    distances = np.unpackbits(asked[:, None] ^ codes, axis=2).sum(axis=2)
-    best = np.argsort(distances, axis=1, kind="stable")[:, :7]
-    expected = [(query, row, distances[query, row]) for query in range(20) for row in best[query]]
-    assert list(zip(*MultiIndex(codes).nearest(asked, 7))) == expected
+def test_a_query_is_sent_to_few_cells_of_a_huge_table():
+    segments = Segments.for_table(bits=64, rows=10**10, cell_rows=1 << 14)
+    query = pa.record_batch({"id": [1], "code": [b"any code"], "limit": [64]})
+    cells = np.concatenate([probes["cell"] for probes in segments.probes(3, [query])])
+    assert len(set(cells)) == len(cells) < 0.002 * (segments.count << segments.cell_bits)
 
 
-def test_sharded_search_is_exact_with_a_hot_code_and_odd_rows(spark):
-    draw = np.random.default_rng(0)
-    codes = {one: draw.bytes(3) if one % 3 else b"hot" for one in range(900)} | {1000: b"longer", 1001: b"linger"}
-    odd = [(None, b"abc"), (2000, None), (2020, b""), (0, b"hot"), (3, b"zzz")]
+@pytest.mark.parametrize(("size", "block_size"), [(1, 8), (3, 40), (17, 100)])
+def test_search_over_many_cells_is_exact_with_a_hot_code_and_odd_rows(spark, size, block_size):
+    draw, hot = np.random.default_rng(size), b"h" * size
+    codes = {one: (hot, hot[1:] + draw.bytes(1), draw.bytes(size))[one % 3] for one in range(900)}
+    odd = [(None, hot), (2000, None), (2020, b""), (2040, hot + b"longer"), (0, hot), (3, b"z" * size)]
     rows = with_clashing_columns(table(spark, [*codes.items(), *odd], CODES))
-    found = nearest_codes(rows, rows.where("vec_id % 20 = 0"), 4, block_size=100)
+    found = nearest_codes(rows, rows.where("vec_id % 20 = 0"), 4, block_size)
     assert by_query(found, "distance") == hamming_brute_force(codes, [one for one in codes if one % 20 == 0], 4)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.session import configure
+from tillhouse.sources.workspace import materialize
 
 # At most some 50 MB for a table of ids with a few numbers each.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -31,6 +32,11 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def most_common(rows: DataFrame, value: Column) -> tuple | None:
+    """The value that most rows have (the smallest, in a tie) and their number; None without rows."""
+    return rows.groupBy(value.alias("value")).count().orderBy(F.desc("count"), "value").first()
+
+
 def first_rows(rows: DataFrame, key: str, order: list[Column | str], count: int) -> DataFrame:
     """The first `count` rows of each key, with their `rank`. Spark trims hot keys before it shuffles."""
     rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
@@ -51,3 +57,11 @@ def tiled(left: DataFrame, right: DataFrame, left_blocks: Column, right_blocks:
     lefts = dealt(left, "left_block", left_blocks, "right_block", right_blocks)
     rights = dealt(right, "right_block", right_blocks, "left_block", left_blocks)
     return lefts.withColumn("is_left", F.lit(True)).unionByName(rights.withColumn("is_left", F.lit(False)))
+
+
+def tiled_by(key: str, left: DataFrame, right: DataFrame, block_size: int) -> DataFrame:
+    """The rows of each `key` that both sides have, `tiled` in blocks of about `block_size`."""
+    lefts, rights = (rows.groupBy(key).agg(F.ceil(F.count("*") / block_size)) for rows in (left, right))
+    splits = broadcast_if_small(materialize(lefts.toDF(key, "lefts").join(rights.toDF(key, "rights"), key), "splits"))
+    tiles = tiled(left.join(splits, key), right.join(splits, key), F.col("lefts"), F.col("rights"))
+    return tiles.drop("lefts", "rights")

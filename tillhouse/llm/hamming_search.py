@@ -1,14 +1,18 @@
 """Exact nearest binary codes by incremental multi-index hashing (Norouzi et al., 2012).
 
-A code is split into m segments with a table each. Searching the segments in turn, at a radius that
-grows by one after every m steps, has met after step d every code within Hamming distance d. A query
-is done as soon as its kth verified distance is no more than that.
+A code is split into m segments with a table each. A code that differs from a query in more than r
+bits of every segment is at least m * (r + 1) bits away. So the tables are searched at radius 0, 1, 2
+and so on, and a query retires as soon as its kth verified distance is below that bound.
+
+Each table is spread over cells by a few of its segment's bits. A query is sent only to the cells
+within the radius, and there flips as many of the other bits as the radius still allows.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cache, partial
 
 import numpy as np
@@ -16,18 +20,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import TILE, first_rows, one_row_per_id, tiled
-from tillhouse.llm.tasks import Columns, map_groups
+from tillhouse.llm.frames import TILE, first_rows, most_common, one_row_per_id, tiled_by
+from tillhouse.llm.tasks import Columns, best_matches, concatenated, map_batches, map_groups
 from tillhouse.llm.text import bytes_of, offsets_of, ranges, run_starts
-from tillhouse.session import shuffle_partitions
+from tillhouse.operators.columns import union_all
 from tillhouse.sources.workspace import materialize
 
-_FOUND = pa.schema({"asker": pa.int64(), "vec_id": pa.int64(), "distance": pa.int32()})
-_QUERIES_AT_ONCE = 64
-_CANDIDATES_AT_ONCE = 1 << 19
-_MAX_SEGMENT_BITS = 18
-# A match is one number, so that sorting orders matches by query, distance and row.
-_QUERY_SHIFT, _DISTANCE_SHIFT, _NO_MATCH = 52, 32, (1 << 20) - 1
+_PROBES = pa.schema(
+    {"code": pa.binary(), **dict.fromkeys(("id", "cell", "rest", "errors", "limit"), pa.int64())}
+)
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "distance": pa.int32()})
+_MATCHES = "array<struct<distance: int, vec_id: bigint>>"
+_AT_ONCE = 1 << 19
 
 
 def sign_code(embedding: Column | str) -> Column:
@@ -48,73 +52,64 @@ def _flips(bits: int, radius: int) -> np.ndarray:
     return np.flatnonzero(np.bitwise_count(np.arange(1 << bits)) == radius)
 
 
-class _Segment:
-    """The rows of a set of codes by the value of some of their bits."""
-
-    def __init__(self, codes: np.ndarray, bits: np.ndarray):
-        self._bits = bits.tolist()
-        values = self.values(codes)
-        self._rows = np.argsort(values)
-        self._offsets = offsets_of(np.bincount(values, minlength=1 << len(bits)))
-
-    def values(self, codes: np.ndarray) -> np.ndarray:
-        values = np.zeros(len(codes), np.int64)
-        for bit in self._bits:
-            values = values << 1 | codes[:, bit // 8] >> (bit % 8) & 1
-        return values
-
-    def at_radius(self, values: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of one of `values` and a row that differs from it in `radius` bits, in bounded lots."""
-        flips = _flips(len(self._bits), radius)
-        keys = (values[:, None] ^ flips).ravel()
-        counts = self._offsets[keys + 1] - self._offsets[keys]
-        hits = np.flatnonzero(counts)
-        lots = run_starts(np.cumsum(counts[hits]) // _CANDIDATES_AT_ONCE)
-        for lot in np.split(hits, np.flatnonzero(lots)[1:]):
-            yield np.repeat(lot // len(flips), counts[lot]), self._rows[ranges(self._offsets[keys[lot]], counts[lot])]
-
-
-class MultiIndex:
-    """Tables over the rows of a byte matrix, with segments so wide that a bucket holds about one row."""
-
-    def __init__(self, codes: np.ndarray):
-        self._codes, self._bits = codes, 8 * codes.shape[1]
-        width = min(max(len(codes).bit_length(), 4), _MAX_SEGMENT_BITS)
-        segments = np.array_split(np.arange(self._bits), math.ceil(self._bits / width))
-        self._segments = [_Segment(codes, bits) for bits in segments]
-
-    def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query, row and distance of each query's `k` nearest rows, ties to the earlier row."""
-        active, values = np.arange(len(queries)), [segment.values(queries) for segment in self._segments]
-        word = np.uint8 if self._bits % 64 else np.uint64
-        asked, codes, firsts = queries.view(word), self._codes.view(word), active << _QUERY_SHIFT
-        best = firsts[:, None] | _NO_MATCH << _DISTANCE_SHIFT | np.arange(k)
-        for covered in range(self._bits + 1):
-            radius, turn = divmod(covered, len(self._segments))
-            for place, row in self._segments[turn].at_radius(values[turn][active], radius):
-                query = active[place]
-                differing = np.bitwise_count(asked.take(query, axis=0) ^ codes.take(row, axis=0))
-                matches = firsts[query] | differing.sum(axis=1, dtype=np.int64) << _DISTANCE_SHIFT | row
-                merged = np.sort(np.append(best, matches[matches < best[query, -1]]))
-                merged = merged[run_starts(merged)]
-                best = merged[np.searchsorted(merged, firsts)[:, None] + np.arange(k)]
-            active = active[best[active, -1] >> _DISTANCE_SHIFT & _NO_MATCH > covered]
-            if not len(active):
-                break
-        best = best[best >> _DISTANCE_SHIFT & _NO_MATCH != _NO_MATCH]
-        return best >> _QUERY_SHIFT, best & (1 << _DISTANCE_SHIFT) - 1, best >> _DISTANCE_SHIFT & _NO_MATCH
-
-
-def _search_tile(k: int, tile: pa.RecordBatch) -> Columns:
-    tile = tile.sort_by("id")
-    ids, is_query = tile["id"].to_numpy(), np.asarray(tile["is_left"])
-    codes = np.frombuffer(bytes_of(tile["code"])[0], np.uint8).reshape(len(ids), -1)
-    index, indexed_ids, queries = MultiIndex(codes[~is_query]), ids[~is_query], np.flatnonzero(is_query)
-    found = []
-    for some in np.array_split(queries, 1 + len(queries) // _QUERIES_AT_ONCE):
-        query, row, distance = index.nearest(codes[some], k)
-        found.append((ids[some[query]], indexed_ids[row], distance))
-    return dict(zip(_FOUND.names, map(np.concatenate, zip(*found))))
+def _matrix(rows: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(bytes_of(rows["code"])[0], np.uint8).reshape(len(rows), -1)
+
+
+@dataclass(frozen=True)
+class Segments:
+    """Codes as `count` segments, each with `cell_bits` that choose a cell and up to `rest_bits` more."""
+
+    count: int
+    cell_bits: int
+    rest_bits: int
+
+    @classmethod
+    def for_table(cls, bits: int, rows: int, cell_rows: int) -> Segments:
+        """Segments so wide that a value has about one row, in cells of about `cell_rows`."""
+        count = math.ceil(bits / max(rows.bit_length(), 2))
+        cell_bits = min((rows // cell_rows).bit_length(), bits // count)
+        return cls(count, cell_bits, math.ceil(bits / count) - cell_bits)
+
+    def probes(self, radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """Each code once for every cell within `radius`, with the `errors` that are left for the rest."""
+        flips = np.concatenate([_flips(self.cell_bits, used) for used in range(radius + 1)])
+        flips = flips[np.bitwise_count(flips) + self.rest_bits >= radius]
+        step = max(1, _AT_ONCE // len(flips))
+        for rows in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+            row, flip = np.repeat(np.arange(len(rows)), len(flips)), np.tile(flips, len(rows))
+            same = {name: rows[name].take(row) for name in ("id", "code", "limit")}
+            for number, bits in enumerate(np.array_split(np.unpackbits(_matrix(rows), axis=1), self.count, axis=1)):
+                rest, cell = np.divmod((bits @ (1 << np.arange(bits.shape[1])))[row], 1 << self.cell_bits)
+                place = {"cell": number << self.cell_bits | cell ^ flip, "rest": rest}
+                yield {**same, **place, "errors": radius - np.bitwise_count(flip)}
+
+    def _candidates(self, tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a query's row and that of a code whose rest has just its errors, in bounded lots."""
+        is_query, rest, errors = (np.asarray(tile[name]) for name in ("is_left", "rest", "errors"))
+        table = np.flatnonzero(~is_query)[np.argsort(rest[~is_query])]
+        sizes = np.bincount(rest[table], minlength=1 << self.rest_bits)
+        starts = offsets_of(sizes)
+        for count in np.unique(errors[is_query]).tolist():
+            flips, queries = _flips(self.rest_bits, count), np.flatnonzero(is_query & (errors == count))
+            for some in np.array_split(queries, 1 + len(queries) * len(flips) // _AT_ONCE):
+                keys = (rest[some, None] ^ flips).ravel()
+                hits = np.flatnonzero(sizes[keys])
+                for lot in np.split(hits, np.flatnonzero(run_starts(np.cumsum(sizes[keys[hits]]) // _AT_ONCE))[1:]):
+                    hit = keys[lot]
+                    yield np.repeat(some[lot // len(flips)], sizes[hit]), table[ranges(starts[hit], sizes[hit])]
+
+    def search(self, k: int, tile: pa.RecordBatch) -> Columns:
+        """Each query's best `k` candidates in one tile, verified on the whole codes."""
+        ids, limits, codes = tile["id"].to_numpy(), tile["limit"].to_numpy(), _matrix(tile)
+        best = dict.fromkeys(_FOUND.names, ids[:0])
+        for query, other in self._candidates(tile):
+            differing = np.bitwise_count(codes.take(query, axis=0) ^ codes.take(other, axis=0))
+            distance = differing.sum(axis=1, dtype=np.int64)
+            near = distance <= limits[query]
+            found = {"query_id": ids[query[near]], "vec_id": ids[other[near]], "distance": distance[near]}
+            best = best_matches(k, concatenated([best, found]))
+        return best
 
 
 def _usable(codes: DataFrame) -> DataFrame:
@@ -122,32 +117,50 @@ def _usable(codes: DataFrame) -> DataFrame:
     return rows.where(F.length("code") > 0).select(F.col("vec_id").cast("long").alias("id"), "code")
 
 
-def nearest_codes(codes: DataFrame, queries: DataFrame, k: int, block_size: int = 1 << 17) -> DataFrame:
+def _merged(active: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """The active queries with the best `k` of their earlier `matches` and the ones just found."""
+    matches = active.select(F.col("id").alias("query_id"), F.inline("matches")).unionByName(found).distinct()
+    ordered = F.sort_array(F.collect_list(F.struct("distance", "vec_id"))).alias("matches")
+    best = first_rows(matches, "query_id", ["distance", "vec_id"], k).groupBy("query_id").agg(ordered)
+    return active.drop("matches").join(best.withColumnRenamed("query_id", "id"), "id", "left")
+
+
+def _answers(indexed: DataFrame, askers: DataFrame, bits: int, k: int, block_size: int) -> Iterator[DataFrame]:
+    """Radius by radius, the queries (id, code) whose `matches` are proven to be their `k` nearest."""
+    segments = Segments.for_table(bits, indexed.count(), block_size)
+    tables = map_batches(indexed.withColumn("limit", F.lit(0)), partial(segments.probes, 0), _PROBES)
+    tables, active = materialize(tables, "segments"), askers.withColumn("matches", F.array().cast(_MATCHES))
+    kth = F.coalesce(F.get("matches", k - 1)["distance"], F.lit(bits))
+    for radius in range(bits // segments.count + 1):
+        limited = active.select("id", "code", kth.alias("limit"))
+        tiles = tiled_by("cell", map_batches(limited, partial(segments.probes, radius), _PROBES), tables, block_size)
+        found = map_groups(tiles, ["cell", *TILE], partial(segments.search, k), _FOUND, partial(best_matches, k))
+        state, is_covered = materialize(_merged(active, found, k), "matches"), kth < segments.count * (radius + 1)
+        yield state.where(is_covered)
+        active = state.where(~is_covered)
+        if active.isEmpty():
+            return
+
+
+def nearest_codes(codes: DataFrame, queries: DataFrame, k: int, block_size: int = 1 << 14) -> DataFrame:
     """For each query, exactly the `k` nearest codes: query_id, rank (from 1), vec_id and distance.
 
-    Both sides have `vec_id` and a binary `code`. The codes are dealt into shards of up to about
-    `block_size`; each is indexed in the task that searches it for one block of the queries. Equal
-    queries are searched once, and of equal codes only those whose ids can still win, so that a code
-    shared by a third of the rows costs no more than any other.
+    Both sides have `vec_id` and a binary `code`. A task sees about `block_size` rows of each at a
+    time; fuller cells are split. Equal queries are searched once, and of equal codes only those whose
+    ids can still win, so that a code shared by a third of the rows costs no more than any other.
 
-    Ties go to the smaller vec_id, and a query never finds its own id. Only codes of the same length
-    are compared. Of rows with the same id the smallest code counts, and rows with a null id or a null
-    or empty code take no part. Other columns are ignored, and an empty side gives no rows.
+    Ties go to the smaller vec_id, and a query never finds its own id. Of rows with the same id the
+    smallest code counts. Rows take no part if their id is null, or their code is null, empty or not
+    of the most common length. Other columns are ignored, and an empty side gives no rows.
     """
     # One more than k, since a query's own row may be among the nearest.
     indexed = materialize(first_rows(_usable(codes), "code", ["id"], k + 1).drop("rank"), "codes")
-    queries = materialize(_usable(queries), "queries")
+    length, _ = most_common(indexed, F.length("code")) or (1, 0)
+    fits = F.length("code") == length
+    queries = materialize(_usable(queries).where(fits), "queries")
     askers = queries.groupBy("code").agg(F.min("id").alias("id"))
+    answers = union_all(_answers(indexed.where(fits), askers, 8 * length, k + 1, block_size))
 
-    side = math.isqrt(shuffle_partitions(codes.sparkSession))
-    blocks = [F.lit(max(side, math.ceil(rows.count() / block_size))) for rows in (queries, indexed)]
-    tiles = tiled(askers, indexed, *blocks).withColumn("code_bytes", F.length("code"))
-    found = map_groups(tiles, ["code_bytes", *TILE], partial(_search_tile, k + 1), _FOUND)
-    ordered = F.sort_array(F.collect_list(F.struct("distance", "vec_id")))
-    answers = first_rows(found, "asker", ["distance", "vec_id"], k + 1).groupBy("asker").agg(ordered.alias("found"))
-
-    answered = queries.join(askers.withColumnRenamed("id", "asker").join(answers, "asker"), "code")
-    others = F.slice(F.filter("found", lambda match: match.vec_id != F.col("id")), 1, k)
-    return answered.select("id", F.posexplode(others).alias("place", "match")).select(
-        F.col("id").alias("query_id"), (F.col("place") + 1).alias("rank"), "match.vec_id", "match.distance"
-    )
+    others = F.slice(F.filter("matches", lambda match: match.vec_id != F.col("id")), 1, k)
+    answered = queries.join(answers.drop("id"), "code").select("id", F.posexplode(others).alias("place", "match"))
+    return answered.selectExpr("id AS query_id", "place + 1 AS rank", "match.vec_id", "match.distance")

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.centroids import CentroidGraph, balanced_centroids, nearest, posting_lists, pruning_ratio
-from tillhouse.llm.frames import TILE, first_rows, one_row_per_id, tiled
-from tillhouse.llm.tasks import Columns, array_function, map_groups
-from tillhouse.llm.text import offsets_of, run_starts
+from tillhouse.llm.frames import TILE, first_rows, most_common, one_row_per_id, tiled_by
+from tillhouse.llm.tasks import Columns, array_function, best_matches, map_groups
+from tillhouse.llm.text import offsets_of
 from tillhouse.sources.workspace import materialize
 
 _LISTS = pa.list_(pa.int64())
-_SCORED = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+# Between tasks, the distance is the negated cosine.
+_SCORED = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "distance": pa.float64()})
 _RESULT = "query_id long, rank int, vec_id long, score double"
 _PAIR_VALUES = 1 << 21
 
@@ -85,7 +86,7 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     counts. Other columns are ignored.
     """
     spark, usable = vectors.sparkSession, _usable(vectors)
-    shape = usable.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    shape = most_common(usable, F.size("embedding"))
     if shape is None:
         return VectorIndex(usable, None, 1.0, settings)
     length, count = shape
@@ -111,15 +112,6 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     return VectorIndex(materialize(postings, "postings"), CentroidGraph.over(centroids, random), ratio, settings)
 
 
-def _best(k: int, found: Columns) -> Columns:
-    """Each query's best `k` distinct neighbours."""
-    order = np.lexsort([found["vec_id"], -found["score"], found["query_id"]])
-    order = order[run_starts(found["query_id"][order], found["vec_id"][order])]
-    queries = found["query_id"][order]
-    order = order[np.arange(len(order)) - np.searchsorted(queries, queries) < k]
-    return {name: values[order] for name, values in found.items()}
-
-
 def _score_tile(k: int, tile: pa.RecordBatch) -> Columns:
     ids, is_query = tile["id"].to_numpy(), np.asarray(tile["is_left"])
     vectors, lengths = _matrix(tile["embedding"])
@@ -134,7 +126,7 @@ def _score_tile(k: int, tile: pa.RecordBatch) -> Columns:
     parts = np.array_split(np.arange(len(left)), 1 + len(left) * vectors.shape[1] // _PAIR_VALUES)
     products = np.concatenate([(vectors[left[part]] * vectors[right[part]]).sum(axis=1) for part in parts])
     scores = products / (lengths[left] * lengths[right])
-    return _best(k, {"query_id": ids[left], "vec_id": ids[right], "score": scores})
+    return best_matches(k, {"query_id": ids[left], "vec_id": ids[right], "distance": -scores})
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
@@ -157,13 +149,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
     asking, posted = (
         rows.select("id", "embedding", F.explode("lists").alias("list")) for rows in (probes, index.postings)
     )
-    # One row per centroid says into how many blocks its list and its queries are split.
-    blocks = F.ceil(F.count("*") / index.settings.block_size)
-    splits = asking.groupBy("list").agg(blocks.alias("asking"))
-    splits = F.broadcast(splits.join(posted.groupBy("list").agg(blocks.alias("posted")), "list"))
-    tiles = tiled(asking.join(splits, "list"), posted.join(splits, "list"), F.col("asking"), F.col("posted"))
-    found = map_groups(
-        tiles.drop("asking", "posted"), ["list", *TILE], partial(_score_tile, k), _SCORED, partial(_best, k)
-    )
-    ranked = first_rows(found.distinct(), "query_id", [F.desc("score"), "vec_id"], k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    tiles = tiled_by("list", asking, posted, index.settings.block_size)
+    found = map_groups(tiles, ["list", *TILE], partial(_score_tile, k), _SCORED, partial(best_matches, k))
+    ranked = first_rows(found.distinct(), "query_id", ["distance", "vec_id"], k)
+    return ranked.select("query_id", "rank", "vec_id", (0 - F.col("distance")).alias("score"))

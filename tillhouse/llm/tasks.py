@@ -92,6 +92,15 @@ def concatenated(parts: Sequence[Columns]) -> dict[str, np.ndarray]:
     return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
 
+def best_matches(k: int, found: Columns) -> Columns:
+    """For each `query_id`, the `k` distinct `vec_id` of least `distance`, ties to the smaller id."""
+    order = np.lexsort([found["vec_id"], found["distance"], found["query_id"]])
+    order = order[run_starts(found["query_id"][order], found["vec_id"][order])]
+    queries = found["query_id"][order]
+    order = order[np.arange(len(order)) - np.searchsorted(queries, queries) < k]
+    return {name: values[order] for name, values in found.items()}
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
