@@ -23,7 +23,7 @@ from tillhouse.sources.workspace import materialize
 
 # Punctuation, symbols and emoji beyond ASCII, which separate words.
 _SYMBOLS = r"[\x{80}-\x{bf}\x{2000}-\x{2bff}\x{3000}-\x{303f}\x{fe0f}\x{1f000}-\x{1faff}]"
-_STEM_BYTES = 6
+_STEM_BYTES = (5, 7)
 _MAX_SKIP = 2
 _FILTER_BITS = 22
 
@@ -38,14 +38,14 @@ class Training:
 
     At most `max_examples` labelled documents are used, drawn by a hash of their id. Of the
     `max_candidates` features that most toxic examples share, those enter the regression whose
-    G statistic against the label reaches `min_evidence`, `max_features` at most. A coordinate's
-    learning rate is `alpha / (beta + sqrt(its summed squared gradients))`.
+    G statistic against the label reaches `min_evidence` (p < 0.005), `max_features` at most. A
+    coordinate's learning rate is `alpha / (beta + sqrt(its summed squared gradients))`.
     """
 
     max_examples: int = 50_000
     max_candidates: int = 1 << 19
     max_features: int = 1 << 16
-    min_evidence: float = 10.83
+    min_evidence: float = 7.88
     epochs: int = 4
     batch_size: int = 8
     alpha: float = 0.3
@@ -59,8 +59,9 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     words = Words.of(pc.utf8_lower(pc.replace_substring_regex(texts, _SYMBOLS, " ")), ALPHANUMERIC)
     hashes, text = words.hashes(), owners(words.offsets)
     yield hashes, text
-    long = np.flatnonzero(words.ends - words.starts >= _STEM_BYTES)
-    yield ~words._replace(starts=words.starts[long], ends=words.starts[long] + _STEM_BYTES).hashes(), text[long]
+    for size in _STEM_BYTES:
+        long = np.flatnonzero(words.ends - words.starts >= size)
+        yield ~words._replace(starts=words.starts[long], ends=words.starts[long] + size).hashes(), text[long]
     for step in range(1, _MAX_SKIP + 2):
         within = text[:-step] == text[step:]
         pairs = mix(hashes[:-step] * ODD_MULTIPLIER + hashes[step:] + np.uint64(step > 1))
