@@ -33,10 +33,12 @@ def _quoting(spark: SparkSession, path: str) -> DataFrame:
     Doubled quotes do nothing. A single one that is not at the start of a field `closes` a value or is
     plain text, and leaves the state outside either way. Each later one `toggles` it.
     """
+    # A task reads fewer lines than a split has bytes, so this rises through each file.
+    position = F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
     lines = spark.read.text(path, lineSep="\n").select(
         "value",
         F.col("_metadata.file_path").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+        position.alias("position"),
         F.replace("value", F.lit('""')).alias("single"),
     )
     unsettled = F.regexp_extract(F.reverse("single"), r'\A(?:[^"]++|"(?![^,]))*+', 0)
@@ -62,13 +64,17 @@ def _require_closed_quotes(lines: DataFrame) -> None:
 def _line_options(spark: SparkSession, path: str) -> dict:
     """Whether values span lines, and then how lines end. Only the files' contents decide that."""
     lines = _quoting(spark, path)
-    if lines.where("toggles OR has_return").isEmpty():
-        return {}
-    _require_closed_quotes(lines)
-    headers = lines.groupBy("file").agg(F.min_by("ends_in_return", "position").alias("ends_in_return"))
+    last_toggle, last_close = (F.max(F.when(F.col(name), F.col("position"))) for name in ("toggles", "closes"))
+    files = lines.groupBy("file").agg(
+        F.bool_or(F.col("toggles") | F.col("has_return")).alias("spans_lines"),
+        (last_toggle >= F.coalesce(last_close, F.lit(0))).alias("in_doubt"),
+        F.min_by("ends_in_return", "position").alias("crlf"),
+    )
+    spans_lines, in_doubt, crlf = files.agg(F.bool_or("spans_lines"), F.bool_or("in_doubt"), F.bool_and("crlf")).first()
+    if in_doubt:
+        _require_closed_quotes(lines)
     # Left to detect CRLF by itself, Spark would turn it into LF inside values too.
-    crlf = headers.agg(F.bool_and("ends_in_return")).first()[0]
-    return {"multiLine": True, "lineSep": "\r\n" if crlf else None}
+    return {"multiLine": True, "lineSep": "\r\n" if crlf else None} if spans_lines else {}
 
 
 def read_csv(
