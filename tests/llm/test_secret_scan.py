@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tests.comparison import keyed, records
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents
 from tillhouse.llm import queries
-from tillhouse.llm.guess_cost import PIECE_BITS, GuessCost, brute_force_bits
+from tillhouse.llm.guess_cost import PIECE_BITS, UNGUESSABLE_BITS, GuessCost, brute_force_bits
 from tillhouse.llm.secret_scan import SecretScanner, common_words, find_secrets, redact_secrets
 
 STRONG = "x7#Qm!v9Lr2&"
@@ -57,6 +57,14 @@ def test_the_split_is_the_cheapest_of_all(parts):
     assert "".join(value[piece.start : piece.end] for piece in cost.cheapest_split(value)) == value
 
 
+def test_huge_values_are_priced_like_their_whole_split():
+    cost, patterned = GuessCost(), "admin" + "k9" * 2000 + "1999"
+    whole = sum(piece.bits + PIECE_BITS for piece in cost.cheapest_split(patterned))
+    assert cost.bits(patterned) == pytest.approx(whole, abs=0.1)
+    assert cost.bits("x" * 4_000_000) < 30
+    assert cost.bits("x" * 1_000_000 + LONG_TEXT) == UNGUESSABLE_BITS
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(["ToKen", "api_key", "ſecret", *"=: '\"é😀-", "abc", "0f" * 6, "AKIA", "Z9" * 4])))
 def test_fixed_shapes_are_the_leftmost_matches(parts):

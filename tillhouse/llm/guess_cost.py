@@ -7,6 +7,7 @@ that only brute force finds (after Wheeler, 2016). Costs are in bits: log2 of th
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Iterable, Iterator
 from math import inf, log2
 from typing import NamedTuple
@@ -46,6 +47,11 @@ PIECE_BITS = 1.0
 _MAX_PERIOD = 16
 _MIN_WALK = 3
 
+# Nobody can make this many guesses, so higher costs are not told apart.
+UNGUESSABLE_BITS = 128.0
+_PRICED_REPEATS = 64
+_LONG_RUN = re.compile(rf"((.{{1,{_MAX_PERIOD}}}?)\2{{{_PRICED_REPEATS}}})\2++", re.DOTALL)
+
 
 class Piece(NamedTuple):
     kind: str
@@ -118,10 +124,9 @@ class GuessCost:
                     found.append(Piece("repeat", end - length, end, log2(period * length)))
             yield found
 
-    def cheapest_split(self, value: str) -> list[Piece]:
-        """The pieces of the cheapest way to guess the value, in time linear in its length."""
-        totals, last = [0.0], [None]
-        forced_total, forced_start = inf, 0
+    def _prefixes(self, value: str) -> Iterator[tuple[float, Piece]]:
+        """For each character, the cost of the cheapest split up to it, and that split's last piece."""
+        totals, forced_total, forced_start = [0.0], inf, 0
         for end, found in enumerate(self.patterns(value), 1):
             # Brute force either goes on or starts anew behind the best split so far.
             if totals[-1] < forced_total:
@@ -130,12 +135,27 @@ class GuessCost:
             forced = Piece("brute_force", forced_start, end, forced_total - totals[forced_start])
             best = min([forced, *found], key=lambda piece: totals[piece.start] + piece.bits)
             totals.append(totals[best.start] + best.bits + PIECE_BITS)
-            last.append(best)
-        pieces, end = [], len(value)
+            yield totals[-1], best
+
+    def cheapest_split(self, value: str) -> list[Piece]:
+        """The pieces of the cheapest way to guess the value, in time linear in its length."""
+        last, pieces, end = [piece for _, piece in self._prefixes(value)], [], len(value)
         while end:
-            pieces.append(last[end])
-            end = last[end].start
+            pieces.append(last[end - 1])
+            end = pieces[-1].start
         return pieces[::-1]
 
     def bits(self, value: str) -> float:
-        return sum(piece.bits + PIECE_BITS for piece in self.cheapest_split(value))
+        """The cost of the cheapest split, up to `UNGUESSABLE_BITS`. It is quick even for megabytes.
+
+        Repeating something n times as often costs log2(n) more, so long runs are priced on a short one.
+        Only pieces that cost less when cut are longer than a word, so no split of the whole value is
+        cheaper than all those that end in a word's length of characters.
+        """
+        surcharge = sum(log2(len(run[0]) / len(run[1])) for run in _LONG_RUN.finditer(value))
+        recent = deque([0.0], MAX_WORD)
+        for total, _ in self._prefixes(_LONG_RUN.sub(r"\1", value)):
+            recent.append(total)
+            if min(recent) >= UNGUESSABLE_BITS:
+                break
+        return min(recent[-1] + surcharge, UNGUESSABLE_BITS)
