@@ -125,6 +125,7 @@ def map_groups(
         if waiting:
             yield combine(concatenated(waiting))
 
-    # The work is in the comparisons, not in the bytes, so small partitions must not be merged.
-    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    # The work is in the comparisons, not in the bytes, so small partitions must not be merged. Behind a
+    # join on the keys themselves Spark would skip a shuffle by them, and yet feel free to replan that join.
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*keys))
     return map_batches(dealt.sortWithinPartitions(*keys), apply, schema)
