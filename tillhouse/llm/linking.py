@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import TILE, tiled
 from tillhouse.llm.tasks import Columns, map_groups
+from tillhouse.operators.keys import join_summary
 from tillhouse.sources.workspace import materialize
 
 # Says for each left and each right item whether the two are linked.
@@ -126,7 +127,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(links.distinct(), "links")
     while not _are_stars(links):
         parents = links.groupBy("id").agg(F.min("root").alias("parent"))
-        known = links.join(parents, "id").join(parents.toDF("root", "above"), "root", "left")
+        known = join_summary(join_summary(links, parents, ["id"]), parents.toDF("root", "above"), ["root"])
         near = F.when(F.col("root") == F.col("parent"), F.col("id")).otherwise(F.col("parent"))
         far = F.coalesce("above", "root")
         moved = known.where(near != far).select(F.greatest(near, far).alias("id"), F.least(near, far).alias("root"))
