@@ -52,7 +52,7 @@ def assert_cleaned(found, texts: dict[int, str | None], expected: dict[int, str
 def test_removals_equal_those_of_reading_the_corpus_in_order(spark, partitions):
     passages = [prose(seed, 70) for seed in (1, 2, 3)]
     texts = [
-        *(f"{prose(seed, 40)[: -(seed % 2) or None]} {passages[seed % 3]}\n{prose(-seed, 9)}" for seed in range(10, 60)),
+        *(f"{prose(n, 40)[: -(n % 2) or None]} {passages[n % 3]}\n{prose(-n, 9)}" for n in range(10, 60)),
         passages[0].upper().replace(" ", " \t"),
         f'  (He said "{prose(4, 60)}") ' * 3,
         "Yes. " * 100,
@@ -74,7 +74,7 @@ def test_the_sample_corpus_equals_reading_it_in_order(spark, data_dirs):
 
 def test_the_first_copy_stays_and_unpunctuated_passages_are_found(spark):
     passage, run_on = prose(1, 80), " ".join(random_words(2, 200))
-    rows = [(1, passage), (2, passage), (3, f"Before. {passage} After."), (4, f"one {run_on} a"), (5, f"two {run_on} b")]
+    rows = list(enumerate([passage, passage, f"Before. {passage} After.", f"one {run_on} a", f"two {run_on} b"], 1))
     found = {row["doc_id"]: row["text"] for row in records(remove_repeated_spans(documents(spark, rows)))}
     assert [found[doc_id] for doc_id in (1, 2, 3, 4)] == [passage, "", "Before. After.", rows[3][1]]
     assert found[5].startswith("two") and len(words_of(found[5])) < 50
