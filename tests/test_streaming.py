@@ -48,6 +48,16 @@ class Feed:
         self.job().catch_up(stream)
         return self.job().result()
 
+    def shuffled_rows(self, rows):
+        """Run a batch, and count the rows that it sends on to the job's state."""
+        pq.write_table(arrow_table(self.spec, rows), self.files / "flood.parquet")
+        query = self.job().start(read_feed(self.spark, str(self.files), self.spec))
+        query.awaitTermination()
+        step = query._jsq.streamingQuery().lastExecution().executedPlan()
+        while step.nodeName() != "Exchange":
+            step = step.children().head()
+        return step.metrics().apply("shuffleRecordsWritten").value()
+
 
 def as_set(rows):
     found = rows.collect()
@@ -182,10 +192,9 @@ def test_a_static_table_is_read_once(spark, tmp_path, job_type, spec, row, figur
 )
 def test_a_flood_on_one_key_is_reduced_before_the_shuffle(spark, tmp_path, job_type, spec, row, static):
     feed = Feed(spark, tmp_path, spec, job_type, **{name: frame(spark, static[name], []) for name in static})
-    pq.write_table(arrow_table(spec, [row] * 30_000), feed.files / "flood.parquet")
-    query = feed.job().start(read_feed(spark, str(feed.files), spec))
-    query.awaitTermination()
-    step = query._jsq.streamingQuery().lastExecution().executedPlan()
-    while step.nodeName() != "Exchange":
-        step = step.children().head()
-    assert 1 <= step.metrics().apply("shuffleRecordsWritten").value() <= 2
+    assert 1 <= feed.shuffled_rows([row] * 30_000) <= 2
+
+
+def test_the_lines_of_one_seller_and_order_send_that_pair_only_once(spark, tmp_path):
+    lines = [{"order_id": "a", "seller_id": "s", "order_item_id": number} for number in range(30_000)]
+    assert Feed(spark, tmp_path, ORDER_ITEMS, SellerTotals).shuffled_rows(lines) == len(lines) + 1

@@ -122,7 +122,12 @@ EXAMPLES = [
     Example(
         "pending_partitions",
         FEED,
-        [("2023-01", "vanished", 0), ("2024-01", "processed", 1), ("2024-02", "processed", 1), ("2024-03", "pending", 1)],
+        [
+            ("2023-01", "vanished", 0),
+            ("2024-01", "processed", 1),
+            ("2024-02", "processed", 1),
+            ("2024-03", "pending", 1),
+        ],
     ),
     Example(
         "stale_partitions",

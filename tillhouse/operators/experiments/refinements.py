@@ -96,10 +96,9 @@ def secondary_metrics(exposures: DataFrame, fact: DataFrame, window_hours: int =
     The units are those of `customer_level_test`. Their orders count from their first exposure until
     `window_hours` later, and Holm's method corrects for testing three metrics at once.
     """
-    metrics = ("orders", "revenue", "late_orders")
-    outcomes = _later_orders(exposures, fact, window_hours).unpivot(
-        ["experiment_name", "variant"], [or_zero(name).cast("double").alias(name) for name in metrics], "metric", "value"
-    )
+    metrics = [or_zero(name).cast("double").alias(name) for name in ("orders", "revenue", "late_orders")]
+    people = _later_orders(exposures, fact, window_hours)
+    outcomes = people.unpivot(["experiment_name", "variant"], metrics, "metric", "value")
     tests = outcomes.groupBy("experiment_name", "metric").agg(
         *[F.count(in_arm(arm, "value")).alias(f"{arm}_customers") for arm in ARMS],
         *[F.avg(in_arm(arm, "value")).alias(f"{arm}_mean") for arm in ARMS],

@@ -70,7 +70,7 @@ def _gate_verdicts(checks: DataFrame, bronze: Mapping[str, DataFrame]) -> DataFr
 
 
 def publish_drops(files: DataFrame, output_dir: str) -> DataFrame:
-    """Judge each delivery on its latest files, and replace gold with the fact of those that pass.
+    """Assess each delivery on its latest files, and replace gold with the fact of those that pass.
 
     A delivery is `incomplete` without all eight sources, `quarantined` if a header breaks its contract,
     `failed` if its fact fails the gate, and otherwise `published`. Verdicts and checks are stored
