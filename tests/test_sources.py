@@ -1,5 +1,6 @@
 import itertools
 import json
+import random
 from datetime import datetime
 from decimal import Decimal
 from types import SimpleNamespace
@@ -79,6 +80,12 @@ def test_bad_times_and_absent_optional_columns_are_null(spark, tmp_path):
     assert [row["order_approved_at"] for row in rows] == [None, None]
 
 
+def test_undeclared_columns_can_be_typed(spark, tmp_path):
+    (tmp_path / "sellers.csv").write_text("seller_id,staff,Net.Share,since,note\n007,3,1,2024-01-02,1\n8,,0.5,,a\n")
+    rows = CsvDelivery(str(tmp_path), infer_types=True).load(spark, ["sellers"])["sellers"]
+    assert list(records(rows)[0].values()) == ["007", None, None, 3, 1.0, datetime(2024, 1, 2), "1", ""]
+
+
 def test_unusable_headers_are_refused(spark, tmp_path):
     with pytest.raises(MissingColumnsError) as failure:
         load(spark, tmp_path, "reviews", "review_id\nr\n")
@@ -140,6 +147,25 @@ def test_rows_do_not_depend_on_the_split_size(spark, tmp_path, split_size, start
     assert read_csv(spark, str(tmp_path)).collect() == [first, *PLAIN_RECORDS]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_any_mixture_of_quoted_and_bare_values_is_read_exactly(spark, tmp_path, line_end):
+    chance, expected = random.Random(0), []
+
+    def field() -> tuple[str, str]:
+        """A made-up value and how it is written."""
+        if chance.random() < 0.4:
+            return (bare := "a" + "".join(chance.choices('a "', k=chance.randrange(4)))), bare
+        value = "".join(chance.choices(["a", ",", '"', "\n", line_end], k=chance.randrange(5)))
+        return value, '"' + value.replace('"', '""') + '"'
+
+    for number in range(40):
+        rows = [[field() for _ in range(3)] for _ in range(chance.randrange(12))]
+        lines = ["x,y,z", *(",".join(written for _, written in row) for row in rows)]
+        (tmp_path / f"{number}.csv").write_text(line_end.join(lines) + line_end * (number % 2), newline="")
+        expected += [tuple(value for value, _ in row) for row in rows]
+    assert sorted(read_csv(spark, str(tmp_path)).collect()) == sorted(expected)
+
+
 @pytest.mark.parametrize("record", ['0,"open,b', '0,5" nail,"', '0,"a\nb","open ""twice""'])
 def test_an_unclosed_quote_is_refused_by_file_name(spark, tmp_path, split_size, record):
     # Made-up exports, one of them corrupted.

@@ -64,7 +64,7 @@ STREAMS = {
 
 
 def _delivery(args: Namespace) -> CsvDelivery:
-    return CsvDelivery(args.exports, dict(args.file_name))
+    return CsvDelivery(args.exports, dict(args.file_name), args.infer_types)
 
 
 def _design(args: Namespace) -> ExperimentDesign:
@@ -183,6 +183,7 @@ def _parser() -> ArgumentParser:
     pairs = {"type": _pair, "action": "append", "default": []}
     exports.add_argument("exports", help="folder of CSV exports")
     exports.add_argument("--file-name", metavar="TABLE=FILE", help="if not TABLE.csv", **pairs)
+    exports.add_argument("--infer-types", action="store_true", help="type undeclared columns too")
     lake.add_argument("lake", help="folder of the lakehouse")
     report.add_argument("--report", help="JSON file for the quality report")
     buckets.add_argument("--no-buckets", dest="bucketed", action="store_false", help="keep silver plain")

@@ -13,7 +13,7 @@ from pyspark.sql.types import DecimalType
 
 from tillhouse.errors import DataError, MissingColumnsError
 from tillhouse.functions.labels import names_where
-from tillhouse.functions.parsing import parse_exported
+from tillhouse.functions.parsing import inferred_type, parse_as, parse_exported
 from tillhouse.sources.schemas import TableSpec
 
 INGESTED_AT = "_ingested_at"
@@ -66,6 +66,14 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def type_undeclared(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Give each undeclared text column the narrowest type that fits all its values. This takes a scan."""
+    texts = {name: F.nullif(F.col(quoted(name)), F.lit("")) for name in rows.columns if name not in spec.columns}
+    types = zip(texts, rows.agg(*map(inferred_type, texts.values())).first()) if texts else ()
+    typed = {name: parse_as(texts[name], kind) for name, kind in types if kind not in ("empty", "string")}
+    return rows.withColumns(typed)
+
+
 def reject_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The `rejected_values` of each source_name and column_name that has any."""
     names = union_all(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.errors import DataError, MissingSourcesError
-from tillhouse.operators.columns import conform, normalize_names
+from tillhouse.operators.columns import conform, normalize_names, type_undeclared
 from tillhouse.session import configure, run_concurrently
 from tillhouse.sources import filesystem
 from tillhouse.sources.schemas import SOURCES
@@ -89,7 +89,9 @@ def read_csv(
     options = {"header": True, "mode": "PERMISSIVE", "nullValue": _UNUSED_NULL_MARKER, **_DIALECT}
     options |= _line_options(configure(spark), path)
     schema = schema or spark.read.csv(path, inferSchema=infer_types, **options).schema
-    return spark.read.csv(path, schema, enforceSchema=False, unescapedQuoteHandling="RAISE_ERROR", **options)
+    # Where values span lines, a lone quote inside one may be that of a later record which it has swallowed.
+    lone_quotes = "RAISE_ERROR" if "multiLine" in options else None
+    return spark.read.csv(path, schema, enforceSchema=False, unescapedQuoteHandling=lone_quotes, **options)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -100,10 +102,14 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 @dataclass(frozen=True)
 class CsvDelivery:
-    """A folder of source exports, each named `<table>.csv` unless `file_names` says otherwise."""
+    """A folder of source exports, each named `<table>.csv` unless `file_names` says otherwise.
+
+    Undeclared columns stay text, leading zeros and all, unless `infer_types` is set.
+    """
 
     folder: str
     file_names: Mapping[str, str] = field(default_factory=dict)
+    infer_types: bool = False
 
     @classmethod
     def of(cls, source: CsvDelivery | str) -> CsvDelivery:
@@ -119,6 +125,7 @@ class CsvDelivery:
             raise MissingSourcesError(missing)
 
         def load_table(table: str) -> DataFrame:
-            return conform(normalize_names(read_csv(spark, self.path(table))), SOURCES[table])
+            rows, spec = normalize_names(read_csv(spark, self.path(table))), SOURCES[table]
+            return conform(type_undeclared(rows, spec) if self.infer_types else rows, spec)
 
         return dict(zip(tables, run_concurrently(spark, load_table, tables)))
