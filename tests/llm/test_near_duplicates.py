@@ -17,14 +17,14 @@ from tests.llm.corpus import (
     table,
     words_of,
 )
-from tillhouse.llm import queries
+from tillhouse.llm import linking, queries
 from tillhouse.llm.linking import connected_components, spanning_links
 from tillhouse.llm.near_duplicates import (
     SYMBOL,
     SignatureLayout,
     near_duplicate_groups,
     shingle_sets,
-    signature_links,
+    signature_families,
 )
 
 
@@ -88,8 +88,8 @@ def test_the_join_finds_errors_spread_as_evenly_as_the_distance_allows(spark):
         if pair < layout.symbols:
             errors[pair // layout.width] = np.arange(layout.width) == pair % layout.width
         rows += [(2 * pair, signature.tobytes()), (2 * pair + 1, (signature ^ errors).tobytes())]
-    links = signature_links(table(spark, rows, "id long, item binary"), layout)
-    assert {tuple(link) for link in links.collect()} == {(2 * pair + 1, 2 * pair) for pair in range(layout.symbols)}
+    families = records(signature_families(table(spark, rows, "id long, item binary"), layout))
+    assert {row["id"]: row["family"] for row in families} == {one: one - one % 2 for one in range(2 * layout.symbols)}
 
 
 def test_signatures_differ_like_independent_draws():
@@ -118,6 +118,20 @@ def test_a_crowd_of_copies_gives_few_links(spark):
     assert set(roots_of(links, range(5000)).values()) == {0}
 
 
+def test_copies_that_only_their_original_connects_are_not_compared_with_each_other(spark, monkeypatch):
+    original, tile = random_words(0, 204), linking._link_tile
+
+    def signatures_only(linked, rows):
+        assert isinstance(getattr(linked, "__self__", None), SignatureLayout)
+        return tile(linked, rows)
+
+    # Each copy is 0.89 like the original, and 0.8 like any other copy.
+    texts = [" ".join(original + random_words(seed, 25 * (seed != 700))) for seed in range(1, 1001)]
+    monkeypatch.setattr(linking, "_link_tile", signatures_only)
+    found = near_duplicate_groups(documents(spark, enumerate(texts)), threshold=0.85)
+    assert {row["component_id"] for row in records(found)} == {0}
+
+
 def test_a_long_path_becomes_one_component(spark):
     path = random.Random(0).sample(range(-100, 100), 200)
     links = table(spark, [(max(pair), min(pair)) for pair in zip(path, path[1:])], "id long, root long")

@@ -76,23 +76,29 @@ def _with_items(places: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def spanning_links(
-    members: DataFrame, items: DataFrame, linked: Comparison, block_rows: int = BLOCK_ROWS
+    members: DataFrame,
+    items: DataFrame,
+    linked: Comparison,
+    block_rows: int = BLOCK_ROWS,
+    is_hub: Column | bool = False,
 ) -> DataFrame:
     """Few links (id, smaller root) that connect just what all `linked` pairs within groups connect.
 
     `members` has group, id, group_rows and group_bytes; `items` has id and a binary item. Both are
-    read more than once. A large group is dealt into bounded blocks, and a few of its members, the
-    anchors, are put in every block. Whatever a block connects to the anchors' largest component is
-    connected across blocks as well, so a crowd of near copies costs linear work. The members left
-    loose are then compared with their whole group, in bounded tiles, so that no link is lost.
+    read more than once. A large group is dealt into bounded blocks, and its anchors, a few random
+    members and any that `is_hub`, are put in every block. Whatever a block connects to the anchors'
+    largest component is connected across blocks as well, so a crowd of near copies costs linear work.
+    The members left loose are then compared with their whole group, in bounded tiles, so that no link
+    is lost.
     """
     draw = F.pmod(F.xxhash64("id", "group"), F.col("blocks") * _ANCHOR_RARITY)
-    own_blocks = F.when(draw == 0, F.sequence(F.lit(0), F.col("blocks") - 1))
+    is_anchor = (draw == 0) | is_hub
+    own_blocks = F.when(is_anchor, F.sequence(F.lit(0), F.col("blocks") - 1))
     places = members.withColumn("blocks", _block_count(F.col("group_rows"), block_rows)).select(
         "id",
         "group",
         "blocks",
-        (draw == 0).alias("is_anchor"),
+        is_anchor.alias("is_anchor"),
         F.explode(own_blocks.otherwise(F.array(draw % F.col("blocks")))).alias("block"),
     )
     placed = map_groups(_with_items(places, items), ["group", "block"], partial(_link_block, linked), _PLACED)

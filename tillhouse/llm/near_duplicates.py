@@ -144,8 +144,12 @@ def _keys(signatures: DataFrame, layout: SignatureLayout, blanks: list[tuple[int
     )
 
 
-def signature_links(signatures: DataFrame, layout: SignatureLayout) -> DataFrame:
-    """Links (id, root) that connect all stored signatures (id, item) within `layout.max_distance`."""
+def signature_families(signatures: DataFrame, layout: SignatureLayout) -> DataFrame:
+    """Connect all stored signatures (id, item) within `layout.max_distance`.
+
+    Each one that has a partner gets its `family`, the smallest id that it reaches, and the number of
+    `encounters` in its buckets. That is highest for the original from which the others were made.
+    """
     # A chunk with one error has an exact half. Most documents share none and need no further keys.
     middle = layout.width // 2
     halves = _keys(signatures, layout, [(0, middle), (middle, layout.width)])
@@ -158,21 +162,31 @@ def signature_links(signatures: DataFrame, layout: SignatureLayout) -> DataFrame
     buckets = keys.groupBy("key").agg(F.count("*").alias("group_rows"), F.bit_xor(F.xxhash64("id")).alias("group"))
     members = materialize(keys.join(buckets.where("group_rows > 1"), "key").drop("key").distinct(), "buckets")
     sized = members.withColumn("group_bytes", F.col("group_rows") * layout.symbols * SYMBOL.itemsize)
-    return spanning_links(sized, suspects, layout.are_close)
+    roots = connected_components(spanning_links(sized, suspects, layout.are_close))
+    related = roots.select(F.explode(F.array("id", "root")).alias("id"), "root")
+    families = related.unionByName(members, allowMissingColumns=True).groupBy("id")
+    return families.agg(F.min("root").alias("family"), F.sum("group_rows").alias("encounters")).dropna()
 
 
 def _confirmed_links(docs: DataFrame, families: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
     """Links between the members of each family whose full sets are similar enough."""
-    heads = families.select(F.col("root").alias("id"), "root").distinct()
-    members = materialize(families.unionByName(heads).toDF("doc_id", "group"), "families")
+    members = materialize(families.withColumnRenamed("family", "group"), "families")
     shingles = text_function(
         docs.sparkSession, lambda texts: binary_column(*shingle_sets(texts, shingle_words)), pa.binary()
     )
-    sets = docs.join(broadcast_if_small(members), "doc_id")
-    sets = materialize(sets.select(F.col("doc_id").alias("id"), "group", shingles("text").alias("item")), "sets")
-    sizes = sets.groupBy("group").agg(F.count("*").alias("group_rows"), F.sum(F.length("item")).alias("group_bytes"))
-    similar = partial(_are_similar, Fraction(threshold).limit_denominator())
-    return spanning_links(sets.select("id", "group").join(sizes, "group"), sets.select("id", "item"), similar)
+    texts = docs.withColumnRenamed("doc_id", "id").join(broadcast_if_small(members), "id")
+    sets = materialize(texts.select(*members.columns, shingles("text").alias("item")), "sets")
+    groups = sets.groupBy("group").agg(
+        F.count("*").alias("group_rows"),
+        F.sum(F.length("item")).alias("group_bytes"),
+        F.max(F.struct("encounters", "id"))["id"].alias("hub"),
+    )
+    return spanning_links(
+        sets.select("id", "group").join(groups, "group"),
+        sets.select("id", "item"),
+        partial(_are_similar, Fraction(threshold).limit_denominator()),
+        is_hub=F.col("id") == F.col("hub"),
+    )
 
 
 def _groups(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
@@ -184,7 +198,7 @@ def _groups(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
     # Of documents with the same set, only the first takes part in the join.
     firsts = sketches.where("n_shingles > 0").groupBy("fingerprint")
     firsts = materialize(firsts.agg(F.min("doc_id").alias("id"), F.first("signature").alias("item")), "firsts")
-    families = connected_components(signature_links(firsts.select("id", "item"), layout))
+    families = signature_families(firsts.select("id", "item"), layout)
     roots = connected_components(_confirmed_links(docs, families, threshold, shingle_words))
 
     component = F.coalesce("root", "id", "doc_id")
