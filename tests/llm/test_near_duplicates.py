@@ -17,8 +17,8 @@ from tests.llm.corpus import (
     table,
     words_of,
 )
-from tillhouse.llm import linking, queries
-from tillhouse.llm.linking import connected_components, spanning_links
+from tillhouse.llm import queries, set_overlap
+from tillhouse.llm.linking import connected_components, link_blocks, link_loose
 from tillhouse.llm.near_duplicates import (
     SYMBOL,
     SignatureLayout,
@@ -106,30 +106,35 @@ def test_blocks_and_tiles_lose_no_link_of_a_crowded_group(spark):
     layout = SignatureLayout(chunks=1, width=6)
     items = [row.tobytes() for row in np.random.default_rng(1).integers(4, size=(300, 6)).astype(SYMBOL)]
     members = spark.range(300).selectExpr("id", "1L AS group", "300L AS group_rows", "3600L AS group_bytes")
-    links = spanning_links(members, table(spark, enumerate(items), "id long, item binary"), layout.are_close, 8)
+    stored = table(spark, enumerate(items), "id long, item binary")
+    links, loose = link_blocks(members, stored, layout.are_close, 8)
+    links = links.union(link_loose(loose, members, stored, layout.are_close, 64))
     assert roots_of(links, range(300)) == components(range(300), np.argwhere(layout.are_close(items, items)).tolist())
 
 
 def test_a_crowd_of_copies_gives_few_links(spark):
     members = spark.range(5000).selectExpr("id", "1L AS group", "5000L AS group_rows", "60000L AS group_bytes")
     items = spark.range(5000).selectExpr("id", "binary('twelve bytes') AS item")
-    links = spanning_links(members, items, SignatureLayout(chunks=1, width=6).are_close)
-    assert links.count() < 2 * 5000
+    links, loose = link_blocks(members, items, SignatureLayout(chunks=1, width=6).are_close)
+    assert links.count() < 2 * 5000 and loose.isEmpty()
     assert set(roots_of(links, range(5000)).values()) == {0}
 
 
-def test_copies_that_only_their_original_connects_are_not_compared_with_each_other(spark, monkeypatch):
-    original, tile = random_words(0, 204), linking._link_tile
+def test_only_possible_partners_in_a_crowd_are_compared_pair_by_pair(spark, monkeypatch):
+    original, compared = random_words(0, 204), []
 
-    def signatures_only(linked, rows):
-        assert isinstance(getattr(linked, "__self__", None), SignatureLayout)
-        return tile(linked, rows)
+    def noting(loose, *others):
+        compared.extend(row["id"] for row in records(loose))
+        return link_loose(loose, *others)
 
-    # Each copy is 0.89 like the original, and 0.8 like any other copy.
-    texts = [" ".join(original + random_words(seed, 25 * (seed != 700))) for seed in range(1, 1001)]
-    monkeypatch.setattr(linking, "_link_tile", signatures_only)
-    found = near_duplicate_groups(documents(spark, enumerate(texts)), threshold=0.85)
-    assert {row["component_id"] for row in records(found)} == {0}
+    # With 25 more words a copy is 0.89 like the original and 0.8 like another copy; with 40, only 0.83.
+    near = [" ".join(original + random_words(seed, 25 * (seed != 300))) for seed in range(1, 501)]
+    far = [" ".join(original + random_words(seed, 40)) for seed in range(501, 1001)]
+    monkeypatch.setattr(set_overlap, "link_loose", noting)
+    docs = documents(spark, enumerate([*near, *far, *(f"{text} twin" for text in far[:10])]))
+    found = {row["doc_id"]: row["component_id"] for row in records(near_duplicate_groups(docs, threshold=0.85))}
+    assert found == dict(enumerate([*[0] * 500, *range(500, 1000), *range(500, 510)]))
+    assert compared and set(compared) <= {*range(500, 510), *range(1000, 1010)}
 
 
 def test_a_long_path_becomes_one_component(spark):

@@ -24,7 +24,6 @@ _PLACED = pa.schema([*_LINKS, ("group", pa.int64()), ("loose", pa.bool_())])
 BLOCK_ROWS = 128
 BLOCK_BYTES = 4 << 20
 _ANCHOR_RARITY = 4
-_TILE_SIDE = 8
 
 
 def _roots(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -75,21 +74,20 @@ def _with_items(places: DataFrame, items: DataFrame) -> DataFrame:
     return by_id.join(items, "id").select("id", "item", F.inline("places"))
 
 
-def spanning_links(
+def link_blocks(
     members: DataFrame,
     items: DataFrame,
     linked: Comparison,
     block_rows: int = BLOCK_ROWS,
     is_hub: Column | bool = False,
-) -> DataFrame:
-    """Few links (id, smaller root) that connect just what all `linked` pairs within groups connect.
-
-    `members` has group, id, group_rows and group_bytes; `items` has id and a binary item. Both are
-    read more than once. A large group is dealt into bounded blocks, and its anchors, a few random
-    members and any that `is_hub`, are put in every block. Whatever a block connects to the anchors'
-    largest component is connected across blocks as well, so a crowd of near copies costs linear work.
-    The members left loose are then compared with their whole group, in bounded tiles, so that no link
-    is lost.
+) -> tuple[DataFrame, DataFrame]:
+    """Few links (id, smaller root) that connect the `linked` members of groups, and the loose members.
+
+    `members` has group, id, group_rows and group_bytes; `items` has id and a binary item. A large
+    group is dealt into bounded blocks, and its anchors, a few random members and any that `is_hub`,
+    are put in every block. Whatever a block connects to the anchors' largest component is connected
+    across blocks as well, so a crowd of near copies costs linear work. Only the other members, the
+    loose ones (group, id), can have links that are still missing.
     """
     draw = F.pmod(F.xxhash64("id", "group"), F.col("blocks") * _ANCHOR_RARITY)
     is_anchor = (draw == 0) | is_hub
@@ -103,17 +101,20 @@ def spanning_links(
     )
     placed = map_groups(_with_items(places, items), ["group", "block"], partial(_link_block, linked), _PLACED)
     placed = materialize(placed, "block-links")
-    links = placed.where(F.col("id") != F.col("root")).select("id", "root")
+    return placed.where("id <> root").select("id", "root"), placed.where("loose").select("group", "id")
+
 
-    loose = placed.where("loose").select("group", "id")
+def link_loose(
+    loose: DataFrame, members: DataFrame, items: DataFrame, linked: Comparison, tile_rows: int = 1024
+) -> DataFrame:
+    """The links that `link_blocks` left open: loose members against their group, in bounded tiles."""
     if loose.isEmpty():
-        return links
-    crowded = members.where(_block_count(F.col("group_rows"), block_rows) > 1)
-    crowded = crowded.join(loose.groupBy("group").agg(F.count("*").alias("loose_rows")), "group")
-    sides = [_block_count(F.col(rows), block_rows * _TILE_SIDE) for rows in ("loose_rows", "group_rows")]
+        return loose.toDF("id", "root").limit(0)
+    crowded = join_summary(members, loose.groupBy("group").agg(F.count("*").alias("loose_rows")), ["group"], "inner")
+    sides = [_block_count(F.col(rows), tile_rows) for rows in ("loose_rows", "group_rows")]
     places = tiled(crowded.join(loose, ["group", "id"], "left_semi"), crowded, *sides)
     tiles = _with_items(places.select("id", "group", *TILE, "is_left"), items)
-    return links.unionByName(map_groups(tiles, ["group", *TILE], partial(_link_tile, linked), _LINKS))
+    return map_groups(tiles, ["group", *TILE], partial(_link_tile, linked), _LINKS)
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -3,14 +3,14 @@
 Two signatures that differ in fewer than `2 * chunks` symbols have, by the pigeonhole principle, a
 chunk in which at most one symbol differs. Each chunk is indexed once for every place where that
 error may be, so all such pairs are certain to share a bucket. Signatures within the distance form
-families, and the links inside each family are confirmed on the full sets of shingles.
+families, and the links inside each family are confirmed on the full sets of shingles. A crowded
+bucket becomes one family as it is, which can only add candidates.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial
 from itertools import pairwise
 
@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import broadcast_if_small, one_row_per_id
-from tillhouse.llm.linking import connected_components, spanning_links
+from tillhouse.llm.linking import connected_components, link_blocks
+from tillhouse.llm.set_overlap import similar_set_links
 from tillhouse.llm.tasks import text_function
 from tillhouse.llm.text import ODD_MULTIPLIER, Words, binary_column, mix, offsets_of, owners, ranges, run_starts
 from tillhouse.sources.workspace import materialize
@@ -31,7 +32,7 @@ from tillhouse.sources.workspace import materialize
 SYMBOL = np.dtype("<u2")
 
 _SKETCH = pa.struct({"n_shingles": pa.int64(), "fingerprint": pa.binary(), "signature": pa.binary()})
-_MATRIX_CELLS = 1 << 22
+_COMPARED_BUCKET_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -77,9 +78,7 @@ class SignatureLayout:
 
     def are_close(self, left: list[bytes], right: list[bytes]) -> np.ndarray:
         ours, theirs = (np.frombuffer(b"".join(side), SYMBOL).reshape(-1, self.symbols) for side in (left, right))
-        step = max(1, _MATRIX_CELLS // theirs.size)
-        differ = (ours[start : start + step, None] != theirs for start in range(0, len(ours), step))
-        return np.concatenate([some.sum(axis=2, dtype=np.uint16) for some in differ]) <= self.max_distance
+        return (ours[:, None] != theirs).sum(axis=2, dtype=np.uint16) <= self.max_distance
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,28 +106,6 @@ def _sketch(layout: SignatureLayout, shingle_words: int, texts: pa.Array) -> pa.
     return pa.StructArray.from_arrays([np.diff(offsets), fingerprints, signatures], type=_SKETCH)
 
 
-def _are_similar(threshold: Fraction, left: list[bytes], right: list[bytes]) -> np.ndarray:
-    """Exact Jaccard tests, as a product of the two sides' incidence matrices."""
-    both = left if left is right else left + right
-    sizes = np.array([len(item) // 8 for item in both])
-    shingles = np.frombuffer(b"".join(both), np.uint64)
-    order = np.argsort(shingles)
-    first = run_starts(shingles[order])
-    repeated = ~(first & np.append(first[1:], True))
-    rows, columns = owners(offsets_of(sizes))[order[repeated]], np.cumsum(first[repeated]) - 1
-
-    ours, theirs = slice(len(left)), slice(-len(right), None)
-    shared = np.zeros((len(left), len(right)), np.int64)
-    width, step = int(columns.max(initial=-1)) + 1, _MATRIX_CELLS // len(both)
-    for start in range(0, width, step):
-        some = slice(*np.searchsorted(columns, [start, start + step]))
-        incidence = np.zeros((len(both), min(step, width - start)), np.float32)
-        incidence[rows[some], columns[some] - start] = 1
-        shared += (incidence[ours] @ incidence[theirs].T).astype(np.int64)
-    union = sizes[ours, None] + sizes[theirs] - shared
-    return shared * threshold.denominator >= union * threshold.numerator
-
-
 def _keys(signatures: DataFrame, layout: SignatureLayout, blanks: list[tuple[int, int]]) -> DataFrame:
     """One key for each chunk and each of `blanks`, the range of its symbols that the key leaves out."""
     cuts = [
@@ -159,10 +136,16 @@ def signature_families(signatures: DataFrame, layout: SignatureLayout) -> DataFr
 
     keys = _keys(suspects, layout, [(symbol, symbol + 1) for symbol in range(layout.width)])
     # Near copies share dozens of keys. Named after their members, such buckets are compared only once.
-    buckets = keys.groupBy("key").agg(F.count("*").alias("group_rows"), F.bit_xor(F.xxhash64("id")).alias("group"))
+    buckets = keys.groupBy("key").agg(
+        F.bit_xor(F.xxhash64("id")).alias("group"), F.count("*").alias("group_rows"), F.min("id").alias("first")
+    )
     members = materialize(keys.join(buckets.where("group_rows > 1"), "key").drop("key").distinct(), "buckets")
-    sized = members.withColumn("group_bytes", F.col("group_rows") * layout.symbols * SYMBOL.itemsize)
-    roots = connected_components(spanning_links(sized, suspects, layout.are_close))
+    rows = F.col("group_rows")
+    small = members.where(rows <= _COMPARED_BUCKET_ROWS)
+    small = small.withColumn("group_bytes", rows * layout.symbols * SYMBOL.itemsize)
+    close, _ = link_blocks(small, suspects, layout.are_close, _COMPARED_BUCKET_ROWS)
+    crowded = members.where((rows > _COMPARED_BUCKET_ROWS) & (F.col("id") != F.col("first"))).select("id", "first")
+    roots = connected_components(close.union(crowded))
     related = roots.select(F.explode(F.array("id", "root")).alias("id"), "root")
     families = related.unionByName(members, allowMissingColumns=True).groupBy("id")
     return families.agg(F.min("root").alias("family"), F.sum("group_rows").alias("encounters")).dropna()
@@ -176,17 +159,7 @@ def _confirmed_links(docs: DataFrame, families: DataFrame, threshold: float, shi
     )
     texts = docs.withColumnRenamed("doc_id", "id").join(broadcast_if_small(members), "id")
     sets = materialize(texts.select(*members.columns, shingles("text").alias("item")), "sets")
-    groups = sets.groupBy("group").agg(
-        F.count("*").alias("group_rows"),
-        F.sum(F.length("item")).alias("group_bytes"),
-        F.max(F.struct("encounters", "id"))["id"].alias("hub"),
-    )
-    return spanning_links(
-        sets.select("id", "group").join(groups, "group"),
-        sets.select("id", "item"),
-        partial(_are_similar, Fraction(threshold).limit_denominator()),
-        is_hub=F.col("id") == F.col("hub"),
-    )
+    return similar_set_links(sets, threshold, centrality="encounters")
 
 
 def _groups(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
