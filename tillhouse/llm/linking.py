@@ -21,7 +21,7 @@ Comparison = Callable[[list[bytes], list[bytes]], np.ndarray]
 _LINKS = pa.schema({"id": pa.int64(), "root": pa.int64()})
 _PLACED = pa.schema([*_LINKS, ("group", pa.int64()), ("loose", pa.bool_())])
 
-BLOCK_ROWS = 128
+BLOCK_ROWS = 64
 BLOCK_BYTES = 4 << 20
 _ANCHOR_RARITY = 4
 
