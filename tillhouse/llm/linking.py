@@ -68,12 +68,6 @@ def _block_count(rows: Column, max_rows: int) -> Column:
     return F.least(rows, F.greatest(F.ceil(rows / max_rows), F.ceil(size / BLOCK_BYTES)))
 
 
-def _with_items(places: DataFrame, items: DataFrame) -> DataFrame:
-    """Attach the items, moving each one once however many places it has."""
-    by_id = places.groupBy("id").agg(F.collect_list(F.struct(*places.drop("id").columns)).alias("places"))
-    return by_id.join(items, "id").select("id", "item", F.inline("places"))
-
-
 def link_blocks(
     members: DataFrame,
     items: DataFrame,
@@ -99,7 +93,7 @@ def link_blocks(
         is_anchor.alias("is_anchor"),
         F.explode(own_blocks.otherwise(F.array(draw % F.col("blocks")))).alias("block"),
     )
-    placed = map_groups(_with_items(places, items), ["group", "block"], partial(_link_block, linked), _PLACED)
+    placed = map_groups(places.join(items, "id"), ["group", "block"], partial(_link_block, linked), _PLACED)
     placed = materialize(placed, "block-links")
     return placed.where("id <> root").select("id", "root"), placed.where("loose").select("group", "id")
 
@@ -113,7 +107,7 @@ def link_loose(
     crowded = join_summary(members, loose.groupBy("group").agg(F.count("*").alias("loose_rows")), ["group"], "inner")
     sides = [_block_count(F.col(rows), tile_rows) for rows in ("loose_rows", "group_rows")]
     places = tiled(crowded.join(loose, ["group", "id"], "left_semi"), crowded, *sides)
-    tiles = _with_items(places.select("id", "group", *TILE, "is_left"), items)
+    tiles = places.select("id", "group", *TILE, "is_left").join(items, "id")
     return map_groups(tiles, ["group", *TILE], partial(_link_tile, linked), _LINKS)
 
 
