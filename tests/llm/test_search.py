@@ -10,7 +10,7 @@ from tests.llm.corpus import table, with_clashing_columns
 from tillhouse.llm import queries
 from tillhouse.llm.centroids import CentroidGraph, balanced_centroids, nearest
 from tillhouse.llm.hamming_search import Segments, nearest_codes, sign_code
-from tillhouse.llm.neighbours import IndexSettings, build_index, search
+from tillhouse.llm.neighbours import IndexSettings, build_index, measure_recall, search
 
 VECTORS = "vec_id long, embedding array<double>"
 CODES = "vec_id long, code binary"
@@ -56,6 +56,15 @@ def test_recall_on_the_sample_embeddings(spark, data_dirs):
     assert recall(found, vectors, [one for one in vectors if one % 50 == 0], 5) >= 0.95
 
 
+def test_the_measured_recall_is_that_against_brute_force(spark):
+    vectors = dict(enumerate(np.random.default_rng(0).normal(size=(900, 48)).tolist()))
+    rows = table(spark, vectors.items(), VECTORS)
+    careless = build_index(rows, IndexSettings(replicas=1, recall=0.3, block_size=200))
+    asked = rows.where("vec_id < 20")
+    expected = recall(search(careless, asked, 5), vectors, list(range(20)), 5)
+    assert measure_recall(careless, asked, 5) == pytest.approx(expected) and expected < 0.9
+
+
 def test_clustered_vectors_need_few_lists_and_copies_tie_by_id(spark):
     draw = np.random.default_rng(0)
     points = draw.normal(size=(30, 16))[draw.integers(30, size=3000)] + 0.2 * draw.normal(size=(3000, 16))

@@ -129,6 +129,26 @@ def _score_tile(k: int, tile: pa.RecordBatch) -> Columns:
     return best_matches(k, {"query_id": ids[left], "vec_id": ids[right], "distance": -scores})
 
 
+def _nearest_in_lists(probes: DataFrame, postings: DataFrame, k: int, block_size: int) -> DataFrame:
+    asking, posted = (rows.select("id", "embedding", F.explode("lists").alias("list")) for rows in (probes, postings))
+    tiles = tiled_by("list", asking, posted, block_size)
+    found = map_groups(tiles, ["list", *TILE], partial(_score_tile, k), _SCORED, partial(best_matches, k))
+    ranked = first_rows(found.distinct(), "query_id", ["distance", "vec_id"], k)
+    return ranked.select("query_id", "rank", "vec_id", (0 - F.col("distance")).alias("score"))
+
+
+def _probes(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
+    """The usable queries with the `lists` that the graph selects for them."""
+    spark = queries.sparkSession
+    graph, ratio = spark.sparkContext.broadcast(index.graph), index.ratio
+
+    def lists_of(embeddings: pa.Array) -> pa.Array:
+        return pa.array([graph.value.search(vector, ratio, k + 1) for vector in _directions(embeddings)], _LISTS)
+
+    usable = _usable(queries).where(F.size("embedding") == index.graph.centroids.shape[1])
+    return materialize(usable.withColumn("lists", array_function(spark, lists_of, _LISTS)("embedding")), "probes")
+
+
 def search(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
     """The `k` nearest vectors found for each query: query_id, rank (from 1), vec_id and score.
 
@@ -136,20 +156,19 @@ def search(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
     vec_id. A query never finds the vector of its own id, and gets fewer than `k` only if there are no
     more. Queries take part under the same rules as indexed rows; without either there are no rows.
     """
-    spark = queries.sparkSession
     if index.graph is None:
-        return spark.createDataFrame([], _RESULT)
-    graph, ratio = spark.sparkContext.broadcast(index.graph), index.ratio
+        return queries.sparkSession.createDataFrame([], _RESULT)
+    return _nearest_in_lists(_probes(index, queries, k), index.postings, k, index.settings.block_size)
 
-    def lists_of(embeddings: pa.Array) -> pa.Array:
-        return pa.array([graph.value.search(vector, ratio, k + 1) for vector in _directions(embeddings)], _LISTS)
 
-    probes = _usable(queries).where(F.size("embedding") == index.graph.centroids.shape[1])
-    probes = materialize(probes.withColumn("lists", array_function(spark, lists_of, _LISTS)("embedding")), "probes")
-    asking, posted = (
-        rows.select("id", "embedding", F.explode("lists").alias("list")) for rows in (probes, index.postings)
-    )
-    tiles = tiled_by("list", asking, posted, index.settings.block_size)
-    found = map_groups(tiles, ["list", *TILE], partial(_score_tile, k), _SCORED, partial(best_matches, k))
-    ranked = first_rows(found.distinct(), "query_id", ["distance", "vec_id"], k)
-    return ranked.select("query_id", "rank", "vec_id", (0 - F.col("distance")).alias("score"))
+def measure_recall(index: VectorIndex, queries: DataFrame, k: int) -> float | None:
+    """The share of their true neighbours that some queries find; None if they have none.
+
+    The truth comes from comparing the queries with every indexed vector, in blocks.
+    """
+    if index.graph is None:
+        return None
+    sides, block_size = (_probes(index, queries, k), index.postings), index.settings.block_size
+    found = _nearest_in_lists(*sides, k, block_size).select("query_id", "vec_id", F.lit(1).alias("found"))
+    truth = _nearest_in_lists(*(rows.withColumn("lists", F.lit([0])) for rows in sides), k, block_size)
+    return truth.join(found, ["query_id", "vec_id"], "left").agg(F.avg(F.coalesce("found", F.lit(0)))).first()[0]
