@@ -32,6 +32,7 @@ _PROBES = pa.schema(
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "distance": pa.int32()})
 _MATCHES = "array<struct<distance: int, vec_id: bigint>>"
 _AT_ONCE = 1 << 19
+_FEWEST_CELL_BITS = 3
 
 
 def sign_code(embedding: Column | str) -> Column:
@@ -66,9 +67,9 @@ class Segments:
 
     @classmethod
     def for_table(cls, bits: int, rows: int, cell_rows: int) -> Segments:
-        """Segments so wide that a value has about one row, in cells of about `cell_rows`."""
+        """Segments so wide that a value has about one row, in several cells of up to about `cell_rows`."""
         count = math.ceil(bits / max(rows.bit_length(), 2))
-        cell_bits = min((rows // cell_rows).bit_length(), bits // count)
+        cell_bits = min(max((rows // cell_rows).bit_length(), _FEWEST_CELL_BITS), bits // count)
         return cls(count, cell_bits, math.ceil(bits / count) - cell_bits)
 
     def probes(self, radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -158,7 +159,7 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int, block_size: int
     length, _ = most_common(indexed, F.length("code")) or (1, 0)
     fits = F.length("code") == length
     queries = materialize(_usable(queries).where(fits), "queries")
-    askers = queries.groupBy("code").agg(F.min("id").alias("id"))
+    askers = materialize(queries.groupBy("code").agg(F.min("id").alias("id")), "askers")
     answers = union_all(_answers(indexed.where(fits), askers, 8 * length, k + 1, block_size))
 
     others = F.slice(F.filter("matches", lambda match: match.vec_id != F.col("id")), 1, k)
