@@ -125,7 +125,9 @@ def map_groups(
         if waiting:
             yield combine(concatenated(waiting))
 
-    # The work is in the comparisons, not in the bytes, so small partitions must not be merged. Behind a
-    # join on the keys themselves Spark would skip a shuffle by them, and yet feel free to replan that join.
-    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*keys))
+    # The last key numbers blocks, which thus go to different tasks in turn. A plain shuffle by the keys
+    # would also be unsafe: behind a join on them Spark skips it, and yet feels free to replan that join.
+    tasks = shuffle_partitions(rows.sparkSession)
+    turn = F.hash(F.lit(0), *keys[:-1]) + F.pmod(F.col(keys[-1]).cast("long"), tasks)
+    dealt = rows.repartitionById(tasks, F.pmod(turn, tasks).cast("int"))
     return map_batches(dealt.sortWithinPartitions(*keys), apply, schema)
