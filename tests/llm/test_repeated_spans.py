@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import accumulate
 
 import pytest
 
@@ -17,21 +18,30 @@ def brute_force(texts: dict[int, str | None], rule: SpanRule = WHOLE_SENTENCES)
     for doc_id, text in sorted(texts.items()):
         sentences = list(SENTENCE.finditer(text or ""))
         words = [words_of(ascii_lower(sentence[0])) for sentence in sentences]
-        sizes = [len("".join(own).encode()) for own in words]
-
-        def long_enough(run: tuple[int, int]) -> bool:
-            own = sizes[slice(*run)]
-            return sum(own) >= (rule.min_bytes if len(own) >= rule.sentences else rule.enough_bytes)
-
-        runs, removed = set(), set()
-        for at in range(len(sizes)):
-            runs.add(next(filter(long_enough, ((at, end + 1) for end in range(at, len(sizes)))), None))
-            runs.add(next(filter(long_enough, ((first, at + 1) for first in range(at, -1, -1))), None))
-        for run in sorted(runs - {None}):
-            span = " ".join(word for own in words[slice(*run)] for word in own)
-            if span in seen:
-                removed.update(range(*run))
-            seen.add(span)
+        numbered = [(at, word) for at, own in enumerate(words) for word in own]
+        starts = list(accumulate(map(len, words), initial=0))
+
+        def span(at: int, step: int) -> tuple[int, int] | None:
+            """Read word by word, forwards or backwards from a sentence, until the run is long enough."""
+            origin = place = starts[at] if step > 0 else starts[at + 1] - 1
+            others, size = rule.passage_words + 1 - len(words[at]), 0
+            while 0 <= place < len(numbered):
+                sentence, word = numbered[place]
+                size += len(word.encode())
+                is_whole = not starts[sentence] <= place + step < starts[sentence + 1]
+                needed = rule.min_bytes if abs(sentence - at) + 1 >= rule.sentences else rule.enough_bytes
+                beyond = abs(place - origin) + 1 - len(words[at])
+                if (is_whole and size >= needed) or 2 * beyond >= max(others, 0):
+                    return min(origin, place), max(origin, place) + 1
+                place += step
+            return None
+
+        spans, removed = {span(at, step) for at in range(len(words)) for step in (1, -1)}, set()
+        for first, end in sorted(spans - {None}):
+            said = " ".join(word for _, word in numbered[first:end])
+            if said in seen:
+                removed.update(at for at, _ in numbered[first:end] if first <= starts[at] and starts[at + 1] <= end)
+            seen.add(said)
         kept = [sentence[0] for at, sentence in enumerate(sentences) if at not in removed]
         cleaned[doc_id] = text[: sentences[0].start()] + "".join(kept) if sentences else text
     return cleaned
@@ -80,5 +90,23 @@ def test_the_first_copy_stays_and_unpunctuated_passages_are_found(spark):
     assert found[5].startswith("two") and len(words_of(found[5])) < 50
 
 
+def test_every_whole_sentence_of_a_passage_copied_from_mid_sentence_goes(spark):
+    rows, expected = [], {}
+    for seed in range(300):
+        original = prose(seed + 1000, 90)
+        passage = original.split()[20:71]
+        stops = [place + 1 for place, word in enumerate(passage) if word.endswith(".")] or [0]
+        rest = [*passage[: stops[0]], *passage[stops[-1] :]]
+        rows += [(seed, original), (seed + 1000, " ".join(["before", *passage, "after"]))]
+        expected |= {seed: original, seed + 1000: " ".join(["before", *rest, "after"])}
+    assert_cleaned(remove_repeated_spans(documents(spark, rows), WHOLE_SENTENCES), dict(rows), expected)
+
+
+def test_a_word_said_over_and_over_is_a_repeat_whatever_its_hash(spark):
+    chants = [" ".join([word] * 51) for word in "abcdefghijklmnop"]
+    found = keyed(remove_repeated_spans(documents(spark, list(enumerate(chants * 2)))), "doc_id")
+    assert [bool(found[doc_id]["text"]) for doc_id in sorted(found)] == [True] * 16 + [False] * 16
+
+
 def test_no_documents_give_no_rows(spark):
     assert records(remove_repeated_spans(documents(spark, []))) == []

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import one_row_per_id
 from tillhouse.llm.tasks import Columns, array_function, concatenated, map_batches
-from tillhouse.llm.text import ODD_MULTIPLIER, Words, mix, offsets_of, owners, run_starts, slices
+from tillhouse.llm.text import ODD_MULTIPLIER, Words, mix, offsets_of, run_starts, slices
 
 _STOPS = np.isin(np.arange(256), list(b".!?"))
 _CLOSERS = np.isin(np.arange(256), list(b"\"')]"))
@@ -41,14 +41,20 @@ class SpanRule:
     stock phrases do not count as a passage, or with `enough_bytes` in any number of sentences. Every
     sentence starts one such run and ends one, each as short as possible.
 
+    A copied passage may begin or end in mid-sentence. So a run is compared only within the `reach` of
+    its own sentence, and a sentence that is cut off there is not under the span. Every whole sentence
+    in a passage of over `passage_words` words is then under a span that lies within that passage.
+
     A sentence ends at a line break or after a word that ends in . ! or ?, perhaps inside a quote or
     bracket. One of more than `run_on_words` words is also cut after about every eighth word, chosen
-    by its hash, so that copies of unpunctuated text are cut alike.
+    by its hash, so that copies of unpunctuated text are cut alike. What is still too long, such as
+    a few words said over and over, is cut after every word.
     """
 
     sentences: int = 3
     min_bytes: int = 120
     enough_bytes: int = 160
+    passage_words: int = 50
     run_on_words: int = 50
 
     def sentence_offsets(self, words: Words, hashes: np.ndarray) -> np.ndarray:
@@ -57,21 +63,31 @@ class SpanRule:
         last = data[words.ends - 1]
         closes = np.append(True, _STOPS[last] | (_CLOSERS[last] & _STOPS[data[words.ends - 2]]))
         closes[np.searchsorted(words.ends, np.flatnonzero(data == ord("\n")), side="right")] = True
-        lengths = np.diff(np.flatnonzero(closes))
-        closes[1:] |= np.repeat(lengths > self.run_on_words, lengths) & (hashes & np.uint64(7) == 0)
+        for cuts in (hashes & np.uint64(7) == 0, True):
+            lengths = np.diff(np.flatnonzero(closes))
+            closes[1:] |= np.repeat(lengths > self.run_on_words, lengths) & cuts
         return np.flatnonzero(closes)
 
-    def runs(self, bytes_before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First and end sentence of each run. The caller drops those that leave their text."""
-        first = np.arange(len(bytes_before) - 1)
+    def reach(self, words: np.ndarray) -> np.ndarray:
+        """A sentence's `words` and half of a passage's others, which lie on one of its two sides."""
+        return np.maximum(words, (self.passage_words + words) // 2 + 1)
+
+    def spans(self, sentences: np.ndarray, bytes_before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and end word of each distinct span. The caller drops those that leave their text."""
+        own = np.arange(len(sentences) - 1)
         least, enough = (
             np.searchsorted(bytes_before, bytes_before[:-1] + size) for size in (self.min_bytes, self.enough_bytes)
         )
-        end = np.minimum(np.maximum(first + self.sentences, least), enough)
+        run_end = np.minimum(np.maximum(own + self.sentences, least), enough)
         # The shortest run up to a sentence starts where the last forward run that fits before it does.
-        open_end = np.flatnonzero(np.bincount(end, minlength=len(bytes_before))[: len(bytes_before)] == 0)
-        late_first = np.searchsorted(end, open_end) - 1
-        return np.append(first, late_first[late_first >= 0]), np.append(end, open_end[late_first >= 0])
+        run_first = np.searchsorted(run_end, own + 1, side="right") - 1
+        # Runs that never get long enough end one word outside of all texts.
+        edges = np.append(sentences, [sentences[-1] + 1, -1])
+        starts, ends, reach = sentences[:-1], sentences[1:], self.reach(np.diff(sentences))
+        first = np.append(starts, np.maximum(edges[run_first], ends - reach))
+        end = np.append(np.minimum(edges[run_end], starts + reach), ends)
+        spans = np.sort((first << 32 | end)[(first >= 0) & (end <= sentences[-1])])
+        return np.divmod(spans[run_starts(spans)], 1 << 32)
 
 
 def _range_hashes(hashes: np.ndarray, first: np.ndarray, end: np.ndarray, base: np.uint64) -> np.ndarray:
@@ -89,14 +105,15 @@ def _hash_spans(rule: SpanRule, docs: pa.RecordBatch) -> Columns:
     words = Words.of(pc.ascii_lower(docs["text"]))
     hashes = words.hashes()
     sentences = rule.sentence_offsets(words, hashes)
-    by_text = np.searchsorted(sentences, words.offsets)
-    first, end = rule.runs(offsets_of(words.ends - words.starts)[sentences])
-    text = owners(by_text)[first]
-    inside = end <= by_text[text + 1]
-    text, first, end = text[inside], sentences[first[inside]], sentences[end[inside]]
-    # A span's place is its range of bytes, with the white space behind it, packed into one number.
-    start_byte = words.starts[first] - words.text_starts[text]
-    next_word = np.append(words.starts, len(words.data))[end]
+    first, end = rule.spans(sentences, offsets_of(words.ends - words.starts)[sentences])
+    text = np.searchsorted(words.offsets, first, side="right") - 1
+    inside = end <= words.offsets[text + 1]
+    text, first, end = text[inside], first[inside], end[inside]
+    # A span's place is the bytes of its whole sentences, with the white space behind them, in one number.
+    whole_first = sentences[np.searchsorted(sentences, first)]
+    whole_end = sentences[np.searchsorted(sentences, end, side="right") - 1]
+    start_byte = words.starts[whole_first] - words.text_starts[text]
+    next_word = np.append(words.starts, len(words.data))[whole_end]
     end_byte = np.minimum(next_word, words.text_starts[text + 1] - 1) - words.text_starts[text]
     return {
         "fingerprint": _range_hashes(hashes, first, end, ODD_MULTIPLIER).view(np.int64),
