@@ -23,6 +23,7 @@ from tillhouse.sources.workspace import new_folder
 Columns = Mapping[str, np.ndarray]
 
 _OUTPUT_ROWS = 1 << 16
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 @cache
@@ -40,11 +41,21 @@ def _ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library and, unless the session says otherwise, keep batches small.
+
+    A task holds several copies of a batch, all outside the executor's heap.
+    """
+    if configure(spark).conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_library(spark)
+
+
 def array_function(
     spark: SparkSession, compute: Callable[..., pa.Array], returns: pa.DataType
 ) -> Callable[..., Column]:
     """A column function that hands `compute` each batch of its arguments as Arrow arrays."""
-    _ship_library(configure(spark))
+    _prepare(spark)
 
     def apply(*columns: pa.Array) -> pa.Array:
         return compute(*columns).cast(returns)
@@ -67,7 +78,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: pa.Schema
 ) -> DataFrame:
     """Map each partition's batches to columns by name."""
-    _ship_library(configure(rows.sparkSession))
+    _prepare(rows.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batch for batch in batches if batch.num_rows):
