@@ -18,9 +18,9 @@ from tillhouse.llm.secret_scan import SecretScanner, common_words, find_secrets,
 STRONG = "x7#Qm!v9Lr2&"
 
 
-def fixed_shapes(text: str) -> list[tuple]:
+def fixed_shapes(text: str, assign_group: int = 2) -> list[tuple]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *found.span(2)) for found in re.finditer(assign, text) if len(found[2]) >= 6]
+    spans = [("assign", *found.span(assign_group)) for found in re.finditer(assign, text) if len(found[2]) >= 6]
     spans += [("access", *found.span()) for found in re.finditer("AKIA[A-Z0-9]+", text) if len(found[0]) >= 20]
     spans += [("hex", *found.span()) for found in re.finditer("[0-9a-f]+", text) if len(found[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -101,10 +101,27 @@ def test_no_documents_give_no_rows(spark):
     assert records(find_secrets(documents(spark, []))) == []
 
 
+def test_findings_list_an_assignment_from_its_name(spark, tmp_path):
+    cases = [
+        (f'é😀 Token = "{"0" * 24}"', [1, 0, 1], "assign:3:36,hex:12:36", ""),
+        (f"secret=AKIA{'A' * 16} passwd: admin", [1, 1, 0], "assign:0:27,access:7:27", ""),
+        (f"{'0' * 23}api_key=abcdef", [1, 0, 1], "hex:0:24,assign:23:37", ""),
+        ("pwd=token=x7Qmv9Lr2k", [1, 0, 0], "assign:4:20", ",credential:4:20"),
+        (None, [0, 0, 0], "", ""),
+    ]
+    rows = [(number, text) for number, (text, *_) in enumerate(cases)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = keyed(queries.secret_findings(spark, str(tmp_path)), "doc_id")
+    assert len(found) == len(cases)
+    for number, (_, counts, shapes, added) in enumerate(cases):
+        digest = hashlib.sha256(shapes.encode()).hexdigest()
+        assert list(found[number].values()) == [number, *counts, digest, shapes + added]
+
+
 def test_findings_in_the_sample_corpus(spark, data_dirs):
     found = keyed(queries.secret_findings(spark, data_dirs["sf0.01"]), "doc_id")
     for doc in records(queries.read(spark, data_dirs["sf0.01"], "documents")):
-        row, spans = found[doc["doc_id"]], fixed_shapes(doc["text"])
+        row, spans = found[doc["doc_id"]], fixed_shapes(doc["text"], assign_group=0)
         listed = [":".join(map(str, span)) for span in spans]
         assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert re.findall(r"(?:assign|access|hex):\d+:\d+", row["spans"]) == listed

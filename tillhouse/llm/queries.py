@@ -17,7 +17,7 @@ from tillhouse.llm.near_duplicates import near_duplicate_groups
 from tillhouse.llm.packing import pack_pieces, token_pieces
 from tillhouse.llm.quotas import Source
 from tillhouse.llm.repeated_spans import remove_repeated_spans
-from tillhouse.llm.secret_scan import SHAPES, find_secrets
+from tillhouse.llm.secret_scan import KINDS, SHAPES, find_secrets
 from tillhouse.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tillhouse.session import configure
 from tillhouse.sources import filesystem
@@ -76,7 +76,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as `kind:start:end`, with counts and a digest of the fixed shapes."""
+    """Every document's secrets as `kind:start:end`, with counts and a digest of the fixed shapes.
+
+    A fixed shape is listed as its whole match, so an assignment starts at its name.
+    """
+
+    def as_matched(span: Column) -> Column:
+        """The fields stand in the order by which spans are sorted."""
+        start, rank = F.coalesce(span.match_start, span.start), F.array_position(F.lit(list(KINDS)), span.kind)
+        return F.struct(start.alias("start"), rank.alias("rank"), span.kind.alias("kind"), span.end.alias("end"))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
@@ -84,7 +92,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column | str) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return find_secrets(read(spark, data_dir, "documents")).select(
+    found = find_secrets(read(spark, data_dir, "documents"))
+    return found.withColumn("secrets", F.sort_array(F.transform("secrets", as_matched))).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in SHAPES),
         F.sha2(listed(of_kinds(*SHAPES)), 256).alias("base_sha256"),

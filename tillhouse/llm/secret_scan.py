@@ -40,18 +40,24 @@ _CONTEXTS = (
 )
 _ANY_CONTEXT = "(?ai)" + "|".join(_CONTEXTS)
 
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "guess_bits": pa.float64()})
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "guess_bits": pa.float64(), "match_start": pa.int64()}
+)
 _WORD_COUNTS = pa.schema({"word": pa.string(), "uses": pa.int64()})
 _COUNTED_BYTES = 32 << 20
 
 
 class Span(NamedTuple):
-    """A range of code points. Only the kind `credential` has a guess cost."""
+    """A secret's range of code points. Only the kind `credential` has a guess cost.
+
+    Only the `SHAPES` have `match_start`, where their whole pattern begins: for an assignment, at its name.
+    """
 
     kind: str
     start: int
     end: int
     guess_bits: float | None = None
+    match_start: int | None = None
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -92,7 +98,7 @@ class SecretScanner:
         for kind, (pattern, min_length) in SHAPES.items():
             for row, match in _matches(texts, pattern):
                 if len(match[match.lastindex]) >= min_length:
-                    found[row].append(Span(kind, *match.span(match.lastindex)))
+                    found[row].append(Span(kind, *match.span(match.lastindex), match_start=match.start()))
         for row, match in _matches(texts, _ANY_CONTEXT):
             if (bits := self._cost.bits(match[match.lastindex])) >= self._min_bits:
                 found[row].append(Span("credential", *match.span(match.lastindex), bits))
@@ -116,7 +122,7 @@ def _scan(docs: DataFrame, scanner: SecretScanner | None, use: Callable, returns
 
 
 def find_secrets(docs: DataFrame, scanner: SecretScanner | None = None) -> DataFrame:
-    """Add or replace `secrets`, the spans (kind, start, end, guess_bits) of each row's whole `text`.
+    """Add or replace `secrets`, the spans (kind, start, end, guess_bits, match_start) of each row's whole `text`.
 
     Without a `scanner`, one is made from the `common_words` of `docs`. Every row is scanned, whatever
     its other columns hold, and null and empty texts have no spans.
